@@ -8,9 +8,21 @@ task, and no single reducer receives that movie's raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinetally.functions import fail_unless
+
+
+def _required(name: str) -> Column:
+    """Column ``name``, failing the job on a NULL.
+
+    ``count`` counts a row whose rating is NULL while ``sum`` skips it, so a
+    NULL would silently skew an average; it is treated as bad input instead.
+    """
+    c = F.col(name)
+    return fail_unless(c.isNotNull(), c, f"NULL {name} in review rows")
+
 
 def count_reviews(reviews: DataFrame) -> DataFrame:
     """``DataFrame[movie_id, review_count: bigint]``: review rows per movie.
@@ -18,7 +30,7 @@ def count_reviews(reviews: DataFrame) -> DataFrame:
     Every row counts, repeats and re-ratings included; movies without reviews
     do not appear.
     """
-    return reviews.groupBy("movie_id").agg(F.count(F.lit(1)).alias("review_count"))
+    return reviews.groupBy(_required("movie_id").alias("movie_id")).agg(F.count(F.lit(1)).alias("review_count"))
 
 
 def rating_totals(reviews: DataFrame) -> DataFrame:
@@ -26,8 +38,8 @@ def rating_totals(reviews: DataFrame) -> DataFrame:
 
     A NaN rating makes that movie's sum NaN.
     """
-    return reviews.groupBy("movie_id").agg(
-        F.sum("rating").cast("double").alias("rating_sum"),
+    return reviews.groupBy(_required("movie_id").alias("movie_id")).agg(
+        F.sum(_required("rating")).cast("double").alias("rating_sum"),
         F.count(F.lit(1)).alias("review_count"),
     )
 
