@@ -3,8 +3,10 @@
 from cinetally.functions.fields import (
     INT_TEXT_PATTERN,
     DOUBLE_TEXT_PATTERN,
+    double_field,
     field,
     fail_unless,
+    int_field,
     is_double_text,
     is_int_text,
     parse_double,
@@ -18,8 +20,10 @@ from cinetally.functions.formatting import format_average
 __all__ = [
     "INT_TEXT_PATTERN",
     "DOUBLE_TEXT_PATTERN",
+    "double_field",
     "field",
     "fail_unless",
+    "int_field",
     "format_average",
     "is_double_text",
     "is_int_text",

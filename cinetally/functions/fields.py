@@ -94,6 +94,28 @@ def parse_double(text: Column | str) -> Column:
     return F.when(is_double_text(text), text.try_cast("double"))
 
 
+def _field_pattern(index: int, value: str) -> str:
+    skip = "" if index == 0 else f"(?:[^,]*,){{{index}}}"
+    return f"^{skip}({value})(?:,|\\z)"
+
+
+def int_field(line: Column | str, index: int) -> Column:
+    """Field ``index`` of a comma-separated line as INT, or NULL unless it is valid id text.
+
+    One anchored regular expression picks the field straight from the line.
+    That equals splitting first: a field beyond the end, or one removed as a
+    trailing empty field, is empty, and empty text is never a valid number.
+    """
+    text = F.regexp_extract(_col(line), _field_pattern(index, INT_TEXT_PATTERN[1:-2]), 1)
+    return text.try_cast("int")
+
+
+def double_field(line: Column | str, index: int) -> Column:
+    """Field ``index`` of a comma-separated line as DOUBLE, or NULL unless it is valid rating text."""
+    text = F.regexp_extract(_col(line), _field_pattern(index, DOUBLE_TEXT_PATTERN[1:-2]), 1)
+    return text.try_cast("double")
+
+
 def fail_unless(ok: Column, value: Column, message: Column | str) -> Column:
     """``value`` where ``ok`` holds; otherwise the task fails with ``message``.
 

@@ -14,14 +14,26 @@ from pyspark.sql import functions as F
 from cinetally.functions import fail_unless
 
 
-def _required(name: str) -> Column:
-    """Column ``name``, failing the job on a NULL.
+def _count_rows() -> Column:
+    """Rows per group; the job fails if any of them has a NULL ``movie_id``.
 
-    ``count`` counts a row whose rating is NULL while ``sum`` skips it, so a
-    NULL would silently skew an average; it is treated as bad input instead.
+    A NULL id would form a group of its own. The test runs inside the
+    aggregate (``count(movie_id)`` equals ``count(*)`` exactly when no id is
+    NULL), so it costs nothing per row and no later filter can skip it.
     """
-    c = F.col(name)
-    return fail_unless(c.isNotNull(), c, f"NULL {name} in review rows")
+    rows = F.count(F.lit(1))
+    return fail_unless(F.count("movie_id") == rows, rows, "NULL movie_id in review rows")
+
+
+def _sum_ratings() -> Column:
+    """Sum of ratings per group; the job fails if any rating is NULL.
+
+    ``count`` would count a row whose rating is NULL while ``sum`` skips it,
+    silently skewing the average, so a NULL rating is treated as bad input.
+    """
+    return fail_unless(
+        F.count("rating") == F.count(F.lit(1)), F.sum("rating").cast("double"), "NULL rating in review rows"
+    )
 
 
 def count_reviews(reviews: DataFrame) -> DataFrame:
@@ -30,7 +42,7 @@ def count_reviews(reviews: DataFrame) -> DataFrame:
     Every row counts, repeats and re-ratings included; movies without reviews
     do not appear.
     """
-    return reviews.groupBy(_required("movie_id").alias("movie_id")).agg(F.count(F.lit(1)).alias("review_count"))
+    return reviews.groupBy("movie_id").agg(_count_rows().alias("review_count"))
 
 
 def rating_totals(reviews: DataFrame) -> DataFrame:
@@ -38,9 +50,8 @@ def rating_totals(reviews: DataFrame) -> DataFrame:
 
     A NaN rating makes that movie's sum NaN.
     """
-    return reviews.groupBy(_required("movie_id").alias("movie_id")).agg(
-        F.sum(_required("rating")).cast("double").alias("rating_sum"),
-        F.count(F.lit(1)).alias("review_count"),
+    return reviews.groupBy("movie_id").agg(
+        _sum_ratings().alias("rating_sum"), _count_rows().alias("review_count")
     )
 
 

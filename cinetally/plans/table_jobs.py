@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 from cinetally import operators as ops
 from cinetally.functions import (
-    fail_unless,
-    field,
     format_average,
     rebuild_title,
     split_fields,
@@ -24,7 +22,7 @@ from cinetally.functions import (
 )
 from cinetally.plans import reports
 from cinetally.plans.validation import data_lines, invalid_catalog_lines, invalid_review_lines
-from cinetally.sources.reviews import review_id_ok, review_rating_ok
+from cinetally.sources.reviews import parse_review_lines
 from cinetally.sources.tables import (
     line_table,
     movies_table,
@@ -147,16 +145,7 @@ def strip_title_quotes(spark: SparkSession, folder: str) -> DataFrame:
 def cast_review_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Movie id and rating of every review data line as numbers; any bad value fails the job."""
     lines = data_lines(line_table(spark, folder, "review_lines"))
-    fields = split_fields(F.col("line"))
-    parsed = lines.select("file", "line_no", "line", fields.alias("_fields"))
-    message = F.concat(F.lit("malformed review line: "), F.col("line"))
-    f = F.col("_fields")
-    return parsed.select(
-        "file",
-        "line_no",
-        fail_unless(review_id_ok(f), field(f, 1).try_cast("int"), message).alias("movie_id"),
-        fail_unless(review_rating_ok(f), field(f, 2).try_cast("double"), message).alias("rating"),
-    )
+    return parse_review_lines(lines, keep=("file", "line_no"))
 
 
 def validate_catalog_lines(spark: SparkSession, folder: str) -> DataFrame:

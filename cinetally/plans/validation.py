@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cinetally.functions import split_fields
 from cinetally.sources.catalog import catalog_line_ok
-from cinetally.sources.reviews import review_id_ok, review_rating_ok
+from cinetally.sources.reviews import review_movie_id, review_rating
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
@@ -27,7 +27,11 @@ def invalid_catalog_lines(lines: DataFrame) -> DataFrame:
 
 
 def invalid_review_lines(lines: DataFrame) -> DataFrame:
-    """Review data lines the rating ingest rejects: fewer than three fields, a bad id or rating."""
-    fields = split_fields(F.col("line"))
-    ok = (F.size(fields) >= 3) & review_id_ok(fields) & review_rating_ok(fields)
+    """Review data lines the rating ingest rejects: fewer than three fields, a bad id or rating.
+
+    A line with fewer than three fields has no rating field, so the two field
+    tests cover it.
+    """
+    line = F.col("line")
+    ok = review_movie_id(line).isNotNull() & review_rating(line).isNotNull()
     return data_lines(lines).where(~ok).select("file", "line_no", "line")

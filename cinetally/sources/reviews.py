@@ -9,37 +9,39 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinetally.functions import fail_unless, field, is_double_text, is_int_text, split_fields
+from cinetally.functions import double_field, fail_unless, int_field
 from cinetally.sources.lines import scan_lines
 
 
-def review_id_ok(fields: Column) -> Column:
-    """True when field 1 of a split review line is a 32-bit integer id."""
-    return is_int_text(field(fields, 1))
+def review_movie_id(line: Column) -> Column:
+    """Field 1 of a review line as INT; NULL when missing or not a 32-bit integer."""
+    return int_field(line, 1)
 
 
-def review_rating_ok(fields: Column) -> Column:
-    """True when field 2 of a split review line is a readable rating."""
-    return is_double_text(field(fields, 2))
+def review_rating(line: Column) -> Column:
+    """Field 2 of a review line as DOUBLE; NULL when missing or unreadable."""
+    return double_field(line, 2)
 
 
-def parse_review_lines(lines: DataFrame, *, with_rating: bool = True, line: str = "line") -> DataFrame:
+def parse_review_lines(
+    lines: DataFrame, *, with_rating: bool = True, line: str = "line", keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Parse review lines into ``DataFrame[movie_id: int, rating: double]``.
 
     With ``with_rating=False`` only ``movie_id`` is produced and the rating
     field is ignored entirely, as a count of reviews needs. A missing or bad
     id (or, when read, rating) fails the job with the offending line in the
-    error. Repeated lines give repeated rows.
+    error. Repeated lines give repeated rows. Columns named in ``keep`` are
+    carried through in front.
     """
-    parsed = lines.select(F.col(line).alias("_line"), split_fields(F.col(line)).alias("_fields"))
-    fields = F.col("_fields")
-    message = F.concat(F.lit("malformed review line: "), F.col("_line"))
-    columns = [fail_unless(review_id_ok(fields), field(fields, 1).try_cast("int"), message).alias("movie_id")]
+    text = F.col(line)
+    message = F.concat(F.lit("malformed review line: "), text)
+    movie_id = review_movie_id(text)
+    columns = [*keep, fail_unless(movie_id.isNotNull(), movie_id, message).alias("movie_id")]
     if with_rating:
-        columns.append(
-            fail_unless(review_rating_ok(fields), field(fields, 2).try_cast("double"), message).alias("rating")
-        )
-    return parsed.select(*columns)
+        rating = review_rating(text)
+        columns.append(fail_unless(rating.isNotNull(), rating, message).alias("rating"))
+    return lines.select(*columns)
 
 
 def read_reviews(spark: SparkSession, path: str, *, with_rating: bool = True) -> DataFrame:
