@@ -5,46 +5,59 @@ not trusted to carry one: the first line of each file is dropped whatever it
 holds. Spark's CSV reader could skip headers, but it also drops blank and
 whitespace-only lines and treats quote characters specially, which would
 change the data. So the files are read with the plain text reader and the
-first line of each file is removed per partition:
+first line of each file is found per partition:
 
-* every row carries its file path and the byte offset of the split it was
-  read from (the hidden ``_metadata`` columns);
+* every row carries the byte offset of the split it was read from and a key
+  of its file (two independent hashes of the path, 96 bits, and the low 32
+  bits of the file size), all from the hidden ``_metadata`` columns;
 * a file's first line is the first row of the split that starts at byte 0,
   and that split is read by exactly one task, front to back;
-* an Arrow-batched function walks each partition once and drops that row.
+* an Arrow-batched function walks each partition's keys once and flags the
+  row where a split starting at byte 0 begins; the flagged rows are dropped.
 
-Nothing is shuffled and no line is held beyond its Arrow batch, so the scan
-scales with the number of splits like any text read.
+Only the small fixed-width keys travel to Python; the lines stay in the JVM.
+Nothing is shuffled, so the scan scales with the number of splits like any
+text read. Two different files would be confused only if they were read
+back to back in one task and agreed on both hashes and the size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pyarrow as pa
-import pyarrow.compute as pc
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
 
-def _drop_first_line_of_each_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    previous: tuple[str | None, int | None] = (None, None)
-    for batch in batches:
-        n = batch.num_rows
-        if n == 0:
-            continue
-        paths = batch.column("file_path")
-        starts = batch.column("block_start")
-        prev_paths = pa.concat_arrays([pa.array([previous[0]], pa.string()), paths.slice(0, n - 1)])
-        prev_starts = pa.concat_arrays([pa.array([previous[1]], pa.int64()), starts.slice(0, n - 1)])
-        # A new split begins where the (path, split start) pair changes.
-        new_split = pc.fill_null(
-            pc.or_(pc.not_equal(paths, prev_paths), pc.not_equal(starts, prev_starts)), True
-        )
-        first_line = pc.and_(new_split, pc.equal(starts, 0))
-        kept = pc.filter(batch.column("line"), pc.invert(first_line))
-        previous = (paths[n - 1].as_py(), starts[n - 1].as_py())
-        yield pa.RecordBatch.from_arrays([kept], names=["line"])
+def _first_line_udf():
+    """The per-partition flagging function as a pandas UDF.
+
+    Built inside a function so that Spark ships it to the executors by value:
+    they need numpy and pandas, not this package.
+    """
+
+    def first_line_flags(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        previous = None
+        for key_a, key_b, start in batches:
+            columns = [s.to_numpy() for s in (key_a, key_b, start)]
+            n = len(columns[0])
+            if n == 0:
+                yield pd.Series([], dtype=bool)
+                continue
+            # A new split begins where any part of (file key, split start) changes.
+            new_split = np.zeros(n, dtype=bool)
+            for values in columns:
+                new_split[1:] |= values[1:] != values[:-1]
+            new_split[0] = previous is None or any(v[0] != p for v, p in zip(columns, previous))
+            previous = tuple(v[-1] for v in columns)
+            yield pd.Series(new_split & (columns[2] == 0))
+
+    # Nondeterministic: Catalyst must not push later filters below it, since
+    # the flag depends on seeing every row of the partition in read order.
+    return pandas_udf(first_line_flags, "boolean").asNondeterministic()
 
 
 def scan_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -55,14 +68,20 @@ def scan_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     lines and repeated lines stay. Returns ``DataFrame[line: string]``.
     """
     paths = [path] if isinstance(path, str) else list(path)
+    file_path = F.col("_metadata.file_path")
     raw = (
         spark.read.format("text")
         .option("recursiveFileLookup", "true")
         .load(paths)
         .select(
             F.col("value").alias("line"),
-            F.col("_metadata.file_path").alias("file_path"),
-            F.col("_metadata.file_block_start").alias("block_start"),
+            F.xxhash64(file_path).alias("_key_a"),
+            # A second, independent 32-bit hash of the path next to the low 32 bits of the size.
+            F.shiftleft(F.hash(file_path).cast("long"), 32)
+            .bitwiseOR(F.col("_metadata.file_size").bitwiseAND(F.lit(0xFFFFFFFF)))
+            .alias("_key_b"),
+            F.col("_metadata.file_block_start").alias("_start"),
         )
     )
-    return raw.mapInArrow(_drop_first_line_of_each_file, "line string")
+    flagged = raw.withColumn("_first", _first_line_udf()("_key_a", "_key_b", "_start"))
+    return flagged.where(~F.col("_first")).select("line")
