@@ -20,7 +20,7 @@ from cinetally.functions import (
     split_fields,
     strip_quotes,
 )
-from cinetally.plans import reports
+from cinetally.plans import insights, reports
 from cinetally.plans.validation import data_lines, invalid_catalog_lines, invalid_review_lines
 from cinetally.sources.reviews import parse_review_lines
 from cinetally.sources.tables import (
@@ -156,3 +156,25 @@ def validate_catalog_lines(spark: SparkSession, folder: str) -> DataFrame:
 def validate_review_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Review data lines that would make the rating ingestion fail."""
     return invalid_review_lines(line_table(spark, folder, "review_lines"))
+
+
+# --- further views of the review log ---------------------------------------------
+
+
+def _review_log(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "reviews", "user_id", "movie_id", "rating", "rated_at", "loaded_at")
+
+
+def latest_rating_average(spark: SparkSession, folder: str) -> DataFrame:
+    """Average of each user's latest rating per movie, with the number of raters."""
+    return insights.latest_rating_average(_review_log(spark, folder))
+
+
+def review_count_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Movies and reviews per power-of-two band of review counts."""
+    return insights.review_count_histogram(reviews_table(spark, folder))
+
+
+def late_review_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Per load day, the share of reviews loaded more than a day after rating."""
+    return insights.late_review_share(_review_log(spark, folder))
