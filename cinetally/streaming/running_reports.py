@@ -13,7 +13,10 @@ attached, to ``<result>/batch=<id>.<attempt>/`` (Parquet). A folder counts
 only once Spark has committed it (``_SUCCESS``), and a batch that was already
 published is not written again, so replays after a failure add nothing. The
 current report is the latest published row of each movie
-(:func:`current_rows`).
+(:func:`current_rows`). Every ``compact_every`` batches the current report is
+also written whole to ``<result>/compacted=<id>.<attempt>/``, so a reader
+combines the newest compaction with at most that many batch folders however
+long the stream has run.
 """
 
 from __future__ import annotations
@@ -50,24 +53,37 @@ def review_stream(
     return reader.parquet(source)
 
 
-def _complete_batches(spark: SparkSession, result: str) -> dict[int, str]:
+# Micro-batches between two compactions of the published rows.
+COMPACT_EVERY = 50
+
+
+def _complete(spark: SparkSession, result: str, prefix: str) -> dict[int, str]:
     done: dict[int, str] = {}
     for name, is_dir in list_children(spark, result):
-        if not is_dir or not name.startswith("batch="):
+        if not is_dir or not name.startswith(prefix):
             continue
         path = f"{result}/{name}"
         if path_exists(spark, f"{path}/_SUCCESS"):
-            done.setdefault(int(name[len("batch="):].split(".")[0]), path)
+            done.setdefault(int(name[len(prefix):].split(".")[0]), path)
     return done
 
 
-def _publisher(result: str, movies: DataFrame, shape):
+def _complete_batches(spark: SparkSession, result: str) -> dict[int, str]:
+    return _complete(spark, result, "batch=")
+
+
+def _publisher(result: str, movies: DataFrame, shape, compact_every: int):
     def publish(updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
-        if batch_id in _complete_batches(spark, result):
-            return
-        rows = shape(attach_titles(updates, movies)).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        rows.write.mode("errorifexists").parquet(f"{result}/batch={batch_id:020d}.{uuid.uuid4().hex}")
+        if batch_id not in _complete_batches(spark, result):
+            rows = shape(attach_titles(updates, movies)).withColumn("batch_id", F.lit(batch_id).cast("long"))
+            rows.write.mode("errorifexists").parquet(f"{result}/batch={batch_id:020d}.{uuid.uuid4().hex}")
+        if compact_every and batch_id % compact_every == compact_every - 1:
+            if batch_id not in _complete(spark, result, "compacted="):
+                latest = current_rows(spark, result, with_batch=True)
+                latest.write.mode("errorifexists").parquet(
+                    f"{result}/compacted={batch_id:020d}.{uuid.uuid4().hex}"
+                )
 
     return publish
 
@@ -90,6 +106,7 @@ def start_running_popularity(
     checkpoint: str,
     *,
     trigger: dict | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Start keeping per-movie review counts and titles current at ``result``.
 
@@ -102,7 +119,8 @@ def start_running_popularity(
     def shape(df: DataFrame) -> DataFrame:
         return df.select("movie_id", "review_count", "title")
 
-    return _start(totals, _publisher(result.rstrip("/"), movies, shape), checkpoint, trigger, "running_popularity")
+    publish = _publisher(result.rstrip("/"), movies, shape, compact_every)
+    return _start(totals, publish, checkpoint, trigger, "running_popularity")
 
 
 def start_running_top_rated(
@@ -114,6 +132,7 @@ def start_running_top_rated(
     count_above: int = COUNT_ABOVE,
     average_above: float = AVERAGE_ABOVE,
     trigger: dict | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Start keeping the top-rated list current at ``result``.
 
@@ -139,20 +158,30 @@ def start_running_top_rated(
             F.coalesce(passes, F.lit(False)).alias("passes"),
         )
 
-    return _start(totals, _publisher(result.rstrip("/"), movies, shape), checkpoint, trigger, "running_top_rated")
+    publish = _publisher(result.rstrip("/"), movies, shape, compact_every)
+    return _start(totals, publish, checkpoint, trigger, "running_top_rated")
 
 
-def current_rows(spark: SparkSession, result: str) -> DataFrame | None:
-    """The latest published row of each movie, or None before the first publish."""
-    batches = _complete_batches(spark, result.rstrip("/"))
-    if not batches:
+def current_rows(spark: SparkSession, result: str, *, with_batch: bool = False) -> DataFrame | None:
+    """The latest published row of each movie, or None before the first publish.
+
+    Reads the newest compaction and the batch folders published after it.
+    """
+    result = result.rstrip("/")
+    compactions = _complete(spark, result, "compacted=")
+    since = max(compactions, default=-1)
+    paths = [p for b, p in _complete_batches(spark, result).items() if b > since]
+    if since >= 0:
+        paths.append(compactions[since])
+    if not paths:
         return None
-    published = spark.read.parquet(*batches.values())
+    published = spark.read.parquet(*paths)
     columns = [c for c in published.columns if c not in ("movie_id", "batch_id")]
+    keep = [*columns, "batch_id"] if with_batch else columns
     latest = published.groupBy("movie_id").agg(
-        F.max_by(F.struct(*columns), F.col("batch_id")).alias("row")
+        F.max_by(F.struct(*columns, "batch_id"), F.col("batch_id")).alias("row")
     )
-    return latest.select("movie_id", *[F.col(f"row.{c}").alias(c) for c in columns])
+    return latest.select("movie_id", *[F.col(f"row.{c}").alias(c) for c in keep])
 
 
 def current_popularity(spark: SparkSession, result: str) -> DataFrame | None:

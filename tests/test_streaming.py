@@ -40,14 +40,15 @@ def movies_df(spark):
 SCHEMA = "user_id bigint, movie_id bigint, rating double, rated_at timestamp, loaded_at timestamp"
 
 
-def run(spark, root, rows, waves, start, current, max_files=None):
+def run(spark, root, rows, waves, start, current, max_files=None, compact_every=50):
     landing, result, checkpoint = f"{root}/landing", f"{root}/result", f"{root}/checkpoint"
     rows = sorted(rows, key=lambda r: r[4])
     size = -(-len(rows) // waves)
     for w in range(waves):
         chunk = rows[w * size:(w + 1) * size]
         spark.createDataFrame(chunk, SCHEMA).repartition(3).write.parquet(f"{landing}/wave={w:03d}")
-        query = start(review_stream(spark, landing, max_files_per_trigger=max_files), movies_df(spark), result, checkpoint)
+        stream = review_stream(spark, landing, max_files_per_trigger=max_files)
+        query = start(stream, movies_df(spark), result, checkpoint, compact_every=compact_every)
         query.awaitTermination()
     return current(spark, result)
 
@@ -60,17 +61,17 @@ def expected_counts(rows):
     return sorted((m, c, titles.get(m, "")) for m, c in counts.items())
 
 
-@pytest.mark.parametrize("waves,max_files", [(1, None), (4, 1), (7, 2)])
-def test_running_popularity(spark, workdir, waves, max_files):
+@pytest.mark.parametrize("waves,max_files,compact_every", [(1, None, 50), (4, 1, 3), (7, 2, 2)])
+def test_running_popularity(spark, workdir, waves, max_files, compact_every):
     rows = make_reviews()
-    df = run(spark, workdir, rows, waves, start_running_popularity, current_popularity, max_files)
+    df = run(spark, workdir, rows, waves, start_running_popularity, current_popularity, max_files, compact_every)
     assert sorted(tuple(r) for r in df.collect()) == expected_counts(rows)
 
 
-@pytest.mark.parametrize("waves,max_files", [(1, None), (5, 1)])
-def test_running_top_rated_drops_movies_that_stop_passing(spark, workdir, waves, max_files):
+@pytest.mark.parametrize("waves,max_files,compact_every", [(1, None, 50), (5, 1, 2)])
+def test_running_top_rated_drops_movies_that_stop_passing(spark, workdir, waves, max_files, compact_every):
     rows = make_reviews()
-    df = run(spark, workdir, rows, waves, start_running_top_rated, current_top_rated, max_files)
+    df = run(spark, workdir, rows, waves, start_running_top_rated, current_top_rated, max_files, compact_every)
     sums, counts = {}, {}
     for r in rows:
         sums[r[1]] = sums.get(r[1], 0.0) + r[2]
@@ -93,3 +94,13 @@ def test_restart_does_not_double_count(spark, workdir):
     query.awaitTermination()
     df2 = current_popularity(spark, f"{workdir}/result")
     assert sorted(tuple(r) for r in df2.collect()) == sorted(tuple(r) for r in df1.collect()) == expected_counts(rows)
+
+
+def test_compaction_bounds_what_a_reader_opens(spark, workdir):
+    import os
+
+    rows = make_reviews()
+    df = run(spark, workdir, rows, 6, start_running_popularity, current_popularity, 1, 3)
+    names = os.listdir(f"{workdir}/result")
+    assert any(n.startswith("compacted=") for n in names)
+    assert sorted(tuple(r) for r in df.collect()) == expected_counts(rows)
