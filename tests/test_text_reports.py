@@ -191,3 +191,13 @@ def test_file_without_header_loses_its_first_line(spark, workdir):
     run_popularity_job(spark, f"{workdir}/in", f"{workdir}/p")
     lines = read_folder(f"{workdir}/p/stage2").splitlines()
     assert sum(int(line.split("\t", 1)[0]) for line in lines) == len(reviews) - 1
+
+
+def test_bad_catalog_line_fails_even_without_reviews(spark, workdir):
+    from py4j.protocol import Py4JJavaError
+    from pyspark.errors import PySparkException
+
+    write_dataset(f"{workdir}/in", catalog=CATALOG + "x,Bad Id,Drama\n", reviews=[])
+    for job, out in ((run_popularity_job, "p"), (run_top_rated_job, "t")):
+        with pytest.raises((Py4JJavaError, PySparkException)):
+            job(spark, f"{workdir}/in", f"{workdir}/{out}")
