@@ -3,6 +3,7 @@
 from cinetally.functions.fields import (
     INT_TEXT_PATTERN,
     DOUBLE_TEXT_PATTERN,
+    cast_fields,
     double_field,
     field,
     fail_unless,
@@ -20,6 +21,7 @@ from cinetally.functions.formatting import format_average
 __all__ = [
     "INT_TEXT_PATTERN",
     "DOUBLE_TEXT_PATTERN",
+    "cast_fields",
     "double_field",
     "field",
     "fail_unless",

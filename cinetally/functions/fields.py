@@ -8,7 +8,7 @@ stays inside whole-stage code generation and never leaves the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # An id: optional sign and ASCII decimal digits, nothing else (no spaces).
@@ -125,3 +125,28 @@ def fail_unless(ok: Column, value: Column, message: Column | str) -> Column:
     if isinstance(message, str):
         message = F.lit(message)
     return F.when(ok, value).otherwise(F.raise_error(message))
+
+
+def cast_fields(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Convert text columns to ``int`` (ids) or ``double`` (ratings), failing on bad text.
+
+    ``types`` maps a column name to ``"int"`` or ``"double"``; other columns
+    pass through. The text rules are those of :func:`is_int_text` and
+    :func:`is_double_text`. A missing (NULL) or unreadable value fails the
+    job with the offending value in the message; nothing becomes NULL
+    silently, whatever the ANSI setting.
+    """
+    parsers = {"int": (is_int_text, "int"), "double": (is_double_text, "double")}
+    unknown = set(types.values()) - set(parsers)
+    if unknown:
+        raise ValueError(f"unsupported field types: {sorted(unknown)}")
+    columns = []
+    for name in df.columns:
+        if name not in types:
+            columns.append(F.col(name))
+            continue
+        valid, target = parsers[types[name]]
+        text = F.col(name)
+        message = F.concat(F.lit(f"cannot read {name} as {target}: "), F.coalesce(text, F.lit("NULL")))
+        columns.append(fail_unless(valid(text), text.try_cast(target), message).alias(name))
+    return df.select(*columns)

@@ -172,3 +172,16 @@ def test_scan_lines_drops_exactly_one_line_per_file(spark, workdir, seed):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
         spark.conf.unset("spark.sql.files.openCostInBytes")
     assert sorted(actual) == sorted(expected)
+
+
+def test_cast_fields(spark):
+    from cinetally.functions import cast_fields
+
+    df = spark.createDataFrame([("+007", " 4.5", "x"), ("12", "NaN", "y")], "movie_id string, rating string, other string")
+    rows = cast_fields(df, {"movie_id": "int", "rating": "double"}).collect()
+    assert [(r.movie_id, r.other) for r in rows] == [(7, "x"), (12, "y")]
+    assert rows[0].rating == 4.5 and rows[1].rating != rows[1].rating
+    bad = spark.createDataFrame([("7.0", "4")], "movie_id string, rating string")
+    assert fails(cast_fields(bad, {"movie_id": "int", "rating": "double"}))
+    missing = spark.createDataFrame([("7", None)], "movie_id string, rating string")
+    assert fails(cast_fields(missing, {"movie_id": "int", "rating": "double"}))
