@@ -21,21 +21,38 @@ from pyspark.sql import functions as F
 LATE_AFTER_SECONDS = 24 * 60 * 60
 
 
+def _time_key(first_micros, second_micros):
+    """Two microsecond counts packed into one DECIMAL(38,0) that orders like the pair.
+
+    Both are offset by 5e16 (about 1,580 years) so each part is positive and
+    below 1e17; the key then stays below 1e34. A fixed-width key lets Spark
+    use hash aggregation instead of sorting.
+    """
+    offset = F.lit(50_000_000_000_000_000).cast("decimal(38,0)")
+    a = first_micros.cast("decimal(38,0)") + offset
+    b = second_micros.cast("decimal(38,0)") + offset
+    return (a * F.lit(100_000_000_000_000_000).cast("decimal(38,0)") + b).cast("decimal(38,0)")
+
+
 def latest_rating_average(reviews: DataFrame) -> DataFrame:
     """``DataFrame[movie_id, avg_latest_rating, rater_count]``.
 
     For each (user, movie) the latest rating wins: latest ``rated_at``
     (``loaded_at`` when it is missing), then latest ``loaded_at``, then the
-    higher rating, so the choice is repeatable. The pairs are grouped first,
-    which spreads a popular movie over its many users and a heavy reviewer
-    over their many movies before the per-movie average.
+    higher rating, so the choice is repeatable.
+
+    Two hash aggregations do it: the highest rating per (user, movie, both
+    times), then the rating at the greatest packed time key per (user,
+    movie). Both
+    combine map-side; the first spreads even a single user's re-ratings of one
+    movie over partitions by their time, and the second then receives one
+    partial row per task and pair.
     """
-    order = F.struct(
-        F.coalesce(F.col("rated_at"), F.col("loaded_at")).alias("at"),
-        F.col("loaded_at").alias("loaded"),
-        F.col("rating").alias("rating"),
-    )
-    latest = reviews.groupBy("user_id", "movie_id").agg(F.max(order).getField("rating").alias("rating"))
+    at = F.unix_micros(F.coalesce(F.col("rated_at"), F.col("loaded_at"))).alias("at")
+    loaded = F.unix_micros(F.col("loaded_at")).alias("loaded")
+    per_time = reviews.groupBy("user_id", "movie_id", at, loaded).agg(F.max("rating").alias("rating"))
+    keyed = per_time.select("user_id", "movie_id", "rating", _time_key(F.col("at"), F.col("loaded")).alias("time_key"))
+    latest = keyed.groupBy("user_id", "movie_id").agg(F.max_by("rating", "time_key").alias("rating"))
     return latest.groupBy("movie_id").agg(
         F.avg("rating").alias("avg_latest_rating"), F.count(F.lit(1)).alias("rater_count")
     )
