@@ -57,29 +57,31 @@ def review_stream(
 COMPACT_EVERY = 50
 
 
-def _complete(spark: SparkSession, result: str, prefix: str) -> dict[int, str]:
-    done: dict[int, str] = {}
+def _folders(spark: SparkSession, result: str, prefix: str) -> dict[int, list[str]]:
+    """Published folders by batch id (one listing, no per-folder calls)."""
+    found: dict[int, list[str]] = {}
     for name, is_dir in list_children(spark, result):
-        if not is_dir or not name.startswith(prefix):
-            continue
-        path = f"{result}/{name}"
-        if path_exists(spark, f"{path}/_SUCCESS"):
-            done.setdefault(int(name[len(prefix):].split(".")[0]), path)
-    return done
+        if is_dir and name.startswith(prefix):
+            found.setdefault(int(name[len(prefix):].split(".")[0]), []).append(f"{result}/{name}")
+    return found
 
 
-def _complete_batches(spark: SparkSession, result: str) -> dict[int, str]:
-    return _complete(spark, result, "batch=")
+def _committed(spark: SparkSession, paths: list[str]) -> str | None:
+    """The first of ``paths`` that Spark committed (``_SUCCESS`` present), if any."""
+    for path in sorted(paths):
+        if path_exists(spark, f"{path}/_SUCCESS"):
+            return path
+    return None
 
 
 def _publisher(result: str, movies: DataFrame, shape, compact_every: int):
     def publish(updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
-        if batch_id not in _complete_batches(spark, result):
+        if _committed(spark, _folders(spark, result, "batch=").get(batch_id, [])) is None:
             rows = shape(attach_titles(updates, movies)).withColumn("batch_id", F.lit(batch_id).cast("long"))
             rows.write.mode("errorifexists").parquet(f"{result}/batch={batch_id:020d}.{uuid.uuid4().hex}")
         if compact_every and batch_id % compact_every == compact_every - 1:
-            if batch_id not in _complete(spark, result, "compacted="):
+            if _committed(spark, _folders(spark, result, "compacted=").get(batch_id, [])) is None:
                 latest = current_rows(spark, result, with_batch=True)
                 latest.write.mode("errorifexists").parquet(
                     f"{result}/compacted={batch_id:020d}.{uuid.uuid4().hex}"
@@ -168,11 +170,18 @@ def current_rows(spark: SparkSession, result: str, *, with_batch: bool = False)
     Reads the newest compaction and the batch folders published after it.
     """
     result = result.rstrip("/")
-    compactions = _complete(spark, result, "compacted=")
-    since = max(compactions, default=-1)
-    paths = [p for b, p in _complete_batches(spark, result).items() if b > since]
-    if since >= 0:
-        paths.append(compactions[since])
+    since, paths = -1, []
+    compactions = _folders(spark, result, "compacted=")
+    for batch_id in sorted(compactions, reverse=True):
+        newest = _committed(spark, compactions[batch_id])
+        if newest is not None:
+            since, paths = batch_id, [newest]
+            break
+    for batch_id, folders in _folders(spark, result, "batch=").items():
+        if batch_id > since:
+            committed = _committed(spark, folders)
+            if committed is not None:
+                paths.append(committed)
     if not paths:
         return None
     published = spark.read.parquet(*paths)
