@@ -35,18 +35,20 @@ class TotalsStore:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _snapshots(self) -> list[tuple[int, str, bool]]:
+    def _snapshots(self) -> list[tuple[int, str]]:
+        """Every snapshot folder, committed or not, by sequence (one listing)."""
         found = []
         for name, is_dir in list_children(self.spark, self.path):
             if is_dir and name.startswith("v="):
-                sequence = int(name[2:].split(".")[0])
-                full = f"{self.path}/{name}"
-                found.append((sequence, full, path_exists(self.spark, f"{full}/{_MARKER}")))
+                found.append((int(name[2:].split(".")[0]), f"{self.path}/{name}"))
         return sorted(found)
 
     def current_snapshot(self) -> str | None:
-        committed = [p for _, p, done in self._snapshots() if done]
-        return committed[-1] if committed else None
+        """The newest committed snapshot; checks markers newest first and stops at the first."""
+        for _, path in reversed(self._snapshots()):
+            if path_exists(self.spark, f"{path}/{_MARKER}"):
+                return path
+        return None
 
     def totals(self) -> DataFrame:
         """The current totals: ``DataFrame[movie_id, rating_sum, review_count]``."""
@@ -62,7 +64,7 @@ class TotalsStore:
         return self.spark.read.parquet(f"{snapshot}/batches")
 
     def _commit(self, totals: DataFrame, batches: DataFrame) -> None:
-        sequence = max((s for s, _, _ in self._snapshots()), default=0) + 1
+        sequence = max((s for s, _ in self._snapshots()), default=0) + 1
         target = f"{self.path}/v={sequence:010d}.{uuid.uuid4().hex}"
         totals.write.mode("errorifexists").parquet(f"{target}/totals")
         batches.write.mode("errorifexists").parquet(f"{target}/batches")
