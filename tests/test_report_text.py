@@ -85,3 +85,23 @@ def test_format_average(spark):
         "0.0000000000000000",
         "123456789.1234567900000000",
     ]
+
+
+def test_part_files_in_name_order_are_globally_sorted(spark, workdir):
+    from cinetally.plans.reports import popularity
+
+    # Made-up catalog and log: 3,000 movies with 1 to 60 reviews each, many equal counts.
+    movies = spark.createDataFrame([(i, f"Movie {i % 700}") for i in range(3000)], "movie_id bigint, title string")
+    reviews = spark.range(0, 3000 * 30).selectExpr("id % 3000 AS movie_id", "cast((id % 7) / 2 + 1 AS double) AS rating")
+    reviews = reviews.where("movie_id % 60 >= (movie_id * 7) % 60 / 2")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_popularity_text(popularity(movies, reviews), f"{workdir}/p")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    parts = [n for n in os.listdir(f"{workdir}/p") if n.startswith("part-")]
+    assert len(parts) > 1
+    lines = lines_of(f"{workdir}/p")
+    counts = [int(line.split("\t", 1)[0]) for line in lines]
+    assert counts == sorted(counts)
+    assert len(lines) == reviews.select("movie_id").distinct().count()
