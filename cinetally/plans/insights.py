@@ -7,6 +7,8 @@
 * :func:`late_review_share`: per load day, how many reviews reached the log
   more than a day after they were rated, which sizes the lateness a stream
   of the log has to absorb.
+* :func:`release_year_summary`: reviews, average rating and top-rated movies
+  per release year taken from the catalog titles.
 
 All three are aggregations over the whole log with partial aggregation
 before each shuffle.
@@ -17,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinetally.operators import AVERAGE_ABOVE, COUNT_ABOVE, attach_titles, rating_totals
+
 # A review counts as late when it reached the log more than this many seconds after it was rated.
 LATE_AFTER_SECONDS = 24 * 60 * 60
 
@@ -90,3 +94,37 @@ def late_review_share(reviews: DataFrame, late_after_seconds: int = LATE_AFTER_S
         F.count(F.lit(1)).alias("reviews"), F.count_if(late).alias("late_reviews")
     )
     return per_day.withColumn("late_share", F.col("late_reviews") / F.col("reviews"))
+
+
+# A release year: four digits in parentheses at the end of a title, trailing spaces or tabs allowed.
+YEAR_PATTERN = r"\(([0-9]{4})\)[ \t]*\z"
+
+
+def release_year_summary(
+    movies: DataFrame,
+    reviews: DataFrame,
+    *,
+    count_above: int = COUNT_ABOVE,
+    average_above: float = AVERAGE_ABOVE,
+) -> DataFrame:
+    """``DataFrame[release_year, movies, reviews, avg_rating, top_rated_movies]``.
+
+    Reviewed movies grouped by the release year in their catalog title
+    (NULL when the title carries none, including unknown ids).
+    ``avg_rating`` is over all reviews of those movies; ``top_rated_movies``
+    counts the movies that pass the top-rated thresholds. The review log is
+    reduced to one row per movie before the title join.
+    """
+    stats = attach_titles(rating_totals(reviews), movies)
+    year = F.regexp_extract(F.col("title"), YEAR_PATTERN, 1)
+    avg = F.col("rating_sum") / F.col("review_count")
+    passes = (F.col("review_count") > F.lit(count_above)) & (avg > F.lit(float(average_above))) & ~F.isnan(avg)
+    per_movie = stats.select(
+        F.when(year != "", year.cast("int")).alias("release_year"), "rating_sum", "review_count", passes.alias("passes")
+    )
+    return per_movie.groupBy("release_year").agg(
+        F.count(F.lit(1)).alias("movies"),
+        F.sum("review_count").cast("bigint").alias("reviews"),
+        (F.sum("rating_sum") / F.sum("review_count")).alias("avg_rating"),
+        F.count_if(F.col("passes")).alias("top_rated_movies"),
+    )

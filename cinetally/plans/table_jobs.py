@@ -178,3 +178,8 @@ def review_count_histogram(spark: SparkSession, folder: str) -> DataFrame:
 def late_review_share(spark: SparkSession, folder: str) -> DataFrame:
     """Per load day, the share of reviews loaded more than a day after rating."""
     return insights.late_review_share(_review_log(spark, folder))
+
+
+def release_year_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews, average rating and top-rated movies per release year in the titles."""
+    return insights.release_year_summary(movies_table(spark, folder), reviews_table(spark, folder))

@@ -54,3 +54,22 @@ def test_late_share(spark):
     df = late_review_share(spark.createDataFrame(rows, SCHEMA))
     got = sorted(tuple(r) for r in df.collect())
     assert got == [(dt.date(2021, 3, 1), 4, 1, 0.25), (dt.date(2021, 3, 2), 1, 0, 0.0)]
+
+
+def test_release_year_summary(spark):
+    from cinetally.plans.insights import release_year_summary
+
+    # Made-up titles: trailing spaces, no year, a year mid-title, a repeated id.
+    movies = spark.createDataFrame(
+        [(1, "Alpha (1999)"), (2, "Beta (1999)  "), (3, "Gamma"), (4, "Delta (2001) Redux"), (5, "Eps (2005)"), (5, "Eps (2005)")],
+        "movie_id bigint, title string",
+    )
+    ratings = {1: [5.0] * 11, 2: [2.0] * 3, 3: [4.5] * 12, 4: [3.0], 5: [4.0] * 20, 9: [1.0] * 2}
+    rows = [(0, m, r, T0, T0) for m, values in ratings.items() for r in values]
+    df = release_year_summary(movies, spark.createDataFrame(rows, SCHEMA).select("movie_id", "rating"))
+    got = {r.release_year: (r.movies, r.reviews, r.avg_rating, r.top_rated_movies) for r in df.collect()}
+    assert got == {
+        1999: (2, 14, (55.0 + 6.0) / 14, 1),
+        None: (3, 15, (54.0 + 3.0 + 2.0) / 15, 1),
+        2005: (1, 20, 4.0, 0),
+    }
