@@ -31,31 +31,39 @@ from cinetally.operators import (
 )
 
 
-def _popularity_rows(counts: DataFrame, movies: DataFrame, ordered: bool) -> DataFrame:
+def _popularity_rows(counts: DataFrame, movies: DataFrame, ordered: bool, titles_unique: bool = False) -> DataFrame:
     # A count of zero cannot come from review rows, but saved totals could hold one.
-    rows = attach_titles(filter_by_count(counts, 0), movies)
+    rows = attach_titles(filter_by_count(counts, 0), movies, titles_unique=titles_unique)
     if ordered:
         rows = sort_by_count(rows)
     return rows.select("review_count", "title")
 
 
 def _top_rated_rows(
-    totals: DataFrame, movies: DataFrame, count_above: int, average_above: float, ordered: bool
+    totals: DataFrame,
+    movies: DataFrame,
+    count_above: int,
+    average_above: float,
+    ordered: bool,
+    titles_unique: bool = False,
 ) -> DataFrame:
     stats = filter_by_average(filter_by_count(average_rating(totals), count_above), average_above)
-    rows = attach_titles(stats, movies)
+    rows = attach_titles(stats, movies, titles_unique=titles_unique)
     if ordered:
         rows = sort_by_average(rows)
     return rows.select("title", "avg_rating", "review_count")
 
 
-def popularity(movies: DataFrame, reviews: DataFrame, *, ordered: bool = True) -> DataFrame:
+def popularity(
+    movies: DataFrame, reviews: DataFrame, *, ordered: bool = True, titles_unique: bool = False
+) -> DataFrame:
     """``DataFrame[review_count, title]``: every reviewed movie, least reviewed first.
 
     Grouping is by id, so titles may repeat; an id missing from the catalog
-    gets an empty title.
+    gets an empty title. ``titles_unique=True`` says ``movies`` already holds
+    one title per id.
     """
-    return _popularity_rows(count_reviews(reviews), movies, ordered)
+    return _popularity_rows(count_reviews(reviews), movies, ordered, titles_unique)
 
 
 def top_rated(
@@ -65,6 +73,7 @@ def top_rated(
     count_above: int = COUNT_ABOVE,
     average_above: float = AVERAGE_ABOVE,
     ordered: bool = True,
+    titles_unique: bool = False,
 ) -> DataFrame:
     """``DataFrame[title, avg_rating, review_count]``, lowest average first.
 
@@ -72,7 +81,7 @@ def top_rated(
     average above ``average_above``; both tests are strict and a NaN
     average fails.
     """
-    return _top_rated_rows(rating_totals(reviews), movies, count_above, average_above, ordered)
+    return _top_rated_rows(rating_totals(reviews), movies, count_above, average_above, ordered, titles_unique)
 
 
 def popularity_from_totals(movies: DataFrame, totals: DataFrame, *, ordered: bool = True) -> DataFrame:

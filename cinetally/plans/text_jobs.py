@@ -13,10 +13,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinetally.operators import sort_by_average, sort_by_count
+from cinetally.operators import one_title_per_movie, sort_by_average, sort_by_count
 from cinetally.plans.reports import popularity, top_rated
 from cinetally.sources.dataset import load_text_dataset
-from cinetally.sources.files import require_absent
+from cinetally.sources.files import checkpoint_root, require_absent
 from cinetally.sources.report_text import (
     read_popularity_text,
     read_top_rated_text,
@@ -44,6 +44,19 @@ def resume_top_rated_sort(spark: SparkSession, stage1: str, stage2: str) -> Data
     return ordered
 
 
+def checked_titles(movies: DataFrame) -> DataFrame:
+    """One title per catalog id, computed now and kept in the checkpoint folder.
+
+    The whole catalog is parsed at this point, so a malformed line fails the
+    run even when the review input turns out to be empty (adaptive execution
+    would otherwise drop the catalog side of a join with an empty input).
+    The checkpoint also cuts the lineage: the report joins the stored titles
+    without parsing the catalog again.
+    """
+    checkpoint_root(movies.sparkSession)
+    return one_title_per_movie(movies).checkpoint(eager=True)
+
+
 def run_popularity_job(spark: SparkSession, in_base: str, out: str) -> DataFrame:
     """Popularity report from text files; returns the sorted report rows.
 
@@ -53,7 +66,8 @@ def run_popularity_job(spark: SparkSession, in_base: str, out: str) -> DataFrame
     out = out.rstrip("/")
     require_absent(spark, out)
     movies, reviews = load_text_dataset(spark, in_base, with_rating=False)
-    write_popularity_text(popularity(movies, reviews, ordered=False), f"{out}/stage1")
+    titles = checked_titles(movies)
+    write_popularity_text(popularity(titles, reviews, ordered=False, titles_unique=True), f"{out}/stage1")
     return resume_popularity_sort(spark, f"{out}/stage1", f"{out}/stage2")
 
 
@@ -65,5 +79,6 @@ def run_top_rated_job(spark: SparkSession, in_base: str, out: str) -> DataFrame:
     out = out.rstrip("/")
     require_absent(spark, out)
     movies, reviews = load_text_dataset(spark, in_base, with_rating=True)
-    write_top_rated_text(top_rated(movies, reviews, ordered=False), f"{out}/stage1")
+    titles = checked_titles(movies)
+    write_top_rated_text(top_rated(titles, reviews, ordered=False, titles_unique=True), f"{out}/stage1")
     return resume_top_rated_sort(spark, f"{out}/stage1", f"{out}/stage2")
