@@ -89,7 +89,8 @@ def late_review_share(reviews: DataFrame, late_after_seconds: int = LATE_AFTER_S
     """
     lag = F.unix_timestamp("loaded_at") - F.unix_timestamp("rated_at")
     late = F.coalesce(lag > F.lit(late_after_seconds), F.lit(False))
-    day = F.to_date(F.col("loaded_at"))
+    # The UTC day from epoch microseconds, whatever the session time zone.
+    day = F.date_from_unix_date(F.floor(F.unix_micros("loaded_at") / F.lit(86_400_000_000)).cast("int"))
     per_day = reviews.groupBy(day.alias("load_day")).agg(
         F.count(F.lit(1)).alias("reviews"), F.count_if(late).alias("late_reviews")
     )
