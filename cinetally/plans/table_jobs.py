@@ -22,6 +22,9 @@ from cinetally.functions import (
 )
 from cinetally.plans import insights, reports
 from cinetally.plans.validation import data_lines, invalid_catalog_lines, invalid_review_lines
+from cinetally.sources.files import fresh_scratch_path
+from cinetally.sources.report_text import write_popularity_text as write_popularity_lines
+from cinetally.sources.report_text import write_top_rated_text as write_top_rated_lines
 from cinetally.sources.reviews import parse_review_lines
 from cinetally.sources.tables import (
     line_table,
@@ -121,6 +124,20 @@ def format_average_text(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select("title", format_average(F.col("avg_rating")).alias("avg_text"), "review_count")
 
 
+def write_popularity_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the popularity report as text under the checkpoint folder; return the lines written."""
+    path = fresh_scratch_path(spark, "popularity-lines")
+    write_popularity_lines(popularity_from_tables(spark, folder), path)
+    return spark.read.text(path).withColumnRenamed("value", "line")
+
+
+def write_top_rated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the top-rated report as text under the checkpoint folder; return the lines written."""
+    path = fresh_scratch_path(spark, "top-rated-lines")
+    write_top_rated_lines(top_rated_from_tables(spark, folder), path)
+    return spark.read.text(path).withColumnRenamed("value", "line")
+
+
 # --- line-level parsing steps over the line tables ------------------------------
 
 
