@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType, TimestampType
 
-from cinetally.operators import AVERAGE_ABOVE, COUNT_ABOVE, attach_titles
-from cinetally.sources.files import list_children, path_exists
+from cinetally.operators import AVERAGE_ABOVE, COUNT_ABOVE, attach_titles, one_title_per_movie
+from cinetally.sources.files import checkpoint_root, list_children, path_exists
 
 # Schema of the typed review log as it lands in the stream source folder.
 REVIEW_SCHEMA = StructType(
@@ -75,10 +75,16 @@ def _committed(spark: SparkSession, paths: list[str]) -> str | None:
 
 
 def _publisher(result: str, movies: DataFrame, shape, compact_every: int):
+    # The catalog is static: reduce it to one title per id once, store it in
+    # the checkpoint folder, and join every micro-batch against that.
+    checkpoint_root(movies.sparkSession)
+    titles = one_title_per_movie(movies).checkpoint(eager=True)
+
     def publish(updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
         if _committed(spark, _folders(spark, result, "batch=").get(batch_id, [])) is None:
-            rows = shape(attach_titles(updates, movies)).withColumn("batch_id", F.lit(batch_id).cast("long"))
+            rows = shape(attach_titles(updates, titles, titles_unique=True))
+            rows = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
             rows.write.mode("errorifexists").parquet(f"{result}/batch={batch_id:020d}.{uuid.uuid4().hex}")
         if compact_every and batch_id % compact_every == compact_every - 1:
             if _committed(spark, _folders(spark, result, "compacted=").get(batch_id, [])) is None:
