@@ -9,6 +9,7 @@
   of the log has to absorb.
 * :func:`release_year_summary`: reviews, average rating and top-rated movies
   per release year taken from the catalog titles.
+* :func:`genre_summary`: the same per genre of the catalog's genres field.
 
 All three are aggregations over the whole log with partial aggregation
 before each shuffle.
@@ -129,3 +130,36 @@ def release_year_summary(
         (F.sum("rating_sum") / F.sum("review_count")).alias("avg_rating"),
         F.count_if(F.col("passes")).alias("top_rated_movies"),
     )
+
+
+def genre_summary(
+    movies: DataFrame,
+    reviews: DataFrame,
+    *,
+    count_above: int = COUNT_ABOVE,
+    average_above: float = AVERAGE_ABOVE,
+) -> DataFrame:
+    """``DataFrame[genre, movies, reviews, avg_rating, top_rated_movies]``.
+
+    Each reviewed movie counts once in every genre of its pipe-separated
+    ``genres`` field (the greatest value when a catalog id repeats); movies
+    with NULL genres or missing from the catalog fall under a NULL genre.
+    The review log is reduced to one row per movie before the join, and only
+    those per-movie rows are exploded into genres.
+    """
+    genres = movies.groupBy("movie_id").agg(F.max("genres").alias("genres"))
+    stats = rating_totals(reviews).join(genres, "movie_id", "left")
+    avg = F.col("rating_sum") / F.col("review_count")
+    passes = (F.col("review_count") > F.lit(count_above)) & (avg > F.lit(float(average_above))) & ~F.isnan(avg)
+    per_genre = stats.select(
+        F.explode_outer(F.split(F.col("genres"), r"\|", -1)).alias("genre"),
+        "rating_sum",
+        "review_count",
+        passes.alias("passes"),
+    )
+    return per_genre.groupBy("genre").agg(
+        F.count(F.lit(1)).alias("movies"),
+        F.sum("review_count").cast("bigint").alias("reviews"),
+        (F.sum("rating_sum") / F.sum("review_count")).alias("avg_rating"),
+        F.count_if(F.col("passes")).alias("top_rated_movies"),
+    )

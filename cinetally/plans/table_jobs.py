@@ -200,3 +200,9 @@ def late_review_share(spark: SparkSession, folder: str) -> DataFrame:
 def release_year_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Reviews, average rating and top-rated movies per release year in the titles."""
     return insights.release_year_summary(movies_table(spark, folder), reviews_table(spark, folder))
+
+
+def genre_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews, average rating and top-rated movies per catalog genre."""
+    movies = read_table(spark, folder, "movies", "movie_id", "genres")
+    return insights.genre_summary(movies, reviews_table(spark, folder))

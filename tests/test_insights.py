@@ -73,3 +73,24 @@ def test_release_year_summary(spark):
         None: (3, 15, (54.0 + 3.0 + 2.0) / 15, 1),
         2005: (1, 20, 4.0, 0),
     }
+
+
+def test_genre_summary(spark):
+    from cinetally.plans.insights import genre_summary
+
+    # Made-up catalog: shared genres, a NULL genres field, an empty one, a repeated id.
+    movies = spark.createDataFrame(
+        [(1, "Drama|War"), (2, "Drama"), (3, None), (4, ""), (5, "(unknown)"), (5, "(unknown)")],
+        "movie_id bigint, genres string",
+    )
+    ratings = {1: [5.0] * 11, 2: [2.0] * 3, 3: [4.5] * 12, 4: [3.0], 5: [4.0] * 2, 9: [1.0] * 2}
+    rows = [(m, r) for m, values in ratings.items() for r in values]
+    df = genre_summary(movies, spark.createDataFrame(rows, "movie_id bigint, rating double"))
+    got = {r.genre: (r.movies, r.reviews, r.avg_rating, r.top_rated_movies) for r in df.collect()}
+    assert got == {
+        "Drama": (2, 14, 61.0 / 14, 1),
+        "War": (1, 11, 5.0, 1),
+        None: (2, 14, 56.0 / 14, 1),
+        "": (1, 1, 3.0, 0),
+        "(unknown)": (1, 2, 4.0, 0),
+    }
