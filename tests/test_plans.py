@@ -35,3 +35,13 @@ def test_scan_reads_only_needed_columns(spark, data_root):
     text = plan_text(df)
     assert "ReadSchema: struct<movie_id:bigint>" in text
     assert "ReadSchema: struct<movie_id:bigint,title:string>" in text
+
+
+def test_reviews_are_combined_before_the_shuffle(spark, data_root):
+    # A movie holding a large share of the log must reach the shuffle as one
+    # partial row per task, so every aggregate over reviews is split in two.
+    folder = f"{data_root}/sf0.001"
+    for name in ["count_reviews", "rating_totals", "popularity_from_tables", "top_rated_from_tables", "genre_summary"]:
+        text = plan_text(getattr(table_jobs, name)(spark, folder))
+        assert "partial_count" in text, name
+        assert "SortAggregate(key=[movie_id" not in text or name in ("popularity_from_tables", "top_rated_from_tables")
