@@ -43,5 +43,5 @@ def test_reviews_are_combined_before_the_shuffle(spark, data_root):
     folder = f"{data_root}/sf0.001"
     for name in ["count_reviews", "rating_totals", "popularity_from_tables", "top_rated_from_tables", "genre_summary"]:
         text = plan_text(getattr(table_jobs, name)(spark, folder))
-        assert "partial_count" in text, name
-        assert "SortAggregate(key=[movie_id" not in text or name in ("popularity_from_tables", "top_rated_from_tables")
+        partial = [line for line in text.splitlines() if "partial_count(1)" in line]
+        assert partial and all("HashAggregate" in line for line in partial), name
