@@ -185,3 +185,16 @@ def test_cast_fields(spark):
     assert fails(cast_fields(bad, {"movie_id": "int", "rating": "double"}))
     missing = spark.createDataFrame([("7", None)], "movie_id string, rating string")
     assert fails(cast_fields(missing, {"movie_id": "int", "rating": "double"}))
+
+
+def test_scan_lines_reads_compressed_files(spark, workdir):
+    import gzip
+
+    os.makedirs(f"{workdir}/reviews")
+    for i in range(3):
+        body = "".join(f"{i},{n},4.0,0\n" for n in range(50))
+        with gzip.open(f"{workdir}/reviews/part-{i}.csv.gz", "wt", encoding="utf-8") as f:
+            f.write("userId,movieId,rating,timestamp\n" + body)
+    lines = [r.line for r in scan_lines(spark, f"{workdir}/reviews").collect()]
+    assert len(lines) == 150
+    assert not any(line.startswith("userId") for line in lines)
