@@ -4,6 +4,7 @@ Commands:
 
 * ``popularity IN OUT``          popularity report from ``IN/movies`` and ``IN/reviews``
 * ``top-rated IN OUT``           top-rated report from the same layout
+  (``--count-above N`` and ``--average-above X`` change the thresholds)
 * ``resume-popularity S1 S2``    finish a popularity run from its stage-one folder
 * ``resume-top-rated S1 S2``     finish a top-rated run from its stage-one folder
 * ``ingest-catalog SRC DST``     catalog text to a Parquet table
@@ -44,7 +45,16 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("command", choices=sorted(COMMANDS))
     parser.add_argument("source", help="input base folder, stage-one folder or text source")
     parser.add_argument("target", help="output folder (must not exist)")
+    parser.add_argument("--count-above", type=int, default=None, help="top-rated: reviews needed, strictly more")
+    parser.add_argument("--average-above", type=float, default=None, help="top-rated: average needed, strictly more")
     args = parser.parse_args(argv)
+    thresholds = {}
+    if args.count_above is not None:
+        thresholds["count_above"] = args.count_above
+    if args.average_above is not None:
+        thresholds["average_above"] = args.average_above
+    if thresholds and args.command != "top-rated":
+        parser.error("--count-above and --average-above apply to top-rated only")
 
     spark = (
         SparkSession.builder.appName(f"cinetally {args.command}")
@@ -53,7 +63,7 @@ def main(argv: list[str] | None = None) -> int:
     )
     started = time.perf_counter()
     try:
-        result = COMMANDS[args.command](spark, args.source, args.target)
+        result = COMMANDS[args.command](spark, args.source, args.target, **thresholds)
         if args.command.startswith("ingest"):
             result.count()
     finally:

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinetally.operators import one_title_per_movie, sort_by_average, sort_by_count
+from cinetally.operators import AVERAGE_ABOVE, COUNT_ABOVE, one_title_per_movie, sort_by_average, sort_by_count
 from cinetally.plans.reports import popularity, top_rated
 from cinetally.sources.dataset import load_text_dataset
 from cinetally.sources.files import checkpoint_root, require_absent
@@ -71,14 +71,26 @@ def run_popularity_job(spark: SparkSession, in_base: str, out: str) -> DataFrame
     return resume_popularity_sort(spark, f"{out}/stage1", f"{out}/stage2")
 
 
-def run_top_rated_job(spark: SparkSession, in_base: str, out: str) -> DataFrame:
+def run_top_rated_job(
+    spark: SparkSession,
+    in_base: str,
+    out: str,
+    *,
+    count_above: int = COUNT_ABOVE,
+    average_above: float = AVERAGE_ABOVE,
+) -> DataFrame:
     """Top-rated report from text files; returns the sorted report rows.
 
-    A malformed catalog line, review id or rating fails the job.
+    Keeps movies with more than ``count_above`` reviews and an average above
+    ``average_above``. A malformed catalog line, review id or rating fails
+    the job.
     """
     out = out.rstrip("/")
     require_absent(spark, out)
     movies, reviews = load_text_dataset(spark, in_base, with_rating=True)
     titles = checked_titles(movies)
-    write_top_rated_text(top_rated(titles, reviews, ordered=False, titles_unique=True), f"{out}/stage1")
+    rows = top_rated(
+        titles, reviews, count_above=count_above, average_above=average_above, ordered=False, titles_unique=True
+    )
+    write_top_rated_text(rows, f"{out}/stage1")
     return resume_top_rated_sort(spark, f"{out}/stage1", f"{out}/stage2")

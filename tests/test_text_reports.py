@@ -201,3 +201,9 @@ def test_bad_catalog_line_fails_even_without_reviews(spark, workdir):
     for job, out in ((run_popularity_job, "p"), (run_top_rated_job, "t")):
         with pytest.raises((Py4JJavaError, PySparkException)):
             job(spark, f"{workdir}/in", f"{workdir}/{out}")
+
+
+def test_top_rated_thresholds_are_parameters(spark, workdir):
+    write_dataset(f"{workdir}/in")
+    rows = run_top_rated_job(spark, f"{workdir}/in", f"{workdir}/t", count_above=9, average_above=4.4)
+    assert [r.title for r in rows.collect()] == ["Quiet Harbor (1995)", "Exactly Ten (2001)"]
