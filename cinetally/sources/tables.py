@@ -4,14 +4,28 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Layout of the typed tables. Reading with a declared schema skips the footer
+# scan Spark otherwise runs to infer one, on every read.
+TABLE_SCHEMAS = {
+    "movies": "movie_id BIGINT, title STRING, genres STRING",
+    "reviews": "user_id BIGINT, movie_id BIGINT, rating DOUBLE, rated_at TIMESTAMP, loaded_at TIMESTAMP",
+    "review_totals": "batch_id STRING, task_no INT, movie_id BIGINT, rating_sum DOUBLE, review_count BIGINT",
+    "movie_lines": "file STRING, line_no BIGINT, line STRING",
+    "review_lines": "file STRING, line_no BIGINT, line STRING",
+}
+
 
 def read_table(spark: SparkSession, folder: str, name: str, *columns: str) -> DataFrame:
     """Table ``name`` under ``folder``, narrowed to ``columns`` when given.
 
-    Selecting the columns up front keeps the Parquet read schema to what the
-    job needs even before Catalyst prunes it.
+    Tables named in :data:`TABLE_SCHEMAS` are read with that schema; others
+    have theirs inferred. Selecting the columns up front keeps the Parquet
+    read schema to what the job needs even before Catalyst prunes it.
     """
-    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    reader = spark.read
+    if name in TABLE_SCHEMAS:
+        reader = reader.schema(TABLE_SCHEMAS[name])
+    df = reader.parquet(f"{folder.rstrip('/')}/{name}.parquet")
     return df.select(*columns) if columns else df
 
 
