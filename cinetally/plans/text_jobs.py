@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cinetally.operators import AVERAGE_ABOVE, COUNT_ABOVE, one_title_per_movie, sort_by_average, sort_by_count
 from cinetally.plans.reports import popularity, top_rated
 from cinetally.sources.dataset import load_text_dataset
-from cinetally.sources.files import checkpoint_root, require_absent
+from cinetally.sources.files import require_absent
+from cinetally.sources.tables import stored_copy
 from cinetally.sources.report_text import (
     read_popularity_text,
     read_top_rated_text,
@@ -45,16 +46,15 @@ def resume_top_rated_sort(spark: SparkSession, stage1: str, stage2: str) -> Data
 
 
 def checked_titles(movies: DataFrame) -> DataFrame:
-    """One title per catalog id, computed now and kept in the checkpoint folder.
+    """One title per catalog id, computed now and stored under the checkpoint folder.
 
     The whole catalog is parsed at this point, so a malformed line fails the
     run even when the review input turns out to be empty (adaptive execution
     would otherwise drop the catalog side of a join with an empty input).
-    The checkpoint also cuts the lineage: the report joins the stored titles
-    without parsing the catalog again.
+    Storing the titles also cuts the lineage: the report joins them without
+    parsing the catalog again.
     """
-    checkpoint_root(movies.sparkSession)
-    return one_title_per_movie(movies).checkpoint(eager=True)
+    return stored_copy(one_title_per_movie(movies), "catalog-titles")
 
 
 def run_popularity_job(spark: SparkSession, in_base: str, out: str) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cinetally.sources.files import fresh_scratch_path
+
 # Layout of the typed tables. Reading with a declared schema skips the footer
 # scan Spark otherwise runs to infer one, on every read.
 TABLE_SCHEMAS = {
@@ -47,3 +49,14 @@ def review_totals_table(spark: SparkSession, folder: str) -> DataFrame:
 def line_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table of text lines: ``file STRING, line_no BIGINT, line STRING``."""
     return read_table(spark, folder, name, "file", "line_no", "line")
+
+
+def stored_copy(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once as Parquet under the checkpoint folder and read back.
+
+    Cuts the lineage in one job (an eager ``checkpoint()`` computes its input
+    twice) and gives the planner the stored size of the result.
+    """
+    path = fresh_scratch_path(df.sparkSession, label)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

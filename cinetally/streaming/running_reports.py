@@ -29,7 +29,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType, TimestampType
 
 from cinetally.operators import AVERAGE_ABOVE, COUNT_ABOVE, attach_titles, one_title_per_movie
-from cinetally.sources.files import checkpoint_root, list_children, path_exists
+from cinetally.sources.files import list_children, path_exists
+from cinetally.sources.tables import stored_copy
 
 # Schema of the typed review log as it lands in the stream source folder.
 REVIEW_SCHEMA = StructType(
@@ -75,10 +76,9 @@ def _committed(spark: SparkSession, paths: list[str]) -> str | None:
 
 
 def _publisher(result: str, movies: DataFrame, shape, compact_every: int):
-    # The catalog is static: reduce it to one title per id once, store it in
-    # the checkpoint folder, and join every micro-batch against that.
-    checkpoint_root(movies.sparkSession)
-    titles = one_title_per_movie(movies).checkpoint(eager=True)
+    # The catalog is static: reduce it to one title per id once, store it
+    # under the checkpoint folder, and join every micro-batch against that.
+    titles = stored_copy(one_title_per_movie(movies), "stream-titles")
 
     def publish(updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
