@@ -198,3 +198,22 @@ def test_scan_lines_reads_compressed_files(spark, workdir):
     lines = [r.line for r in scan_lines(spark, f"{workdir}/reviews").collect()]
     assert len(lines) == 150
     assert not any(line.startswith("userId") for line in lines)
+
+
+def test_validators_list_exactly_the_lines_ingest_rejects(spark):
+    from cinetally.plans.validation import invalid_catalog_lines, invalid_review_lines
+
+    # Made-up files: line 0 is each file's header and is never judged.
+    catalog = ["movieId,title,genres", "1,Fine (1999),Drama", "x,Bad,Drama", "2,,Drama", "3,,", "", "4,Two Fields"]
+    reviews = ["header,is,not,judged", "1,7,4.5,0", "1,7", "1,7,oops", "1,+7,NaN", "1, 7,4.0", "1,7,4.0,0,extra", ""]
+    cat_df = spark.createDataFrame([("m.csv", i, line) for i, line in enumerate(catalog)], "file string, line_no bigint, line string")
+    rev_df = spark.createDataFrame([("r.csv", i, line) for i, line in enumerate(reviews)], "file string, line_no bigint, line string")
+    bad_catalog = sorted(r.line_no for r in invalid_catalog_lines(cat_df).collect())
+    bad_reviews = sorted(r.line_no for r in invalid_review_lines(rev_df).collect())
+    assert bad_catalog == [2, 4, 5]
+    assert bad_reviews == [2, 3, 5, 7]
+    # Each rejected line fails ingestion on its own; each accepted one parses.
+    for i, line in enumerate(catalog[1:], start=1):
+        assert fails(parse_catalog_lines(lines_df(spark, [line]))) == (i in bad_catalog), line
+    for i, line in enumerate(reviews[1:], start=1):
+        assert fails(parse_review_lines(lines_df(spark, [line]))) == (i in bad_reviews), line
