@@ -1,7 +1,9 @@
 """Column expressions shared by the readers, operators and sinks."""
 
 from cinetally.functions.fields import (
+    INT_TEXT,
     INT_TEXT_PATTERN,
+    DOUBLE_TEXT,
     DOUBLE_TEXT_PATTERN,
     cast_fields,
     double_field,
@@ -19,7 +21,9 @@ from cinetally.functions.fields import (
 from cinetally.functions.formatting import format_average
 
 __all__ = [
+    "INT_TEXT",
     "INT_TEXT_PATTERN",
+    "DOUBLE_TEXT",
     "DOUBLE_TEXT_PATTERN",
     "cast_fields",
     "double_field",

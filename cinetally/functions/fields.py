@@ -12,14 +12,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # An id: optional sign and ASCII decimal digits, nothing else (no spaces).
-INT_TEXT_PATTERN = r"^[+-]?[0-9]+\z"
+INT_TEXT = r"[+-]?[0-9]+"
 
 # A rating: optional surrounding control characters and spaces (code points up
 # to U+0020), optional sign, then NaN, Infinity, or a decimal number with
 # optional fraction and exponent.
-DOUBLE_TEXT_PATTERN = (
-    r"^[\x00-\x20]*[+-]?(NaN|Infinity|([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)[\x00-\x20]*\z"
-)
+DOUBLE_TEXT = r"[\x00-\x20]*[+-]?(NaN|Infinity|([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)[\x00-\x20]*"
+
+# The same, anchored to the whole text (``\z`` is the very end, never before a final line break).
+INT_TEXT_PATTERN = rf"^{INT_TEXT}\z"
+DOUBLE_TEXT_PATTERN = rf"^{DOUBLE_TEXT}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -106,13 +108,13 @@ def int_field(line: Column | str, index: int) -> Column:
     That equals splitting first: a field beyond the end, or one removed as a
     trailing empty field, is empty, and empty text is never a valid number.
     """
-    text = F.regexp_extract(_col(line), _field_pattern(index, INT_TEXT_PATTERN[1:-2]), 1)
+    text = F.regexp_extract(_col(line), _field_pattern(index, INT_TEXT), 1)
     return text.try_cast("int")
 
 
 def double_field(line: Column | str, index: int) -> Column:
     """Field ``index`` of a comma-separated line as DOUBLE, or NULL unless it is valid rating text."""
-    text = F.regexp_extract(_col(line), _field_pattern(index, DOUBLE_TEXT_PATTERN[1:-2]), 1)
+    text = F.regexp_extract(_col(line), _field_pattern(index, DOUBLE_TEXT), 1)
     return text.try_cast("double")
 
 
