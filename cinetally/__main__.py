@@ -9,6 +9,8 @@ Commands:
 * ``resume-top-rated S1 S2``     finish a top-rated run from its stage-one folder
 * ``ingest-catalog SRC DST``     catalog text to a Parquet table
 * ``ingest-reviews SRC DST``     review text to a Parquet table
+* ``validate-catalog SRC DST``   write the catalog lines an ingest would reject (``file<TAB>line``)
+* ``validate-reviews SRC DST``   the same for review lines
 
 The session takes its master and settings from ``spark-submit`` or the
 environment; nothing here fixes the cluster size.
@@ -23,6 +25,7 @@ import time
 from pyspark.sql import SparkSession
 
 from cinetally.plans.ingest import ingest_catalog, ingest_reviews
+from cinetally.plans.validation import invalid_catalog_text, invalid_review_text, write_rejected_lines
 from cinetally.plans.text_jobs import (
     resume_popularity_sort,
     resume_top_rated_sort,
@@ -37,6 +40,8 @@ COMMANDS = {
     "resume-top-rated": resume_top_rated_sort,
     "ingest-catalog": ingest_catalog,
     "ingest-reviews": ingest_reviews,
+    "validate-catalog": lambda spark, source, target: write_rejected_lines(invalid_catalog_text(spark, source), target),
+    "validate-reviews": lambda spark, source, target: write_rejected_lines(invalid_review_text(spark, source), target),
 }
 
 
@@ -66,6 +71,8 @@ def main(argv: list[str] | None = None) -> int:
         result = COMMANDS[args.command](spark, args.source, args.target, **thresholds)
         if args.command.startswith("ingest"):
             result.count()
+        if args.command.startswith("validate"):
+            print(f"{result} rejected lines written to {args.target}", file=sys.stderr)
     finally:
         print(f"{args.command} finished in {time.perf_counter() - started:.1f}s", file=sys.stderr)
         spark.stop()

@@ -60,12 +60,13 @@ def _first_line_udf():
     return pandas_udf(first_line_flags, "boolean").asNondeterministic()
 
 
-def scan_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+def scan_lines(spark: SparkSession, path: str | list[str], *, with_file: bool = False) -> DataFrame:
     """Lines of a text file or of every file under a folder, minus each file's first line.
 
     Files whose names start with ``_`` or ``.`` are skipped, sub-folders are
     read too, and line breaks (``\\n``, ``\\r\\n`` or ``\\r``) are removed. Blank
-    lines and repeated lines stay. Returns ``DataFrame[line: string]``.
+    lines and repeated lines stay. Returns ``DataFrame[line: string]``, or
+    ``DataFrame[file: string, line: string]`` with ``with_file=True``.
     """
     paths = [path] if isinstance(path, str) else list(path)
     file_path = F.col("_metadata.file_path")
@@ -75,6 +76,7 @@ def scan_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
         .load(paths)
         .select(
             F.col("value").alias("line"),
+            file_path.alias("file"),
             F.xxhash64(file_path).alias("_key_a"),
             # A second, independent 32-bit hash of the path next to the low 32 bits of the size.
             F.shiftleft(F.hash(file_path).cast("long"), 32)
@@ -84,4 +86,4 @@ def scan_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
         )
     )
     flagged = raw.withColumn("_first", _first_line_udf()("_key_a", "_key_b", "_start"))
-    return flagged.where(~F.col("_first")).select("line")
+    return flagged.where(~F.col("_first")).select(*(["file"] if with_file else []), "line")

@@ -51,3 +51,17 @@ def test_command_line_popularity(workdir):
     )
     assert done.returncode == 0, done.stderr[-2000:]
     assert read_folder(f"{workdir}/out/stage2") == EXPECTED_POPULARITY
+
+
+def test_validate_text_files(spark, workdir):
+    from cinetally.plans.validation import invalid_catalog_text, invalid_review_text, write_rejected_lines
+
+    # Made-up files with one bad line each beyond their headers.
+    write_dataset(f"{workdir}/in", catalog="movieId,title,genres\n1,A (1),X\nbad,B,Y\n", reviews=["1,5,4.0,0\n", "1,5,oops,0\n"])
+    bad_catalog = invalid_catalog_text(spark, f"{workdir}/in/movies").collect()
+    assert [r.line for r in bad_catalog] == ["bad,B,Y"]
+    assert bad_catalog[0].file.endswith("movies/movies.csv")
+    assert [r.line for r in invalid_review_text(spark, f"{workdir}/in/reviews").collect()] == ["1,5,oops,0"]
+    assert write_rejected_lines(invalid_catalog_text(spark, f"{workdir}/in/movies"), f"{workdir}/bad") == 1
+    with pytest.raises(FileExistsError):
+        write_rejected_lines(invalid_catalog_text(spark, f"{workdir}/in/movies"), f"{workdir}/bad")
