@@ -96,7 +96,9 @@ def _publisher(result: str, movies: DataFrame, shape, compact_every: int):
     return publish
 
 
-def _start(totals: DataFrame, publish, checkpoint: str, trigger: dict | None, name: str) -> StreamingQuery:
+def _start(
+    totals: DataFrame, publish, checkpoint: str, trigger: dict | None, name: str, state_partitions: int | None
+) -> StreamingQuery:
     writer = (
         totals.writeStream.outputMode("update")
         .foreachBatch(publish)
@@ -104,7 +106,19 @@ def _start(totals: DataFrame, publish, checkpoint: str, trigger: dict | None, na
         .queryName(name)
     )
     writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    # The running totals keep as many state partitions as shuffle partitions
+    # were set when the query first started (the checkpoint remembers them for
+    # restarts), so the setting only needs to hold while the query starts.
+    conf = totals.sparkSession.conf
+    key = "spark.sql.shuffle.partitions"
+    before = conf.get(key)
+    conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        conf.set(key, before)
 
 
 def start_running_popularity(
@@ -115,12 +129,16 @@ def start_running_popularity(
     *,
     trigger: dict | None = None,
     compact_every: int = COMPACT_EVERY,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start keeping per-movie review counts and titles current at ``result``.
 
     ``reviews`` is a streaming DataFrame with ``movie_id``; ``movies`` a
     static catalog. ``trigger`` takes ``DataStreamWriter.trigger`` keywords;
     the default processes everything available and stops.
+    ``state_partitions`` sets how many partitions hold the running totals on
+    a first start (default: the session's shuffle partitions); size it to
+    the number of movies, since every micro-batch visits all of them.
     """
     totals = reviews.groupBy("movie_id").agg(F.count(F.lit(1)).alias("review_count"))
 
@@ -128,7 +146,7 @@ def start_running_popularity(
         return df.select("movie_id", "review_count", "title")
 
     publish = _publisher(result.rstrip("/"), movies, shape, compact_every)
-    return _start(totals, publish, checkpoint, trigger, "running_popularity")
+    return _start(totals, publish, checkpoint, trigger, "running_popularity", state_partitions)
 
 
 def start_running_top_rated(
@@ -141,11 +159,13 @@ def start_running_top_rated(
     average_above: float = AVERAGE_ABOVE,
     trigger: dict | None = None,
     compact_every: int = COMPACT_EVERY,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start keeping the top-rated list current at ``result``.
 
     Every changed movie is published with a ``passes`` flag, so a movie that
-    stops passing the thresholds leaves the current list.
+    stops passing the thresholds leaves the current list. Other arguments as
+    for :func:`start_running_popularity`.
     """
     totals = reviews.groupBy("movie_id").agg(
         F.sum("rating").cast("double").alias("rating_sum"), F.count(F.lit(1)).alias("review_count")
@@ -167,7 +187,7 @@ def start_running_top_rated(
         )
 
     publish = _publisher(result.rstrip("/"), movies, shape, compact_every)
-    return _start(totals, publish, checkpoint, trigger, "running_top_rated")
+    return _start(totals, publish, checkpoint, trigger, "running_top_rated", state_partitions)
 
 
 def current_rows(spark: SparkSession, result: str, *, with_batch: bool = False) -> DataFrame | None:
