@@ -63,7 +63,7 @@ def leaf_budgets(
 
 def mix_sources(
     docs: DataFrame,
-    levels: dict[str, Column],
+    levels: dict[str, str],
     weights: dict[str, dict[str, float]],
     share: float = 0.8,
     max_epochs: int = 2,
@@ -75,7 +75,7 @@ def mix_sources(
     """The rows of ``docs`` in proportions set by ``weights``, once per epoch they are in.
 
     ``levels`` names the columns of the tree from the top down, each with its
-    expression over ``docs``; a NULL value is a child of its own. ``weights``
+    SQL expression over ``docs``; a NULL value is a child of its own. ``weights``
     gives, per level, the weight of a value among its siblings: 1 if absent, 0
     to leave it out. ``share`` is the budget as a share of the corpus's words.
 
@@ -86,7 +86,7 @@ def mix_sources(
     Repeated rows are separate texts. An empty table gives an empty one.
     """
     names = list(levels)
-    tree = [F.coalesce(levels[n].cast("string"), F.lit("\0")).alias(n) for n in names]
+    tree = [F.coalesce(F.expr(levels[n]).cast("string"), F.lit("\0")).alias(n) for n in names]
     rows = docs.select(
         F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), *tree,
         F.col(f"`{id_column}`").alias("id"), word_count(F.col(f"`{text_column}`")).alias("tokens"),

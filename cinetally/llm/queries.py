@@ -43,9 +43,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 #: The tree that a training mix is weighted by, from the top down.
 MIX_LEVELS = {
-    "domain": F.when(F.length("text") <= 1000, "notes").when(F.length("text") <= 10000, "articles").otherwise("books"),
-    "lang": F.col("lang"),
-    "source": F.col("source"),
+    "domain": "CASE WHEN length(text) <= 1000 THEN 'notes' WHEN length(text) <= 10000 THEN 'articles' ELSE 'books' END",
+    "lang": "lang",
+    "source": "source",
 }
 MIX_WEIGHTS = {
     "domain": {"notes": 0.1, "articles": 0.6, "books": 0.3},
