@@ -145,7 +145,7 @@ def fingerprint_texts(docs: DataFrame, id_column: str = "doc_id", text_column: s
     """
     ordered = (
         docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-        .repartitionByRange(F.desc("id"), F.desc("text")).sortWithinPartitions(F.desc("id"), F.desc("text"))
+        .repartitionByRange(F.desc("id")).sortWithinPartitions(F.desc("id"), F.desc("text"))
     )
     id_type = ordered.dtypes[0][1]
     names = ["id", *(field.split()[0] for field in RESULT_SCHEMA.split(", ")), "edge"]
