@@ -53,10 +53,17 @@ def chosen_places(hashes: np.ndarray, width: int) -> np.ndarray:
     return (sliding_minimum(ranked, width) & ((np.uint64(1) << _PLACE_BITS) - np.uint64(1))).astype(np.int64)
 
 
-def repeated_windows(words: np.ndarray, length: int, window: int, repeated: np.ndarray) -> np.ndarray:
-    """Whether the chosen ``length``-word window inside each full window is among ``repeated`` hashes."""
-    hashes = window_hashes(words, length)
-    return np.isin(hashes, repeated)[chosen_places(hashes, window - length + 1)]
+def open_windows(words: np.ndarray, shorter: int | None, window: int, repeated: pa.ListScalar) -> np.ndarray:
+    """Whether each full window can be repeated, judged by the ``shorter`` one chosen inside it.
+
+    ``repeated`` has the hashes of this text's repeated shorter windows. On the
+    first level there is nothing to judge by, and every window is open.
+    """
+    if shorter is None:
+        return np.ones(len(words) - window + 1, bool)
+    hashes = window_hashes(words, shorter)
+    known = repeated.values.to_numpy().view(np.uint64)
+    return np.isin(hashes, known)[chosen_places(hashes, window - shorter + 1)]
 
 
 def without_words(text: bytes, removed: np.ndarray) -> bytes:
@@ -71,75 +78,80 @@ def without_words(text: bytes, removed: np.ndarray) -> bytes:
     return np.frombuffer(text, np.uint8)[kept].tobytes()
 
 
-def find_repeats(texts: DataFrame, window: int) -> DataFrame | None:
-    """``id``, ``text`` and the hashes of repeated full-length windows of all texts with any.
+def level_windows(texts: DataFrame, shorter: int | None, length: int, window: int) -> DataFrame:
+    """``id`` and ``hash`` of the ``length``-word windows chosen inside open full windows, once per place."""
 
-    ``None`` if there are none. ``texts`` has ``id`` and ``text``.
-    """
-    lengths = level_lengths(window)
-    id_type = texts.dtypes[0][1]
-    shorter = None
-    for length in lengths:
-
-        def places(batches: Iterator[pa.RecordBatch], length=length, shorter=shorter) -> Iterator[pa.RecordBatch]:
-            """The hash of every chosen window of this level, once per place."""
-            for batch in batches:
-                rows, found = [], []
-                for row, text in enumerate(batch.column(1)):
-                    words = word_hashes((text.as_py() or "").encode())
-                    if len(words) < window:
-                        continue
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, found = [], []
+            for row, (text, repeated) in enumerate(zip(batch.column(1), batch.column(2))):
+                words = word_hashes((text.as_py() or "").encode())
+                if len(words) >= window:
                     hashes = window_hashes(words, length)
                     chosen = chosen_places(hashes, window - length + 1)
-                    if shorter:
-                        known = batch.column(2)[row].values.to_numpy().view(np.uint64)
-                        chosen = chosen[repeated_windows(words, shorter, window, known)]
-                    chosen = distinct(chosen)
+                    chosen = distinct(chosen[open_windows(words, shorter, window, repeated)])
                     rows.append(np.full(len(chosen), row))
                     found.append(hashes[chosen].view(np.int64))
-                if rows:
-                    owners = batch.column(0).take(pa.array(np.concatenate(rows)))
-                    yield pa.RecordBatch.from_arrays([owners, pa.array(np.concatenate(found))], ["id", "hash"])
-
-        found = stored_copy(texts.mapInArrow(places, f"id {id_type}, hash long"), f"windows-{length}")
-        repeated = found.groupBy("hash").count().where("count > 1").select("hash")
-        repeated = stored_copy(repeated, f"repeated-{length}")
-        if not repeated.take(1):
+            if rows:
+                owners = batch.column(0).take(pa.array(np.concatenate(rows)))
+                yield pa.RecordBatch.from_arrays([owners, pa.array(np.concatenate(found))], ["id", "hash"])
+
+    return texts.mapInArrow(choose, f"id {texts.dtypes[0][1]}, hash long")
+
+
+def cut_texts(texts: DataFrame, window: int) -> DataFrame | None:
+    """``id``, the ``before`` and ``after`` of texts with repeats, and ``n_removed``.
+
+    ``texts`` has ``id`` and ``text``. ``None`` if no candidate survives.
+    """
+    texts = texts.withColumn("repeated", F.lit(None).cast("array<bigint>"))
+    *short_lengths, _ = level_lengths(window)
+    shorter = None
+    for length in short_lengths:
+        found = stored_copy(level_windows(texts, shorter, length, window), f"windows-{length}")
+        repeated = stored_copy(
+            found.groupBy("hash").count().where("count > 1").select("hash"), f"repeated-{length}"
+        )
+        if repeated.isEmpty():
             return None
-        surviving = found.join(repeated, "hash").groupBy("id").agg(F.collect_set("hash").alias("hashes"))
-        surviving = surviving.withColumnRenamed("id", "found_id")
+        surviving = found.join(repeated, "hash").groupBy(F.col("id").alias("found_id")).agg(F.collect_set("hash").alias("repeated"))
         # Texts without a surviving window are done; the next level reads the others only.
         texts = stored_copy(
             texts.select("id", "text").join(surviving, F.col("id").eqNullSafe(F.col("found_id"))).drop("found_id"),
             f"texts-{length}",
         )
         shorter = length
-    return texts
-
 
-def cut_texts(texts: DataFrame, window: int) -> DataFrame | None:
-    """``id``, the ``before`` and ``after`` of every text that loses words, and ``n_removed``."""
-    repeated = find_repeats(texts, window)
-    if repeated is None:
-        return None
+    # Most windows still open are repeated, so on the last level the others are
+    # sent back to their texts: a window that occurs once has one text.
+    single = (
+        level_windows(texts, shorter, window, window).groupBy("hash")
+        .agg(F.count("*").alias("places"), F.min("id").alias("single_id")).where("places = 1")
+        .groupBy("single_id").agg(F.collect_list("hash").alias("single"))
+    )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             after, removed = [], []
-            for text, hashes in zip(batch.column(1), batch.column(2)):
+            for text, repeated, single in zip(*batch.columns[1:]):
                 data = (text.as_py() or "").encode()
                 words = word_hashes(data)
-                starts = np.flatnonzero(np.isin(window_hashes(words, window), hashes.values.to_numpy().view(np.uint64)))
-                change = np.zeros(len(words) + 1, np.int64)
-                change[starts] += 1
-                np.add.at(change, starts + window, -1)
-                covered = np.cumsum(change)[:-1] > 0
+                covered = np.zeros(len(words), bool)
+                if len(words) >= window:
+                    found = open_windows(words, shorter, window, repeated)
+                    if single.is_valid:
+                        found &= ~np.isin(window_hashes(words, window), single.values.to_numpy().view(np.uint64))
+                    change = np.zeros(len(words) + 1, np.int64)
+                    change[: len(found)] += found
+                    change[window:] -= found
+                    covered = np.cumsum(change)[:-1] > 0
                 after.append(without_words(data, covered).decode())
                 removed.append(int(covered.sum()))
             columns = [batch.column(0), batch.column(1), pa.array(after, pa.string()), pa.array(removed, pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, ["id", "before", "after", "n_removed"])
 
-    return repeated.mapInArrow(cut, f"id {texts.dtypes[0][1]}, before string, after string, n_removed long")
+    judged = texts.join(single, F.col("id").eqNullSafe(F.col("single_id")), "left").drop("single_id")
+    return judged.mapInArrow(cut, f"id {texts.dtypes[0][1]}, before string, after string, n_removed long")
 
 
 def remove_repeats(
