@@ -193,9 +193,12 @@ def summarize_repeats(
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = [(text.as_py() or "").encode().split() for text in batch.column(1)]
-            shas = pa.array([hashlib.sha256(b" ".join(w)).hexdigest() for w in words], pa.string())
-            columns = [batch.column(0), pa.array([len(w) for w in words], pa.int64()), shas, *batch.columns[2:]]
+            counts, shas = [], []
+            for text in batch.column(1):  # one text's words at a time in memory
+                words = (text.as_py() or "").encode().split()
+                counts.append(len(words))
+                shas.append(hashlib.sha256(b" ".join(words)).hexdigest())
+            columns = [batch.column(0), pa.array(counts, pa.int64()), pa.array(shas, pa.string()), *batch.columns[2:]]
             yield pa.RecordBatch.from_arrays(columns, ["id", "n_words", "sha", *batch.schema.names[2:]])
 
     whole = texts.withColumn("text_hash", F.xxhash64("text")).mapInArrow(
