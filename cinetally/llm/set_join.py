@@ -165,7 +165,7 @@ def near_duplicates(
                 ]
                 if most_differences(n, largest, percent) == 0:  # only equal sets are similar
                     within = [elements[:0]] * 2
-                rows.append((n, key, within[0].view(np.int64), len(within[1])))
+                rows.append((n, key, within[0].view(np.int64).copy(), len(within[1])))
             kinds = [pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.int32()]
             columns = [pa.array(c, kind) for c, kind in zip(zip(*rows), kinds)] if rows else [pa.array([], k) for k in kinds]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["id", "n", "set_hash", "slice", "judged"])
