@@ -82,10 +82,11 @@ def _publisher(result: str, movies: DataFrame, shape, compact_every: int):
 
     def publish(updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
-        if _committed(spark, _folders(spark, result, "batch=").get(batch_id, [])) is None:
-            rows = shape(attach_titles(updates, titles, titles_unique=True))
-            rows = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            rows.write.mode("errorifexists").parquet(f"{result}/batch={batch_id:020d}.{uuid.uuid4().hex}")
+        # A repeated batch is written again, beside its first attempt: Spark only
+        # stores the running totals of a batch that is computed. Readers take one attempt.
+        rows = shape(attach_titles(updates, titles, titles_unique=True))
+        rows = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        rows.write.mode("errorifexists").parquet(f"{result}/batch={batch_id:020d}.{uuid.uuid4().hex}")
         if compact_every and batch_id % compact_every == compact_every - 1:
             if _committed(spark, _folders(spark, result, "compacted=").get(batch_id, [])) is None:
                 latest = current_rows(spark, result, with_batch=True)
@@ -97,13 +98,16 @@ def _publisher(result: str, movies: DataFrame, shape, compact_every: int):
 
 
 def _start(
-    totals: DataFrame, publish, checkpoint: str, trigger: dict | None, name: str, state_partitions: int | None
+    totals: DataFrame, publish, result: str, checkpoint: str, trigger: dict | None, name: str, state_partitions: int | None
 ) -> StreamingQuery:
+    spark = totals.sparkSession
+    if not list_children(spark, f"{checkpoint.rstrip('/')}/offsets") and _folders(spark, result, "batch="):
+        raise ValueError(f"{result} holds the batches of another checkpoint; start with a new result folder")
     writer = (
         totals.writeStream.outputMode("update")
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
-        .queryName(name)
+        .queryName(f"{name} {uuid.uuid4().hex[:8]}")  # several reports can run in one session
     )
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     if state_partitions is None:
@@ -146,7 +150,7 @@ def start_running_popularity(
         return df.select("movie_id", "review_count", "title")
 
     publish = _publisher(result.rstrip("/"), movies, shape, compact_every)
-    return _start(totals, publish, checkpoint, trigger, "running_popularity", state_partitions)
+    return _start(totals, publish, result.rstrip("/"), checkpoint, trigger, "running_popularity", state_partitions)
 
 
 def start_running_top_rated(
@@ -187,7 +191,7 @@ def start_running_top_rated(
         )
 
     publish = _publisher(result.rstrip("/"), movies, shape, compact_every)
-    return _start(totals, publish, checkpoint, trigger, "running_top_rated", state_partitions)
+    return _start(totals, publish, result.rstrip("/"), checkpoint, trigger, "running_top_rated", state_partitions)
 
 
 def current_rows(spark: SparkSession, result: str, *, with_batch: bool = False) -> DataFrame | None:

@@ -6,7 +6,9 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
+from cinetally.streaming import running_reports
 from cinetally.streaming.running_reports import (
     current_popularity,
     current_top_rated,
@@ -104,3 +106,27 @@ def test_compaction_bounds_what_a_reader_opens(spark, workdir):
     names = os.listdir(f"{workdir}/result")
     assert any(n.startswith("compacted=") for n in names)
     assert sorted(tuple(r) for r in df.collect()) == expected_counts(rows)
+
+
+def test_restart_after_a_crash_between_publishing_and_the_checkpoint(spark, workdir, monkeypatch):
+    rows = make_reviews()
+    publisher = running_reports._publisher
+
+    def crashing(*args):
+        def publish(updates, batch_id):
+            publisher(*args)(updates, batch_id)
+            raise RuntimeError("crash made for the test")
+
+        return publish
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(running_reports, "_publisher", crashing)
+        run(spark, workdir, rows, 1, start_running_popularity, current_popularity)
+    start = lambda checkpoint: start_running_popularity(
+        review_stream(spark, f"{workdir}/landing"), movies_df(spark), f"{workdir}/result", f"{workdir}/{checkpoint}"
+    )
+    start("checkpoint").awaitTermination()
+    found = current_popularity(spark, f"{workdir}/result").collect()
+    assert sorted(tuple(r) for r in found) == expected_counts(rows)
+    with pytest.raises(ValueError, match="another checkpoint"):
+        start("new-checkpoint")
