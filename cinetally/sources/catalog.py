@@ -26,9 +26,10 @@ def parse_catalog_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     parsed = lines.select(F.col(line).alias("_line"), fields.alias("_fields"))
     ok = catalog_line_ok(F.col("_fields"))
     message = F.concat(F.lit("malformed catalog line: "), F.col("_line"))
-    return parsed.select(
-        fail_unless(ok, field(F.col("_fields"), 0).try_cast("int"), message).alias("movie_id"),
-        fail_unless(ok, strip_quotes(rebuild_title(F.col("_fields"))), message).alias("title"),
+    # A filter is evaluated whichever columns a job goes on to use.
+    return parsed.where(fail_unless(ok, F.lit(True), message)).select(
+        field(F.col("_fields"), 0).try_cast("int").alias("movie_id"),
+        strip_quotes(rebuild_title(F.col("_fields"))).alias("title"),
     )
 
 

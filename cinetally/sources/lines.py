@@ -74,6 +74,8 @@ def scan_lines(spark: SparkSession, path: str | list[str], *, with_file: bool =
         spark.read.format("text")
         .option("recursiveFileLookup", "true")
         .load(paths)
+        # Spark itself keeps a name such as _x=1.csv, which looks like a partition folder.
+        .where(~F.col("_metadata.file_name").rlike("^[_.]"))
         .select(
             F.col("value").alias("line"),
             file_path.alias("file"),

@@ -37,11 +37,13 @@ def parse_review_lines(
     text = F.col(line)
     message = F.concat(F.lit("malformed review line: "), text)
     movie_id = review_movie_id(text)
-    columns = [*keep, fail_unless(movie_id.isNotNull(), movie_id, message).alias("movie_id")]
+    columns, ok = [*keep, movie_id.alias("movie_id")], movie_id.isNotNull()
     if with_rating:
         rating = review_rating(text)
-        columns.append(fail_unless(rating.isNotNull(), rating, message).alias("rating"))
-    return lines.select(*columns)
+        columns.append(rating.alias("rating"))
+        ok = ok & rating.isNotNull()
+    # A filter is evaluated whichever columns a job goes on to use.
+    return lines.where(fail_unless(ok, F.lit(True), message)).select(*columns)
 
 
 def read_reviews(spark: SparkSession, path: str, *, with_rating: bool = True) -> DataFrame:

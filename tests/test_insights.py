@@ -4,7 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
+from cinetally.plans import insights, table_jobs
 from cinetally.plans.insights import late_review_share, latest_rating_average, review_count_histogram
+from cinetally.sources.lines import scan_lines
+from cinetally.sources.reviews import parse_review_lines
 
 T0 = dt.datetime(2021, 3, 1, 12, 0, 0)
 SCHEMA = "user_id bigint, movie_id bigint, rating double, rated_at timestamp, loaded_at timestamp"
@@ -94,3 +99,42 @@ def test_genre_summary(spark):
         "": (1, 1, 3.0, 0),
         "(unknown)": (1, 2, 4.0, 0),
     }
+
+
+def test_monthly_chart_by_hand(spark):
+    at = lambda text: dt.datetime.fromisoformat(text + "+00:00")
+    loads = [(1, "2020-01-31T23:59:59")] * 2 + [(2, "2020-01-01T00:00:00"), (3, "2020-01-05T00:00:00")]
+    loads += [(2, "2020-02-01T00:00:00")] * 2 + [(1, "2020-02-02T00:00:00"), (1, "2020-04-01T00:00:00")]
+    reviews = spark.createDataFrame([(m, at(t)) for m, t in loads], "movie_id bigint, loaded_at timestamp")
+    movies = spark.createDataFrame([(1, "One"), (1, "One")], "movie_id bigint, title string")
+    found = sorted(tuple(r) for r in insights.monthly_chart(reviews, movies, top=2).collect())
+    day = lambda month: dt.date(2020, month, 1)
+    assert found == [
+        (day(1), 1, 1, "One", 2, None), (day(1), 2, 2, "", 1, None),
+        (day(2), 1, 2, "", 2, 2), (day(2), 2, 1, "One", 1, 1), (day(4), 1, 1, "One", 1, None),
+    ]
+
+
+@pytest.mark.parametrize("job", ["write_popularity_text", "write_top_rated_text"])
+def test_written_lines_come_back_in_report_order(spark, data_root, job):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # several part files
+    try:
+        lines = [r.line.split("\t") for r in getattr(table_jobs, job)(spark, f"{data_root}/sf0.01").collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    keys = [int(x[0]) if "popularity" in job else float(x[1]) for x in lines]
+    assert keys == sorted(keys) and len(keys) > 20
+
+
+def test_bad_review_line_fails_whatever_is_used(spark):
+    lines = spark.createDataFrame([("1,2,4.0,0",), ("1,x,4.0,0",)], "line string")
+    for use in (lambda df: df.count(), lambda df: df.select("line").collect()):
+        with pytest.raises(Exception, match="malformed review line"):
+            use(parse_review_lines(lines, keep=("line",)))
+
+
+def test_files_named_like_hidden_partitions_are_skipped(spark, workdir):
+    for name in ("a.csv", "_x=1.csv", ".b.csv"):
+        with open(f"{workdir}/{name}", "w") as out:
+            out.write(f"header\n{name}\n")
+    assert [r.line for r in scan_lines(spark, workdir).collect()] == ["a.csv"]
