@@ -10,14 +10,16 @@
 * :func:`release_year_summary`: reviews, average rating and top-rated movies
   per release year taken from the catalog titles.
 * :func:`genre_summary`: the same per genre of the catalog's genres field.
+* :func:`rating_drift`: average rating per movie and load year.
+* :func:`monthly_chart`: the most reviewed movies of every month.
 
-All three are aggregations over the whole log with partial aggregation
+All are aggregations over the whole log with partial aggregation
 before each shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinetally.operators import AVERAGE_ABOVE, COUNT_ABOVE, attach_titles, rating_totals
@@ -163,3 +165,39 @@ def genre_summary(
         (F.sum("rating_sum") / F.sum("review_count")).alias("avg_rating"),
         F.count_if(F.col("passes")).alias("top_rated_movies"),
     )
+
+
+def _utc_date(time: str):
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(F.col(time)) / F.lit(86_400_000_000)).cast("int"))
+
+
+def rating_drift(reviews: DataFrame) -> DataFrame:
+    """``DataFrame[movie_id, load_year, avg_rating, review_count]``, years in UTC.
+
+    Every row counts, repeats included; a NaN rating makes the average of that
+    movie and year NaN.
+    """
+    return reviews.groupBy("movie_id", F.year(_utc_date("loaded_at")).alias("load_year")).agg(
+        F.avg("rating").alias("avg_rating"), F.count(F.lit(1)).alias("review_count")
+    )
+
+
+def monthly_chart(reviews: DataFrame, movies: DataFrame, top: int = 10) -> DataFrame:
+    """``DataFrame[month, place, movie_id, title, review_count, previous_place]``.
+
+    Movies are placed by the reviews loaded in a UTC month, most first, equal
+    counts by lower id. ``previous_place`` is NULL unless the movie was in the
+    chart of the calendar month before.
+    """
+    counts = reviews.groupBy(F.trunc(_utc_date("loaded_at"), "month").alias("month"), "movie_id").agg(
+        F.count(F.lit(1)).alias("review_count")
+    )
+    by_count = Window.partitionBy("month").orderBy(F.desc("review_count"), "movie_id")
+    chart = counts.withColumn("place", F.row_number().over(by_count)).where(F.col("place") <= top)
+    history = Window.partitionBy("movie_id").orderBy("month")
+    follows = F.lag("month").over(history) == F.add_months("month", -1)
+    chart = chart.withColumn("previous_place", F.when(follows, F.lag("place").over(history)))
+    return attach_titles(chart, movies).select(
+        "month", "place", "movie_id", "title", "review_count", "previous_place"
+    )

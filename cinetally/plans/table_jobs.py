@@ -125,17 +125,31 @@ def format_average_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_popularity_text(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the popularity report as text under the checkpoint folder; return the lines written."""
+    """Write the popularity report as text under the checkpoint folder; return the lines written, in report order."""
     path = fresh_scratch_path(spark, "popularity-lines")
     write_popularity_lines(popularity_from_tables(spark, folder), path)
-    return spark.read.text(path).withColumnRenamed("value", "line")
+    # The text reader does not keep the order of the part files.
+    count, title = F.substring_index("line", "\t", 1).cast("bigint"), F.expr("substring(line, instr(line, '\t') + 1)")
+    return spark.read.text(path).withColumnRenamed("value", "line").orderBy(count, title)
 
 
 def write_top_rated_text(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the top-rated report as text under the checkpoint folder; return the lines written."""
+    """Write the top-rated report as text under the checkpoint folder; return the lines written, in report order."""
     path = fresh_scratch_path(spark, "top-rated-lines")
     write_top_rated_lines(top_rated_from_tables(spark, folder), path)
-    return spark.read.text(path).withColumnRenamed("value", "line")
+    fields = F.split("line", "\t")  # a title never holds a tab
+    lines = spark.read.text(path).withColumnRenamed("value", "line")
+    return lines.orderBy(fields[1].cast("double"), fields[0], fields[2].cast("bigint"))
+
+
+def rating_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Average rating and number of reviews per movie and load year."""
+    return insights.rating_drift(read_table(spark, folder, "reviews", "movie_id", "rating", "loaded_at"))
+
+
+def monthly_chart(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most reviewed movies of every month, with their places in the month before."""
+    return insights.monthly_chart(read_table(spark, folder, "reviews", "movie_id", "loaded_at"), movies_table(spark, folder))
 
 
 # --- line-level parsing steps over the line tables ------------------------------
