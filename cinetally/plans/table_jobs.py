@@ -10,6 +10,8 @@ DataFrames would use.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from cinetally.functions import (
     split_fields,
     strip_quotes,
 )
-from cinetally.plans import insights, reports
+from cinetally.plans import insights, reports, tastes
 from cinetally.plans.validation import data_lines, invalid_catalog_lines, invalid_review_lines
 from cinetally.sources.files import fresh_scratch_path
 from cinetally.sources.report_text import write_popularity_text as write_popularity_lines
@@ -34,6 +36,8 @@ from cinetally.sources.tables import (
     reviews_table,
 )
 
+logger = logging.getLogger(__name__)
+
 
 # --- aggregates over the review log and saved totals -------------------------
 
@@ -220,3 +224,25 @@ def genre_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Reviews, average rating and top-rated movies per catalog genre."""
     movies = read_table(spark, folder, "movies", "movie_id", "genres")
     return insights.genre_summary(movies, reviews_table(spark, folder))
+
+
+def similar_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """For every movie, the ten movies whose fans overlap most with its own."""
+    return tastes.similar_movies(read_table(spark, folder, "reviews", "user_id", "movie_id", "rating"))
+
+
+def leniency_adjusted_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every movie's rating as if all reviewers were equally strict."""
+    return tastes.leniency_adjusted_ratings(read_table(spark, folder, "reviews", "user_id", "movie_id", "rating"))
+
+
+def recommend_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten unseen movies for every reviewer; logs how well such predictions hold on ratings held out of learning."""
+    reviews = read_table(spark, folder, "reviews", "user_id", "movie_id", "rating")
+    logger.info("prediction error on held-out ratings: %s", tastes.prediction_error(reviews).first().asDict())
+    return tastes.recommend_movies(reviews)
+
+
+def prediction_error(spark: SparkSession, folder: str) -> DataFrame:
+    """How far predicted ratings are from ratings held out of learning."""
+    return tastes.prediction_error(read_table(spark, folder, "reviews", "user_id", "movie_id", "rating"))
