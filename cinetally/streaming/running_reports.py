@@ -9,14 +9,20 @@ and neither loses nor double-counts rows. Lateness plays no part; every row
 counts whenever it arrives.
 
 Each micro-batch publishes the movies whose totals changed, with titles
-attached, to ``<result>/batch=<id>.<attempt>/`` (Parquet). A folder counts
-only once Spark has committed it (``_SUCCESS``), and a batch that was already
-published is not written again, so replays after a failure add nothing. The
-current report is the latest published row of each movie
-(:func:`current_rows`). Every ``compact_every`` batches the current report is
-also written whole to ``<result>/compacted=<id>.<attempt>/``, so a reader
-combines the newest compaction with at most that many batch folders however
-long the stream has run.
+attached, as a Parquet folder. A folder counts only once Spark has committed
+it (``_SUCCESS``), and of a batch that was repeated after a failure readers
+take one attempt. The current report is the latest published row of each movie
+(:func:`current_rows`).
+
+``compact_every`` batches form a period with a folder of its own::
+
+    <result>/every=<compact_every>/period=<number>/batch=<id>.<attempt>/
+    <result>/every=<compact_every>/period=<number>/compacted.<attempt>/
+
+The last batch of a period also writes the current report whole. A reader
+combines the newest of these with the batches of the period after it, so it
+lists two folders of bounded size however long the stream has run. Periods are
+found by their numbers and must not be deleted.
 """
 
 from __future__ import annotations
@@ -58,21 +64,39 @@ def review_stream(
 COMPACT_EVERY = 50
 
 
-def _folders(spark: SparkSession, result: str, prefix: str) -> dict[int, list[str]]:
-    """Published folders by batch id (one listing, no per-folder calls)."""
-    found: dict[int, list[str]] = {}
-    for name, is_dir in list_children(spark, result):
-        if is_dir and name.startswith(prefix):
-            found.setdefault(int(name[len(prefix):].split(".")[0]), []).append(f"{result}/{name}")
+def _period_folder(result: str, every: int, period: int) -> str:
+    return f"{result}/every={every}/period={period:012d}"
+
+
+def _newest_period(spark: SparkSession, result: str, every: int) -> int:
+    """The newest period begun, or -1; they are begun in order, so halving finds it without a listing."""
+    low, high = -1, 1
+    while path_exists(spark, _period_folder(result, every, high - 1)):
+        low, high = high - 1, 2 * high
+    high -= 1
+    while high - low > 1:
+        middle = (low + high) // 2
+        if path_exists(spark, _period_folder(result, every, middle)):
+            low = middle
+        else:
+            high = middle
+    return low
+
+
+def _committed(spark: SparkSession, folder: str) -> dict[str, str]:
+    """One committed attempt (``_SUCCESS`` present) of everything published in a period's folder, by name."""
+    found: dict[str, str] = {}
+    for child, is_dir in sorted(list_children(spark, folder)):
+        name = child.split(".")[0]
+        if is_dir and name not in found and path_exists(spark, f"{folder}/{child}/_SUCCESS"):
+            found[name] = f"{folder}/{child}"
     return found
 
 
-def _committed(spark: SparkSession, paths: list[str]) -> str | None:
-    """The first of ``paths`` that Spark committed (``_SUCCESS`` present), if any."""
-    for path in sorted(paths):
-        if path_exists(spark, f"{path}/_SUCCESS"):
-            return path
-    return None
+def _period_length(spark: SparkSession, result: str) -> int | None:
+    """How many batches form a period in ``result``, or None before the first publish."""
+    lengths = [int(name[len("every="):]) for name, _ in list_children(spark, result) if name.startswith("every=")]
+    return lengths[0] if lengths else None
 
 
 def _publisher(result: str, movies: DataFrame, shape, compact_every: int):
@@ -86,23 +110,37 @@ def _publisher(result: str, movies: DataFrame, shape, compact_every: int):
         # stores the running totals of a batch that is computed. Readers take one attempt.
         rows = shape(attach_titles(updates, titles, titles_unique=True))
         rows = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        rows.write.mode("errorifexists").parquet(f"{result}/batch={batch_id:020d}.{uuid.uuid4().hex}")
-        if compact_every and batch_id % compact_every == compact_every - 1:
-            if _committed(spark, _folders(spark, result, "compacted=").get(batch_id, [])) is None:
-                latest = current_rows(spark, result, with_batch=True)
-                latest.write.mode("errorifexists").parquet(
-                    f"{result}/compacted={batch_id:020d}.{uuid.uuid4().hex}"
-                )
+        period = batch_id // compact_every
+        folder = _period_folder(result, compact_every, period)
+        rows.write.mode("errorifexists").parquet(f"{folder}/batch={batch_id:020d}.{uuid.uuid4().hex}")
+        if batch_id % compact_every == compact_every - 1 and "compacted" not in _committed(spark, folder):
+            latest = _latest_rows(spark, result, compact_every, period)
+            latest.write.mode("errorifexists").parquet(f"{folder}/compacted.{uuid.uuid4().hex}")
 
     return publish
 
 
 def _start(
-    totals: DataFrame, publish, result: str, checkpoint: str, trigger: dict | None, name: str, state_partitions: int | None
+    totals: DataFrame,
+    movies: DataFrame,
+    shape,
+    result: str,
+    checkpoint: str,
+    *,
+    trigger: dict | None,
+    compact_every: int,
+    name: str,
+    state_partitions: int | None,
 ) -> StreamingQuery:
-    spark = totals.sparkSession
-    if not list_children(spark, f"{checkpoint.rstrip('/')}/offsets") and _folders(spark, result, "batch="):
+    spark, result = totals.sparkSession, result.rstrip("/")
+    if compact_every < 1:
+        raise ValueError("compact_every must be at least 1")
+    length = _period_length(spark, result)
+    if length is not None and not list_children(spark, f"{checkpoint.rstrip('/')}/offsets"):
         raise ValueError(f"{result} holds the batches of another checkpoint; start with a new result folder")
+    if length not in (None, compact_every):
+        raise ValueError(f"{result} was started with compact_every={length}; keep it")
+    publish = _publisher(result, movies, shape, compact_every)
     writer = (
         totals.writeStream.outputMode("update")
         .foreachBatch(publish)
@@ -140,6 +178,7 @@ def start_running_popularity(
     ``reviews`` is a streaming DataFrame with ``movie_id``; ``movies`` a
     static catalog. ``trigger`` takes ``DataStreamWriter.trigger`` keywords;
     the default processes everything available and stops.
+    ``compact_every`` micro-batches form a period (see above); a restart keeps it.
     ``state_partitions`` sets how many partitions hold the running totals on
     a first start (default: the session's shuffle partitions); size it to
     the number of movies, since every micro-batch visits all of them.
@@ -149,8 +188,17 @@ def start_running_popularity(
     def shape(df: DataFrame) -> DataFrame:
         return df.select("movie_id", "review_count", "title")
 
-    publish = _publisher(result.rstrip("/"), movies, shape, compact_every)
-    return _start(totals, publish, result.rstrip("/"), checkpoint, trigger, "running_popularity", state_partitions)
+    return _start(
+        totals,
+        movies,
+        shape,
+        result,
+        checkpoint,
+        trigger=trigger,
+        compact_every=compact_every,
+        name="running_popularity",
+        state_partitions=state_partitions,
+    )
 
 
 def start_running_top_rated(
@@ -190,37 +238,42 @@ def start_running_top_rated(
             F.coalesce(passes, F.lit(False)).alias("passes"),
         )
 
-    publish = _publisher(result.rstrip("/"), movies, shape, compact_every)
-    return _start(totals, publish, result.rstrip("/"), checkpoint, trigger, "running_top_rated", state_partitions)
-
+    return _start(
+        totals,
+        movies,
+        shape,
+        result,
+        checkpoint,
+        trigger=trigger,
+        compact_every=compact_every,
+        name="running_top_rated",
+        state_partitions=state_partitions,
+    )
 
-def current_rows(spark: SparkSession, result: str, *, with_batch: bool = False) -> DataFrame | None:
-    """The latest published row of each movie, or None before the first publish.
 
-    Reads the newest compaction and the batch folders published after it.
-    """
-    result = result.rstrip("/")
-    since, paths = -1, []
-    compactions = _folders(spark, result, "compacted=")
-    for batch_id in sorted(compactions, reverse=True):
-        newest = _committed(spark, compactions[batch_id])
-        if newest is not None:
-            since, paths = batch_id, [newest]
-            break
-    for batch_id, folders in _folders(spark, result, "batch=").items():
-        if batch_id > since:
-            committed = _committed(spark, folders)
-            if committed is not None:
-                paths.append(committed)
+def _latest_rows(spark: SparkSession, result: str, every: int, period: int) -> DataFrame | None:
+    """The latest row of each movie up to ``period``, with its ``batch_id``; None if nothing is published."""
+    published = _committed(spark, _period_folder(result, every, period))
+    if "compacted" in published:
+        paths = [published["compacted"]]
+    else:
+        paths = list(published.values())
+        if period > 0:
+            paths.append(_committed(spark, _period_folder(result, every, period - 1))["compacted"])
     if not paths:
         return None
-    published = spark.read.parquet(*paths)
-    columns = [c for c in published.columns if c not in ("movie_id", "batch_id")]
-    keep = [*columns, "batch_id"] if with_batch else columns
-    latest = published.groupBy("movie_id").agg(
-        F.max_by(F.struct(*columns, "batch_id"), F.col("batch_id")).alias("row")
-    )
-    return latest.select("movie_id", *[F.col(f"row.{c}").alias(c) for c in keep])
+    rows = spark.read.parquet(*paths)
+    columns = [c for c in rows.columns if c != "movie_id"]
+    latest = rows.groupBy("movie_id").agg(F.max_by(F.struct(*columns), F.col("batch_id")).alias("row"))
+    return latest.select("movie_id", *[F.col(f"row.{c}").alias(c) for c in columns])
+
+
+def current_rows(spark: SparkSession, result: str) -> DataFrame | None:
+    """The latest published row of each movie, or None before the first publish."""
+    result = result.rstrip("/")
+    every = _period_length(spark, result)
+    latest = None if every is None else _latest_rows(spark, result, every, _newest_period(spark, result, every))
+    return None if latest is None else latest.drop("batch_id")
 
 
 def current_popularity(spark: SparkSession, result: str) -> DataFrame | None:

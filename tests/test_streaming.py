@@ -98,14 +98,31 @@ def test_restart_does_not_double_count(spark, workdir):
     assert sorted(tuple(r) for r in df2.collect()) == sorted(tuple(r) for r in df1.collect()) == expected_counts(rows)
 
 
-def test_compaction_bounds_what_a_reader_opens(spark, workdir):
-    import os
+def test_listings_stay_small_however_long_the_stream_runs(spark, workdir, monkeypatch):
+    rows, listed = make_reviews(), []
+    whole_listing = running_reports.list_children
 
-    rows = make_reviews()
+    def counted(session, path):
+        found = whole_listing(session, path)
+        if path.startswith(f"{workdir}/result"):
+            listed.append(len(found))
+        return found
+
+    monkeypatch.setattr(running_reports, "list_children", counted)
     df = run(spark, workdir, rows, 6, start_running_popularity, current_popularity, 1, 3)
-    names = os.listdir(f"{workdir}/result")
-    assert any(n.startswith("compacted=") for n in names)
     assert sorted(tuple(r) for r in df.collect()) == expected_counts(rows)
+    assert max(listed) <= 4  # the three batches of a period and the whole report
+    with pytest.raises(ValueError, match="compact_every=3"):
+        start_running_popularity(
+            review_stream(spark, f"{workdir}/landing"), movies_df(spark), f"{workdir}/result", f"{workdir}/checkpoint", compact_every=4
+        )
+
+
+@pytest.mark.parametrize("begun", range(12))
+def test_newest_period_is_found(monkeypatch, begun):
+    there = {running_reports._period_folder("result", 5, p) for p in range(begun)}
+    monkeypatch.setattr(running_reports, "path_exists", lambda _, path: path in there)
+    assert running_reports._newest_period(None, "result", 5) == begun - 1
 
 
 def test_restart_after_a_crash_between_publishing_and_the_checkpoint(spark, workdir, monkeypatch):
