@@ -12,8 +12,6 @@ from cinetally.functions.fields import (
     int_field,
     is_double_text,
     is_int_text,
-    parse_double,
-    parse_int,
     rebuild_title,
     split_fields,
     strip_quotes,
@@ -33,8 +31,6 @@ __all__ = [
     "format_average",
     "is_double_text",
     "is_int_text",
-    "parse_double",
-    "parse_int",
     "rebuild_title",
     "split_fields",
     "strip_quotes",

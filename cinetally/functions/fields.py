@@ -84,18 +84,6 @@ def is_double_text(text: Column | str) -> Column:
     return F.coalesce(text.rlike(DOUBLE_TEXT_PATTERN), F.lit(False))
 
 
-def parse_int(text: Column | str) -> Column:
-    """``text`` as INT; NULL when it is not valid id text."""
-    text = _col(text)
-    return F.when(is_int_text(text), text.try_cast("int"))
-
-
-def parse_double(text: Column | str) -> Column:
-    """``text`` as DOUBLE; NULL when it is not valid rating text."""
-    text = _col(text)
-    return F.when(is_double_text(text), text.try_cast("double"))
-
-
 def _field_pattern(index: int, value: str) -> str:
     skip = "" if index == 0 else f"(?:[^,]*,){{{index}}}"
     return f"^{skip}({value})(?:,|\\z)"

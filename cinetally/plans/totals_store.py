@@ -4,15 +4,16 @@ The store is a folder of immutable snapshots::
 
     <store>/v=<sequence>.<id>/totals/     movie_id, rating_sum, review_count
     <store>/v=<sequence>.<id>/batches/    batch_id of every batch applied so far
-    <store>/v=<sequence>.<id>/_COMMITTED  written last
+    <store>/commits/<sequence>            names the snapshot folder; written last
 
 Applying a batch aggregates its reviews per movie, unions the partial
 totals with the current snapshot and merges them again per movie (an upsert:
 known movies are updated, new ones added), then writes the result as the
-next snapshot. A snapshot counts only once its ``_COMMITTED`` marker exists,
-so a run that fails midway leaves the current totals as they were, and a
-batch whose id is already recorded is skipped, so a rerun adds nothing twice.
-Snapshots are never rewritten or deleted.
+next snapshot. A snapshot counts only once its commit file exists, so a run
+that fails midway leaves the current totals as they were, and a batch whose id
+is already recorded is skipped, so a rerun adds nothing twice. Of two runs that
+start from the same snapshot only one can commit; the other fails and can be
+run again. Snapshots are never rewritten or deleted.
 """
 
 from __future__ import annotations
@@ -23,9 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinetally.operators import merge_totals, rating_totals
-from cinetally.sources.files import list_children, path_exists, write_marker
-
-_MARKER = "_COMMITTED"
+from cinetally.sources.files import claim_file, list_children, read_text
 
 
 class TotalsStore:
@@ -35,59 +34,51 @@ class TotalsStore:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _snapshots(self) -> list[tuple[int, str]]:
-        """Every snapshot folder, committed or not, by sequence (one listing)."""
-        found = []
-        for name, is_dir in list_children(self.spark, self.path):
-            if is_dir and name.startswith("v="):
-                found.append((int(name[2:].split(".")[0]), f"{self.path}/{name}"))
-        return sorted(found)
-
-    def current_snapshot(self) -> str | None:
-        """The newest committed snapshot; checks markers newest first and stops at the first."""
-        for _, path in reversed(self._snapshots()):
-            if path_exists(self.spark, f"{path}/{_MARKER}"):
-                return path
-        return None
+    def _sequence(self) -> int:
+        """The number of the newest committed snapshot, 0 before the first."""
+        commits = list_children(self.spark, f"{self.path}/commits")
+        return max((int(name) for name, _ in commits if name.isdigit()), default=0)
 
-    def totals(self) -> DataFrame:
-        """The current totals: ``DataFrame[movie_id, rating_sum, review_count]``."""
-        snapshot = self.current_snapshot()
-        if snapshot is None:
+    def _snapshot(self, sequence: int) -> str:
+        if sequence == 0:
             raise FileNotFoundError(f"no committed totals in {self.path}")
-        return self.spark.read.parquet(f"{snapshot}/totals")
+        return f"{self.path}/{read_text(self.spark, self._commit_file(sequence))}"
 
-    def applied_batches(self) -> DataFrame:
-        snapshot = self.current_snapshot()
-        if snapshot is None:
-            return self.spark.createDataFrame([], "batch_id string")
-        return self.spark.read.parquet(f"{snapshot}/batches")
+    def _commit_file(self, sequence: int) -> str:
+        return f"{self.path}/commits/{sequence:010d}"
+
+    def totals(self) -> DataFrame:
+        """The current totals: ``DataFrame[movie_id, rating_sum, review_count]``."""
+        return self.spark.read.parquet(f"{self._snapshot(self._sequence())}/totals")
 
-    def _commit(self, totals: DataFrame, batches: DataFrame) -> None:
-        sequence = max((s for s, _ in self._snapshots()), default=0) + 1
-        target = f"{self.path}/v={sequence:010d}.{uuid.uuid4().hex}"
-        totals.write.mode("errorifexists").parquet(f"{target}/totals")
-        batches.write.mode("errorifexists").parquet(f"{target}/batches")
-        write_marker(self.spark, f"{target}/{_MARKER}")
+    def _commit(self, sequence: int, totals: DataFrame, batches: DataFrame) -> DataFrame:
+        """Write snapshot ``sequence``; fails if another run has committed one of that number."""
+        name = f"v={sequence:010d}.{uuid.uuid4().hex}"
+        totals.write.mode("errorifexists").parquet(f"{self.path}/{name}/totals")
+        batches.write.mode("errorifexists").parquet(f"{self.path}/{name}/batches")
+        claim_file(self.spark, self._commit_file(sequence), name)
+        return self.spark.read.parquet(f"{self.path}/{name}/totals")
 
     def create(self, totals: DataFrame) -> DataFrame:
         """Start the store from saved partial totals (merged per movie)."""
-        if self.current_snapshot() is not None:
+        if self._sequence() > 0:
             raise FileExistsError(f"totals store already exists: {self.path}")
-        self._commit(merge_totals(totals.select("movie_id", "rating_sum", "review_count")),
-                     self.spark.createDataFrame([], "batch_id string"))
-        return self.totals()
+        merged = merge_totals(totals.select("movie_id", "rating_sum", "review_count"))
+        return self._commit(1, merged, self.spark.createDataFrame([], "batch_id string"))
 
     def apply_batch(self, batch_id: str, reviews: DataFrame) -> DataFrame:
         """Fold a batch of reviews (``movie_id``, ``rating``) into the totals; returns them.
 
-        Applying a batch id that is already recorded changes nothing.
+        Applying a batch id that is already recorded changes nothing. Raises
+        ``FileExistsError`` when another batch was committed meanwhile; nothing
+        of this one is then counted, and it can be applied again.
         """
-        batches = self.applied_batches()
-        if batches.where(F.col("batch_id") == F.lit(batch_id)).limit(1).count() > 0:
-            return self.totals()
-        current = self.totals().select("movie_id", "rating_sum", "review_count")
+        sequence = self._sequence()
+        snapshot = self._snapshot(sequence)
+        current = self.spark.read.parquet(f"{snapshot}/totals").select("movie_id", "rating_sum", "review_count")
+        batches = self.spark.read.parquet(f"{snapshot}/batches")
+        if not batches.where(F.col("batch_id") == F.lit(batch_id)).isEmpty():
+            return current
         updated = merge_totals(current.unionByName(rating_totals(reviews.select("movie_id", "rating"))))
         recorded = batches.unionByName(self.spark.createDataFrame([(batch_id,)], "batch_id string"))
-        self._commit(updated, recorded)
-        return self.totals()
+        return self._commit(sequence + 1, updated, recorded)

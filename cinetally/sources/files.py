@@ -1,4 +1,4 @@
-"""File-system metadata calls (existence checks, listings, renames).
+"""File-system metadata calls (existence checks, listings, commit files).
 
 They go through the Hadoop FileSystem of the running Spark session, so the
 same code works on local disks, HDFS and object stores. Only paths travel
@@ -7,7 +7,6 @@ through the driver, never data.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -40,18 +39,32 @@ def list_children(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
     return [(st.getPath().getName(), bool(st.isDirectory())) for st in fs.listStatus(hpath)]
 
 
-def rename(spark: SparkSession, source: str, target: str) -> None:
-    fs, src = _fs_and_path(spark, source)
-    _, dst = _fs_and_path(spark, target)
-    fs.mkdirs(dst.getParent())
-    if not fs.rename(src, dst):
-        raise OSError(f"could not move {source} to {target}")
+def claim_file(spark: SparkSession, path: str, text: str) -> None:
+    """Put a file holding ``text`` at ``path`` in one step; ``FileExistsError`` if there is one.
 
-
-def write_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file at ``path``; fails if it already exists."""
+    The file is written under another name and renamed. Where storage refuses
+    to rename onto an existing file, as HDFS does, only one of several writers
+    at the same moment succeeds.
+    """
+    draft = f"{path.rpartition('/')[0]}/_draft.{uuid.uuid4().hex}"
+    fs, source = _fs_and_path(spark, draft)
+    _, target = _fs_and_path(spark, path)
+    stream = fs.create(source, False)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    if fs.exists(target) or not fs.rename(source, target):
+        fs.delete(source, False)
+        raise FileExistsError(path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The whole text of one small file."""
     fs, hpath = _fs_and_path(spark, path)
-    fs.create(hpath, False).close()
+    stream = fs.open(hpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -82,12 +95,3 @@ def fresh_scratch_path(spark: SparkSession, label: str) -> str:
     """A new, not yet existing path under the checkpoint root, unique to this call."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{label}-{uuid.uuid4().hex}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a local path can be used by plain Python."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return os.fspath(path)

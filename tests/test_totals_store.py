@@ -47,7 +47,7 @@ def test_failed_run_leaves_totals_unchanged(spark, workdir, monkeypatch):
     def crash(*_args, **_kwargs):
         raise RuntimeError("stopped before commit")
 
-    monkeypatch.setattr(store_module, "write_marker", crash)
+    monkeypatch.setattr(store_module, "claim_file", crash)
     with pytest.raises(RuntimeError):
         store.apply_batch("b1", batch(spark))
     monkeypatch.undo()
@@ -62,3 +62,20 @@ def test_create_twice_fails(spark, workdir):
     store.create(partials(spark))
     with pytest.raises(FileExistsError):
         store.create(partials(spark))
+
+
+def test_of_two_batches_at_once_one_fails_and_can_be_repeated(spark, workdir, monkeypatch):
+    store = TotalsStore(spark, f"{workdir}/store")
+    store.create(partials(spark))
+    merge = store_module.merge_totals
+
+    def overtaken(totals):
+        monkeypatch.setattr(store_module, "merge_totals", merge)
+        store.apply_batch("b2", batch(spark))  # commits while the first batch is at work
+        return merge(totals)
+
+    monkeypatch.setattr(store_module, "merge_totals", overtaken)
+    with pytest.raises(FileExistsError):
+        store.apply_batch("b1", batch(spark))
+    assert as_dict(store.totals())[1] == (22.0, 5)
+    assert as_dict(store.apply_batch("b1", batch(spark)))[1] == (26.0, 6)
