@@ -90,8 +90,8 @@ def late_review_share(reviews: DataFrame, late_after_seconds: int = LATE_AFTER_S
 
     Rows without ``rated_at`` cannot be judged and count as not late.
     """
-    lag = F.unix_timestamp("loaded_at") - F.unix_timestamp("rated_at")
-    late = F.coalesce(lag > F.lit(late_after_seconds), F.lit(False))
+    lag = F.unix_micros("loaded_at") - F.unix_micros("rated_at")
+    late = F.coalesce(lag > F.lit(late_after_seconds * 1_000_000), F.lit(False))
     # The UTC day from epoch microseconds, whatever the session time zone.
     day = F.date_from_unix_date(F.floor(F.unix_micros("loaded_at") / F.lit(86_400_000_000)).cast("int"))
     per_day = reviews.groupBy(day.alias("load_day")).agg(
@@ -154,7 +154,7 @@ def genre_summary(
     avg = F.col("rating_sum") / F.col("review_count")
     passes = (F.col("review_count") > F.lit(count_above)) & (avg > F.lit(float(average_above))) & ~F.isnan(avg)
     per_genre = stats.select(
-        F.explode_outer(F.split(F.col("genres"), r"\|", -1)).alias("genre"),
+        F.explode_outer(F.array_distinct(F.split(F.col("genres"), r"\|", -1))).alias("genre"),
         "rating_sum",
         "review_count",
         passes.alias("passes"),

@@ -9,7 +9,7 @@ WITH stats AS (
            AND NOT isnan(s.rating_sum / s.review_count) AS passes
   FROM stats s LEFT JOIN genres g ON s.movie_id = g.movie_id
 ), exploded AS (
-  SELECT unnest(string_split(genres, '|')) AS genre, rating_sum, review_count, passes
+  SELECT unnest(list_distinct(string_split(genres, '|'))) AS genre, rating_sum, review_count, passes
   FROM per_movie WHERE genres IS NOT NULL
   UNION ALL
   SELECT NULL, rating_sum, review_count, passes FROM per_movie WHERE genres IS NULL

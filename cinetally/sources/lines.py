@@ -7,18 +7,17 @@ whitespace-only lines and treats quote characters specially, which would
 change the data. So the files are read with the plain text reader and the
 first line of each file is found per partition:
 
-* every row carries the byte offset of the split it was read from and a key
-  of its file (two independent hashes of the path, 96 bits, and the low 32
-  bits of the file size), all from the hidden ``_metadata`` columns;
+* every row carries a key, from the hidden ``_metadata`` columns: a hash of
+  its file's path in the split that starts at byte 0, and zero in all others;
 * a file's first line is the first row of the split that starts at byte 0,
   and that split is read by exactly one task, front to back;
 * an Arrow-batched function walks each partition's keys once and flags the
-  row where a split starting at byte 0 begins; the flagged rows are dropped.
+  row where a new key other than zero begins; the flagged rows are dropped.
 
-Only the small fixed-width keys travel to Python; the lines stay in the JVM.
+Only this one number a line travels to Python; the lines stay in the JVM.
 Nothing is shuffled, so the scan scales with the number of splits like any
 text read. Two different files would be confused only if they were read
-back to back in one task and agreed on both hashes and the size.
+back to back in one task and their paths had the same 64-bit hash.
 """
 
 from __future__ import annotations
@@ -39,21 +38,13 @@ def _first_line_udf():
     they need numpy and pandas, not this package.
     """
 
-    def first_line_flags(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        previous = None
-        for key_a, key_b, start in batches:
-            columns = [s.to_numpy() for s in (key_a, key_b, start)]
-            n = len(columns[0])
-            if n == 0:
-                yield pd.Series([], dtype=bool)
-                continue
-            # A new split begins where any part of (file key, split start) changes.
-            new_split = np.zeros(n, dtype=bool)
-            for values in columns:
-                new_split[1:] |= values[1:] != values[:-1]
-            new_split[0] = previous is None or any(v[0] != p for v, p in zip(columns, previous))
-            previous = tuple(v[-1] for v in columns)
-            yield pd.Series(new_split & (columns[2] == 0))
+    def first_line_flags(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        previous = 0
+        for series in batches:
+            keys = series.to_numpy()
+            before = np.concatenate(([previous], keys[:-1])) if len(keys) else keys
+            yield pd.Series((keys != 0) & (keys != before))
+            previous = keys[-1] if len(keys) else previous
 
     # Nondeterministic: Catalyst must not push later filters below it, since
     # the flag depends on seeing every row of the partition in read order.
@@ -79,13 +70,11 @@ def scan_lines(spark: SparkSession, path: str | list[str], *, with_file: bool =
         .select(
             F.col("value").alias("line"),
             file_path.alias("file"),
-            F.xxhash64(file_path).alias("_key_a"),
-            # A second, independent 32-bit hash of the path next to the low 32 bits of the size.
-            F.shiftleft(F.hash(file_path).cast("long"), 32)
-            .bitwiseOR(F.col("_metadata.file_size").bitwiseAND(F.lit(0xFFFFFFFF)))
-            .alias("_key_b"),
-            F.col("_metadata.file_block_start").alias("_start"),
+            # Never zero for the split at byte 0: the lowest bit is set.
+            F.when(F.col("_metadata.file_block_start") == 0, F.xxhash64(file_path).bitwiseOR(F.lit(1)))
+            .otherwise(F.lit(0))
+            .alias("_key"),
         )
     )
-    flagged = raw.withColumn("_first", _first_line_udf()("_key_a", "_key_b", "_start"))
+    flagged = raw.withColumn("_first", _first_line_udf()("_key"))
     return flagged.where(~F.col("_first")).select(*(["file"] if with_file else []), "line")
