@@ -123,8 +123,9 @@ def top_by_inner_product(
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``; equal
     scores go to smaller ids, and fewer candidates give fewer rows. A query's
     own id is no candidate. Vectors that are NULL or hold a NULL or non-finite
-    component take no part on either side; shorter vectors count as padded with
-    zeros. Ids must be distinct. Other columns are ignored.
+    component or have no id take no part on either side; shorter vectors count as
+    padded with zeros. A repeated row is a candidate each time, and a query once.
+    Other columns are ignored.
 
     Vectors are dealt over shards of about ``SHARD_ROWS`` and queries over
     blocks of about ``QUERY_ROWS``; a task searches one shard for one block.
@@ -132,10 +133,10 @@ def top_by_inner_product(
 
     def usable(df: DataFrame, name: str) -> DataFrame:
         whole = df.select(F.col(id_column).cast("long").alias(name), whole_numbers(F.col(vector_column), scale).alias("vector"))
-        return whole.where("vector IS NOT NULL")
+        return whole.where(F.col("vector").isNotNull() & F.col(name).isNotNull())
 
     vectors = stored_copy(usable(vectors, "vec_id"), "search-vectors")
-    queries = stored_copy(usable(queries, "query_id"), "search-queries")
+    queries = stored_copy(usable(queries, "query_id").distinct(), "search-queries")
     shards = max(1, -(-vectors.count() // SHARD_ROWS))
     blocks = max(1, -(-queries.count() // QUERY_ROWS))
     vectors = vectors.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)))

@@ -38,13 +38,13 @@ RECORD_SCHEMA = (
 )
 
 
-def record(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
+def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
     """One compressed record: a revisit if ``refers_to`` is given, else a response with its payload."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if refers_to is not None else http + payload
     header = [
         "WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-        f"WARC-Record-ID: <urn:page:{page_id}>", f"WARC-Date: {date}",
+        f"WARC-Record-ID: <urn:page:{'' if page_id is None else page_id}>", f"WARC-Date: {date}",
         f"WARC-Payload-Digest: sha1:{base64.b32encode(hashlib.sha1(payload).digest()).decode()}",
         "Content-Type: application/http; msgtype=response", f"Content-Length: {len(block)}",
     ]
@@ -56,8 +56,9 @@ def record(page_id: int, url: str | None, payload: bytes, refers_to: int | None,
     return packer.compress("\r\n".join(header).encode() + b"\r\n\r\n" + block + b"\r\n\r\n") + packer.flush()
 
 
-def page_number(uri: str) -> int:
-    return int(uri.strip("<>").rpartition(":")[2])
+def page_number(uri: str) -> int | None:
+    number = uri.strip("<>").rpartition(":")[2]
+    return int(number) if number else None
 
 
 def parse_record(data: bytes) -> tuple:
@@ -78,32 +79,33 @@ def parse_record(data: bytes) -> tuple:
 
 
 def first_pages(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
-    """``page_id`` and ``refers_to`` of the pages whose payload an earlier page has."""
+    """``page_id``, ``digest`` and ``refers_to`` of the pages whose payload a page with a smaller id has."""
     keys = stored_copy(
-        pages.where(F.octet_length("payload") >= min_revisit_bytes).select("page_id", F.sha1("payload").alias("digest")),
+        pages.where(F.octet_length("payload") >= min_revisit_bytes).select("page_id", "digest"),
         "page-digests",
     )
     repeated = stored_copy(
         keys.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("pages")).where("pages > 1"),
         "repeated-digests",
     )
-    later = keys.join(repeated, "digest").where("page_id > refers_to").select("page_id", "refers_to")
-    return stored_copy(later, "revisits")
+    later = keys.join(repeated, "digest").where("page_id > refers_to").select("page_id", "digest", "refers_to")
+    return stored_copy(later.distinct(), "revisits")
 
 
 def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) -> None:
     """Write one record per row of ``pages`` (``page_id``, ``url``, ``html``) to archives in ``folder``.
 
     The payload is the html in UTF-8; NULL counts as empty. Payloads of fewer
-    than ``min_revisit_bytes`` bytes are always written in full. Page ids must
-    be distinct and not NULL; of rows that repeat an id, each is written.
+    than ``min_revisit_bytes`` bytes are always written in full, and so are pages
+    without an id. Every row is written, also those that repeat an id.
     ``folder`` must be a new one that all executors reach, given as a URI or an
     absolute path. Every task writes under a temporary name and renames its
     archive when complete, so a task that runs twice leaves one whole archive.
     An empty table leaves an empty folder.
     """
     pages = pages.select("page_id", "url", F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload"))
-    pages = pages.join(first_pages(pages, min_revisit_bytes), "page_id", "left")
+    pages = pages.withColumn("digest", F.sha1("payload"))
+    pages = pages.join(first_pages(pages, min_revisit_bytes), ["page_id", "digest"], "left")
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     store, root = fs.FileSystem.from_uri(folder)
     store.create_dir(root)

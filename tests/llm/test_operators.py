@@ -164,6 +164,36 @@ def test_archives_round_trip_in_small_ranges(spark, workdir):
     assert found[5].payload == rows[4][2].encode() and found[3].payload_bytes == len("<p>é</p>".encode())
 
 
+def test_archives_keep_every_row_without_or_with_a_repeated_id(spark, workdir):
+    rows = [(None, "a"), (1, "a"), (2, "a"), (2, "a"), (2, "b"), (None, None)]
+    pages = spark.createDataFrame(rows, "page_id long, html string").selectExpr("*", "'u' AS url", "'x' AS payload", "'y' AS digest")
+    write_archives(pages, f"{workdir}/archives")
+    found = [(r.page_id or 0, r.refers_to or 0, r.payload) for r in read_archives(spark, f"{workdir}/archives").collect()]
+    assert sorted(found, key=str) == sorted(
+        [(0, 0, b"a"), (1, 0, b"a"), (2, 1, None), (2, 1, None), (2, 0, b"b"), (0, 0, b"")], key=str
+    )
+
+
+def test_search_with_repeated_rows_and_missing_ids(spark):
+    rows = [(None, [9.0]), (1, [1.0]), (1, [1.0]), (2, [2.0]), (2, [2.0]), (3, [])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>").selectExpr("*", "'x' AS score", "'y' AS rank")
+    found = sorted(map(tuple, top_by_inner_product(vectors, vectors.where("vec_id < 3 or vec_id is null"), k=2, scale=1).collect()))
+    assert found == [(1, 1, 2, 2), (1, 2, 2, 2), (2, 1, 1, 2), (2, 2, 1, 2)]
+
+
+def test_documents_without_or_with_repeated_ids(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, text), (1, text), (None, text), (None, None), (5, ""), (6, text + " more"), (7, "other")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'x' AS n_words", "'y' AS component_id", "'z' AS batch")
+    groups = sorted(((r.doc_id or 0, r.component_id or 0) for r in near_duplicates(docs).collect()))
+    assert groups == [(0, 0), (0, 1), (1, 1), (1, 1), (5, 5), (6, 1), (7, 7)]
+    removed = sorted((r.doc_id or 0, r.n_removed) for r in summarize_repeats(docs).collect())
+    assert removed == [(0, 0), (0, 60), (1, 60), (1, 60), (5, 0), (6, 60), (7, 0)]
+    for whole in (remove_repeats(docs), fingerprint_texts(docs), scan_licenses(docs), resample(docs, docs.where("doc_id = 1"))):
+        assert whole.count() == len(rows)
+    assert pack(docs).count() == 5  # a row without words has no pieces
+
+
 def test_search_matches_brute_force(spark):
     rng = random.Random(3)
     rows = [(i, [rng.uniform(-1, 1) for _ in range(6)]) for i in range(700)] + [(700 + i, [0.5] * 6) for i in range(9)]
