@@ -14,7 +14,8 @@ the fewest elements and still keep one in common with every similar set.
 
 Sets in which few elements occur anywhere else have no partner and are ruled
 out first, by a fixed slice of each set. Sets that share signatures are then
-compared exactly, in blocks of bounded size.
+compared exactly, in blocks of bounded size. Sets that are already known to be
+connected are not compared again.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinetally.llm.components import connected_components
@@ -34,7 +35,10 @@ from cinetally.sources.tables import stored_copy
 
 SLICE = 64  # least expected elements in a set's slice
 SHARED_SHARE = 0.25  # of the slice; a set with a partner falls below with a chance under 1e-12
+# Most elements and most sets that a block has on average.
 BLOCK_ELEMENTS = 1 << 18
+BLOCK_SETS = 1024
+ANCHORS = 32  # sets of a group that are in all of its blocks, about
 
 
 def most_differences(size: int, other: int, percent: int) -> int:
@@ -219,19 +223,48 @@ def _similar_classes(docs: DataFrame, sets: DataFrame, classes: DataFrame, size:
     meeting = stored_copy(meeting.select("signature", "hub"), "meeting-points")
     members = stored_copy(signed.join(meeting, "signature").select("hub", "id").distinct(), "members")
 
-    # A group with many elements is dealt over blocks, and every two blocks meet in one task.
+    # A group with many elements is dealt over blocks. Some of its sets are in all of them and connect what is alike
+    # across blocks, so after one pass most of a group of near copies is known to be connected.
     sized = members.join(full.select("id", (F.octet_length("elements") / 8).alias("size")), "id")
-    blocks = sized.groupBy("hub").agg(F.ceil(F.sum("size") / BLOCK_ELEMENTS).cast("int").alias("blocks"))
-    placed = (
-        members.join(stored_copy(blocks, "blocks"), "hub")
-        .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-        .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-        .select("hub", "id", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"))
+    groups = stored_copy(
+        sized.groupBy("hub").agg(_blocks(F.lit(True)).alias("blocks"), F.count("*").alias("held")), "groups"
+    )
+    in_all = F.pmod(F.xxhash64(F.lit(1), "id"), F.col("held")) < ANCHORS
+    own_block = F.array(F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    placed = members.join(groups, "hub").select(
+        "hub", "id", F.explode(F.when(in_all, F.expr("sequence(0, blocks - 1)")).otherwise(own_block)).alias("block")
     )
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         found = linked_groups(group["id"].to_numpy(), [np.frombuffer(e, np.uint64) for e in group["elements"]], percent)
         return pd.DataFrame(found, columns=["id", "least"]).astype("int64")
 
-    pairs = placed.join(full, "id").groupBy("hub", "one", "two").applyInPandas(compare, "id long, least long")
-    return pairs.distinct()
+    links = placed.join(full, "id").groupBy("hub", "block").applyInPandas(compare, "id long, least long")
+    known = stored_copy(connected_components(links.distinct()), "known-links")
+
+    # Sets that are connected need not meet. In a group of several blocks, only those outside its largest connected part
+    # still have to be compared with all others.
+    large = groups.where("blocks > 1").select("hub")
+    dealt = sized.join(large, "hub").join(known, F.col("id") == F.col("node"), "left").select(
+        "hub", "id", "size", F.coalesce("component", "id").alias("component")
+    )
+    dealt = stored_copy(dealt, "large-groups")
+    largest = dealt.groupBy("hub", "component").count().groupBy("hub").agg(F.max_by("component", "count").alias("largest"))
+    dealt = dealt.join(largest, "hub").withColumn("apart", F.col("component") != F.col("largest"))
+    parts = dealt.groupBy("hub").agg(_blocks(F.col("apart")).alias("outside"), _blocks(~F.col("apart")).alias("inside"))
+    part = F.when(F.col("apart"), F.pmod(F.xxhash64("id"), F.col("outside"))).otherwise(
+        F.col("outside") + F.pmod(F.xxhash64("id"), F.col("inside"))
+    )
+    partners = F.when(F.col("apart"), F.expr("sequence(0, outside + inside - 1)")).otherwise(F.expr("sequence(0, outside - 1)"))
+    meetings = (
+        dealt.join(parts.where("outside > 0"), "hub").select("hub", "id", part.alias("part"), F.explode(partners).alias("other"))
+        .select("hub", "id", F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two"))
+    )
+    more = meetings.join(full, "id").groupBy("hub", "one", "two").applyInPandas(compare, "id long, least long")
+    return known.unionAll(more.distinct())
+
+
+def _blocks(counted: Column) -> Column:
+    """How many blocks the counted sets of a group need, by their elements and by their number."""
+    elements = F.sum(F.when(counted, F.col("size")).otherwise(0)) / BLOCK_ELEMENTS
+    return F.ceil(F.greatest(elements, F.count_if(counted) / BLOCK_SETS)).cast("int")

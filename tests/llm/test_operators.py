@@ -9,6 +9,7 @@ import re
 
 import pytest
 
+from cinetally.llm import set_join
 from cinetally.llm.fingerprints import edited, fingerprint_texts
 from cinetally.llm.language import identify_languages, keep_identified, learn_languages
 from cinetally.llm.licenses import TokenAutomaton, notice_words, scan_licenses
@@ -48,18 +49,40 @@ def split(text: str | None) -> list[str]:
     return re.findall("[^\x20\x09-\x0d]+", text or "")
 
 
-def test_near_duplicates_match_all_pairs(docs, texts):
+def groups_by_all_pairs(texts: dict[int, str | None]) -> dict[int, tuple[int, int]]:
+    """Set size and group per id, from comparing every two texts."""
     sets = {}
-    for i, text in enumerate(texts):
+    for i, text in texts.items():
         w = split((text or "").lower())
-        sets[3 * i + 1] = {tuple(w[j : j + 5]) for j in range(max(1, len(w) - 4))} if w else set()
+        sets[i] = {tuple(w[j : j + 5]) for j in range(max(1, len(w) - 4))} if w else set()
     group = {i: i for i in sets}
     for a, b in itertools.combinations(sets, 2):
         if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
             old, new = max(group[a], group[b]), min(group[a], group[b])
             group = {i: new if g == old else g for i, g in group.items()}
+    return {i: (len(s), group[i]) for i, s in sets.items()}
+
+
+def test_near_duplicates_match_all_pairs(docs, texts):
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(docs).collect()}
+    assert found == groups_by_all_pairs({3 * i + 1: t for i, t in enumerate(texts)})
+
+
+@pytest.mark.parametrize("anchors", [0, 2])
+def test_large_groups_are_compared_in_blocks(spark, monkeypatch, anchors):
+    """Made-up near copies, of which many are only linked through others, and short texts that begin alike."""
+    monkeypatch.setattr(set_join, "BLOCK_SETS", 4)
+    monkeypatch.setattr(set_join, "ANCHORS", anchors)
+    rng = random.Random(8)
+    texts, copy = {}, words(rng, 120)
+    for i in range(60):
+        copy = list(copy) if i % 20 else words(rng, 60) + copy[:60]
+        copy[rng.randrange(120)] = f"edit{i}"
+        texts[i] = " ".join(copy)
+    texts |= {100 + i: "this text begins like all " + " ".join(words(rng, 3, 3)) for i in range(60)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(docs).collect()}
-    assert found == {i: (len(s), group[i]) for i, s in sets.items()}
+    assert found == groups_by_all_pairs(texts)
 
 
 @pytest.mark.parametrize("window", [4, 35])
