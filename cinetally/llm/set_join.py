@@ -38,7 +38,7 @@ SHARED_SHARE = 0.25  # of the slice; a set with a partner falls below with a cha
 # Most elements and most sets that a block has on average.
 BLOCK_ELEMENTS = 1 << 18
 BLOCK_SETS = 1024
-ANCHORS = 32  # sets of a group that are in all of its blocks, about
+ANCHORS = 8  # one in so many sets of a block is in all blocks of its group
 
 
 def most_differences(size: int, other: int, percent: int) -> int:
@@ -226,10 +226,8 @@ def _similar_classes(docs: DataFrame, sets: DataFrame, classes: DataFrame, size:
     # A group with many elements is dealt over blocks. Some of its sets are in all of them and connect what is alike
     # across blocks, so after one pass most of a group of near copies is known to be connected.
     sized = members.join(full.select("id", (F.octet_length("elements") / 8).alias("size")), "id")
-    groups = stored_copy(
-        sized.groupBy("hub").agg(_blocks(F.lit(True)).alias("blocks"), F.count("*").alias("held")), "groups"
-    )
-    in_all = F.pmod(F.xxhash64(F.lit(1), "id"), F.col("held")) < ANCHORS
+    groups = stored_copy(sized.groupBy("hub").agg(_blocks(F.lit(True)).alias("blocks")), "groups")
+    in_all = F.pmod(F.xxhash64(F.lit(1), "id"), F.col("blocks") * ANCHORS) == 0
     own_block = F.array(F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
     placed = members.join(groups, "hub").select(
         "hub", "id", F.explode(F.when(in_all, F.expr("sequence(0, blocks - 1)")).otherwise(own_block)).alias("block")

@@ -68,7 +68,7 @@ def test_near_duplicates_match_all_pairs(docs, texts):
     assert found == groups_by_all_pairs({3 * i + 1: t for i, t in enumerate(texts)})
 
 
-@pytest.mark.parametrize("anchors", [0, 2])
+@pytest.mark.parametrize("anchors", [1, 1000])
 def test_large_groups_are_compared_in_blocks(spark, monkeypatch, anchors):
     """Made-up near copies, of which many are only linked through others, and short texts that begin alike."""
     monkeypatch.setattr(set_join, "BLOCK_SETS", 4)
