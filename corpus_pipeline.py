@@ -25,9 +25,23 @@ def identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of every group of near-duplicates: the one with the smallest id."""
-    extra = near_duplicates(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(stored_copy(extra, "near-duplicates"), "doc_id", "left_anti").select(docs.columns)
+    """One row of every group of near-duplicates: the one with the smallest id, NULL last.
+
+    Ids may be missing, repeated, or shared by different texts, so id and text
+    together tell documents apart. Of rows equal in both, one stays. Texts
+    without words are in no group and all stay.
+    """
+    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    groups = near_duplicates(keyed, id_column="row_key").where("n_shingles > 0").select("row_key", "component_id").distinct()
+    rows = keyed.groupBy("row_key", "doc_id").agg(F.count("*").alias("copies"))
+    members = stored_copy(groups.join(rows, "row_key"), "near-duplicates")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    chosen = stored_copy(members.groupBy("component_id").agg(F.min_by("row_key", order).alias("row_key")), "chosen-rows")
+    extra = stored_copy(members.join(chosen, "row_key", "left_anti").select("row_key"), "extra-rows")
+    copied = stored_copy(members.where("copies > 1").select("row_key"), "copied-rows")
+    kept = keyed.join(extra, "row_key", "left_anti")
+    one_each = kept.join(copied, "row_key", "left_semi").dropDuplicates(["row_key"])
+    return kept.join(copied, "row_key", "left_anti").unionByName(one_each).select(docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
