@@ -77,7 +77,9 @@ def mix_sources(
     ``levels`` names the columns of the tree from the top down, each with its
     SQL expression over ``docs``; a NULL value is a child of its own. ``weights``
     gives, per level, the weight of a value among its siblings: 1 if absent, 0
-    to leave it out. ``share`` is the budget as a share of the corpus's words.
+    to leave it out. Where the weights given are on another scale than 1, let
+    the level's expression turn NULL and all values without a weight into one
+    that has one. ``share`` is the budget as a share of the corpus's words.
 
     All columns of ``docs`` are returned as they are, whatever their names,
     with the epoch (from 0) in ``epoch_column`` if that is given. A leaf's last

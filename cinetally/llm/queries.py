@@ -41,15 +41,16 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return identify_languages(docs, model).select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "rejected")
 
 
-#: The tree that a training mix is weighted by, from the top down.
+#: The tree that a training mix is weighted by, from the top down. All texts without one of the weighted languages,
+#: unlabelled ones included, share one weight, so that they cannot displace the others however many they are.
 MIX_LEVELS = {
     "domain": "CASE WHEN length(text) <= 1000 THEN 'notes' WHEN length(text) <= 10000 THEN 'articles' ELSE 'books' END",
-    "lang": "lang",
+    "lang": "CASE WHEN lang IN ('en', 'de', 'fr', 'es') THEN lang ELSE 'other' END",
     "source": "source",
 }
 MIX_WEIGHTS = {
     "domain": {"notes": 0.1, "articles": 0.6, "books": 0.3},
-    "lang": {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1},
+    "lang": {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1, "other": 0.05},
 }
 
 

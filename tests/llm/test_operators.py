@@ -15,6 +15,7 @@ from cinetally.llm.language import identify_languages, keep_identified, learn_la
 from cinetally.llm.licenses import TokenAutomaton, notice_words, scan_licenses
 from cinetally.llm.mixing import mix_sources
 from cinetally.llm.packing import bucket_limits, pack
+from cinetally.llm.queries import MIX_LEVELS, MIX_WEIGHTS
 from cinetally.llm.repeats import remove_repeats, summarize_repeats
 from cinetally.llm.resampling import resample
 from cinetally.llm.set_join import near_duplicates
@@ -157,6 +158,16 @@ def test_mixing_shares_shortages_among_siblings_first(spark):
     assert abs(sizes[("p", "long")] - 232) <= 1 and abs(len(taken[taken.row == "q"]) - 252) <= 2
 
 
+def test_unlabelled_texts_do_not_displace_the_weighted_languages(spark):
+    langs = {"en": 1500, "de": 600, "fr": 600, "es": 300, None: 2000, "xx": 500, "yy": 500}
+    rows = [(lang, "s", "a b") for lang, n in langs.items() for _ in range(n)]
+    docs = spark.createDataFrame(rows, "lang string, source string, text string").selectExpr("monotonically_increasing_id() AS doc_id", "*")
+    taken = mix_sources(docs, MIX_LEVELS, MIX_WEIGHTS, share=0.4, max_epochs=1).toPandas()
+    shares = taken.lang.where(taken.lang.isin(["en", "de", "fr", "es"]), "other").value_counts(normalize=True)
+    expected = {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1, "other": 0.05}
+    assert all(abs(shares[lang] - weight / 1.05) < 0.005 for lang, weight in expected.items())
+
+
 def test_packing_keeps_every_word_and_pads_least(docs, texts):
     rng = random.Random(2)
     for _ in range(50):
