@@ -7,8 +7,10 @@ texts, so a language written in several styles keeps a tight cluster for each.
 A text gets the language of the centroid with the highest cosine.
 
 Short texts are noisier than long ones, so a fixed limit on the distance would
-reject them. The cosine is therefore compared with the one that a text of the
-same number of n-grams, drawn from the centroid's own n-grams, would have.
+reject them. The cosine is therefore taken as a share of the one that a text of
+the same number of n-grams, drawn from the centroid's own n-grams, would have.
+How low that share may be is read from labelled texts that the centroids were
+not learned from, for every centroid and length.
 """
 
 from __future__ import annotations
@@ -28,6 +30,10 @@ from cinetally.sources.tables import stored_copy
 
 SLOT_BITS = 12
 UNKNOWN = "und"
+LENGTH_BANDS = 16  # each up to four times as long as the one before
+PIECES = (32, 128)  # characters that held-out texts are also judged by, as few texts are so short
+LOST_SHARE = 0.01  # of held-out texts that may fall below the limit
+LEAST_JUDGED = 100  # texts and pieces that a limit of its own needs
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 
@@ -56,14 +62,12 @@ class LanguageModel:
     centroids: np.ndarray  # one mean weighted vector per row
     owners: np.ndarray  # index into languages per centroid
     spread: np.ndarray  # expected squared length that one n-gram adds
-    reject_below: float
+    limits: np.ndarray  # least share of the expected cosine, per centroid and length band
 
-    def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
-        """Language, cosine (0 to 1) and whether the text is too far from its language."""
-        names, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
-        rejected = np.ones(len(texts), bool)
+    def nearest(self, texts: list[str | None]) -> Iterator[tuple[int, int, float, float, int]]:
+        """Place in ``texts``, centroid, cosine, its share of the expected one and length band of texts with letters."""
         if not self.languages:
-            return names, scores, rejected
+            return
         lengths = np.linalg.norm(self.centroids, axis=1)
         for i, text in enumerate(texts):
             counts = gram_counts(text)
@@ -74,9 +78,16 @@ class LanguageModel:
             best = int(np.argmax(cosines))
             n, square = counts.sum(), lengths[best] ** 2
             expected = np.sqrt(n * square / ((n - 1) * square + self.spread[best]))
+            yield i, best, cosines[best], cosines[best] / expected, min(LENGTH_BANDS - 1, (int(n).bit_length() - 1) // 2)
+
+    def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """Language, cosine (0 to 1) and whether the text is too far from its language."""
+        names, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
+        rejected = np.ones(len(texts), bool)
+        for i, best, cosine, share, band in self.nearest(texts):
             names[i] = self.languages[self.owners[best]]
-            scores[i] = min(1.0, max(0.0, cosines[best]))
-            rejected[i] = cosines[best] < self.reject_below * expected
+            scores[i] = min(1.0, max(0.0, cosine))
+            rejected[i] = share < self.limits[best, band]
         return names, scores, rejected
 
 
@@ -95,6 +106,35 @@ def cluster_directions(vectors: np.ndarray, clusters: int, rounds: int = 12) ->
     return chosen
 
 
+def rejection_limits(held_out: DataFrame, model: LanguageModel) -> np.ndarray:
+    """Limits that all but ``LOST_SHARE`` of the held-out texts reach, and never below the model's own.
+
+    ``held_out`` has ``lang`` and ``text``. Every text is judged whole and by
+    pieces from its middle, if its own language is the nearest. A centroid with
+    few texts of some length gets the limit of all centroids for that length.
+    """
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for lang, text in zip(*(column.to_pylist() for column in batch.columns)):
+                middles = [text[(len(text) - n) // 2 :][:n] for n in PIECES if n < len(text)]
+                rows += [(c, band, share) for _, c, _, share, band in model.nearest([text, *middles]) if model.languages[model.owners[c]] == lang]
+            columns = zip(*rows) if rows else ([], [], [])
+            kinds = [pa.int32(), pa.int32(), pa.float64()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["centroid", "band", "share"])
+
+    judged = stored_copy(held_out.mapInArrow(judge, "centroid int, band int, share double"), "language-limits")
+    limit = F.percentile("share", F.lit(LOST_SHARE)).alias("limit")
+    limits = model.limits.copy()
+    for keys in (["band"], ["centroid", "band"]):
+        for row in judged.groupBy(*keys).agg(limit, F.count("*").alias("judged")).where(F.col("judged") >= LEAST_JUDGED).orderBy("band").collect():
+            # Longer texts than any judged ones have the limit of the longest.
+            chosen = (row.centroid, row.band) if "centroid" in keys else (slice(None), slice(row.band, None))
+            limits[chosen] = np.maximum(model.limits[chosen], row.limit)
+    return limits
+
+
 def learn_languages(
     labelled: DataFrame,
     text_column: str = "text",
@@ -107,7 +147,9 @@ def learn_languages(
     """Learn a model from labelled texts.
 
     At most about ``per_language`` texts of each language are used, chosen by a
-    hash of the whole row; each is read in full. Rows with a NULL language or
+    hash of the whole row; each is read in full. Up to twice as many others set
+    the limits of rejection; where there are none, texts are rejected below
+    ``reject_below`` of the expected cosine. Rows with a NULL language or
     no letters teach nothing, and without any usable row the model knows no
     language. More than ``max_languages`` labels raise ``ValueError``, so the
     model, which is sent to every task, stays below a known size.
@@ -118,12 +160,14 @@ def learn_languages(
         raise ValueError(f"more than {max_languages} languages; is {lang_column} the right column?")
     empty = np.zeros((0, 1 << SLOT_BITS))
     if not totals:
-        return LanguageModel([], empty, empty, empty, empty, reject_below)
+        return LanguageModel([], empty, empty, empty, empty, empty)
     share = F.lit(None).cast("double")
     for lang, total in totals:
         share = F.when(F.col(lang_column) == lang, per_language / total).otherwise(share)
     row_hash = F.xxhash64(F.lit(7), *[c for c, kind in labelled.dtypes if "map" not in kind])
-    sample = labelled.where(F.pmod(row_hash, F.lit(1_000_003)) < share * 1_000_003)
+    place = F.pmod(row_hash, F.lit(1_000_003)) / 1_000_003
+    sample = labelled.where(place < share)
+    held_out = labelled.where((place >= share) & (place < 3 * share))
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -160,11 +204,14 @@ def learn_languages(
 
     rows = sorted(stored.groupBy("lang").applyInPandas(centroids, "lang string, centroid binary, spread double").collect())
     languages = sorted({row.lang for row in rows})
-    return LanguageModel(
+    model = LanguageModel(
         languages, weights,
         np.array([np.frombuffer(row.centroid) for row in rows]).reshape(-1, 1 << SLOT_BITS),
-        np.array([languages.index(row.lang) for row in rows]), np.array([row.spread for row in rows]), reject_below,
+        np.array([languages.index(row.lang) for row in rows]), np.array([row.spread for row in rows]),
+        np.full((len(rows), LENGTH_BANDS), reject_below),
     )
+    model.limits = rejection_limits(held_out.select(F.col(lang_column).alias("lang"), F.col(text_column).alias("text")), model)
+    return model
 
 
 def identify_languages(

@@ -148,6 +148,19 @@ def test_languages(spark):
     assert not learn_languages(docs.where("lang IS NULL")).languages
 
 
+def test_texts_in_an_unlearned_language_of_the_same_script_are_rejected(spark):
+    """Made-up languages: the third shares half of its syllables with the first and is not learned."""
+    rng = random.Random(4)
+    known = {"xx": "ba be bi bo bu da de di", "yy": "kra kre kri kro kru", "zz": "ba be bi bo gno gna gni gnu"}
+    text = lambda lang: " ".join(rng.choice(known[lang].split()) for _ in range(rng.choice([20, 80, 300])))
+    rows = [(i, text(lang), lang) for i, lang in enumerate(["xx", "yy"] * 300)]
+    schema = "doc_id long, text string, lang string"
+    model = learn_languages(spark.createDataFrame(rows, schema), per_language=100)
+    found = identify_languages(spark.createDataFrame([(i, text(lang), lang) for i, lang in enumerate(["xx", "yy", "zz"] * 100)], schema), model)
+    rejected = found.toPandas().groupby(found.toPandas().doc_id % 3).rejected.mean()
+    assert rejected[0] < 0.06 and rejected[1] < 0.06 and rejected[2] > 0.95
+
+
 def test_mixing_shares_shortages_among_siblings_first(spark):
     rows = [(i, "a b", "p", "short") for i in range(10)] + [(100 + i, "a b", "p", "long") for i in range(500)]
     rows += [(1000 + i, "a b", "q", None) for i in range(500)] + [(5000, None, "q", None)]
