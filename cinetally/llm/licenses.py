@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from importlib.resources import files
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,22 +30,6 @@ BASE_TEMPLATES = {
     "reserved": ["all rights reserved"],
 }
 
-#: Notices that name one licence.
-NOTICE_TEMPLATES = {
-    "apache-2.0": ["under the apache license [version] 2 0"],
-    "bsd-3-clause": ["under [the terms of] [the] [a] bsd [3 clause] [style] license"],
-    "cc-by-4.0": ["[licensed] under [a] [the] cc by 4 0", "creative commons attribution 4 0 [international] [license]"],
-    "cc-by-nc-4.0": ["[licensed] under [a] [the] cc by nc 4 0", "creative commons attribution noncommercial 4 0 [international] [license]"],
-    "copyright": ["copyright [c] {years:1-3} {holder:1-8} all rights reserved"],
-    "gpl-2.0": ["gnu general public license [as published by the free software foundation] [either] version 2"],
-    "gpl-3.0": ["gnu general public license [as published by the free software foundation] [either] version 3"],
-    "mit": [
-        "under [the terms of] the mit license",
-        "permission is hereby granted free of charge to any person obtaining a copy of this "
-        "{work:1-3} and associated documentation files [the software]",
-    ],
-}
-
 _LOWER_WORDS = bytes(
     b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256)
 )
@@ -60,6 +45,83 @@ def notice_words(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(_LOWER_WORDS).split()
 
 
+def whole_terms(name: str) -> str:
+    """The terms of a long licence, all of them mandatory wording."""
+    return b" ".join(notice_words(files("cinetally.llm").joinpath("license_texts", f"{name}.txt").read_text("utf-8"))).decode()
+
+
+_BSD_CONDITIONS = (
+    "redistribution and use in source and binary forms with or without modification are permitted provided that the "
+    "following conditions are met {number:0-1} redistributions of source code must retain the above copyright notice "
+    "this list of conditions and the following disclaimer {number:0-1} redistributions in binary form must reproduce "
+    "the above copyright notice this list of conditions and the following disclaimer in the documentation and or other "
+    "materials provided with the distribution "
+)
+_BSD_NAMES = (
+    "{number:0-1} neither the name of {holder:1-15} nor the names of {whose:0-2} contributors may be used to endorse or "
+    "promote products derived from this software without specific prior written permission "
+)
+_BSD_DISCLAIMER = (
+    "this software is provided by {holder:1-15} as is and any express or implied warranties including but not limited to "
+    "the implied warranties of merchantability and fitness for a particular purpose are disclaimed in no event shall "
+    "{holder:1-15} be liable for any direct indirect incidental special exemplary or consequential damages including but "
+    "not limited to procurement of substitute goods or services loss of use data or profits or business interruption "
+    "however caused and on any theory of liability whether in contract strict liability or tort including negligence or "
+    "otherwise arising in any way out of the use of this software even if advised of the possibility of such damage"
+)
+
+#: Notices that name one licence, and the whole wording of common licences.
+NOTICE_TEMPLATES = {
+    "apache-2.0": ["under the apache license [version] 2 0", whole_terms("apache-2.0")],
+    "bsd": ["under [the terms of] [the] [a] bsd [style] license"],
+    "bsd-2-clause": [
+        "under [the terms of] [the] [a] bsd 2 clause license", "under [the terms of] [the] [a] 2 clause bsd license",
+        _BSD_CONDITIONS + _BSD_DISCLAIMER,
+    ],
+    "bsd-3-clause": [
+        "under [the terms of] [the] [a] bsd 3 clause license", "under [the terms of] [the] [a] 3 clause bsd license",
+        _BSD_CONDITIONS + _BSD_NAMES + _BSD_DISCLAIMER,
+    ],
+    "cc-by-4.0": ["[licensed] under [a] [the] cc by 4 0", "creative commons attribution 4 0 [international] [license]"],
+    "cc-by-nc-4.0": ["[licensed] under [a] [the] cc by nc 4 0", "creative commons attribution noncommercial 4 0 [international] [license]"],
+    "cc-by-sa-4.0": ["[licensed] under [a] [the] cc by sa 4 0", "creative commons attribution sharealike 4 0 [international] [license]"],
+    "cc0-1.0": ["under [the] [creative commons] cc0 [license]", "cc0 1 0 [universal]", whole_terms("cc0-1.0")],
+    "copyright": ["copyright [c] {years:1-3} {holder:1-8} all rights reserved"],
+    "gpl-2.0": [
+        "gnu general public license [as published by the free software foundation] [either] version 2", whole_terms("gpl-2.0"),
+    ],
+    "gpl-3.0": [
+        "gnu general public license [as published by the free software foundation] [either] version 3", whole_terms("gpl-3.0"),
+    ],
+    "isc": [
+        "under [the terms of] the isc license",
+        "permission to use copy modify and [or] distribute this software for any purpose with or without fee is hereby "
+        "granted provided that the above copyright notice and this permission notice appear in all copies the software is "
+        "provided as is and {holder:1-15} disclaims all warranties with regard to this software including all implied "
+        "warranties of merchantability and fitness in no event shall {holder:1-15} be liable for any special direct "
+        "indirect or consequential damages or any damages whatsoever resulting from loss of use data or profits whether in "
+        "an action of contract negligence or other tortious action arising out of or in connection with the use or "
+        "performance of this software",
+    ],
+    "mit": [
+        "under [the terms of] the mit license",
+        "permission is hereby granted free of charge to any person obtaining a copy of this {work:1-3} and associated "
+        "documentation files the software to deal in the software without restriction including without limitation the "
+        "rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit "
+        "persons to whom the software is furnished to do so subject to the following conditions the above copyright notice "
+        "and this permission notice [including the next paragraph] shall be included in all copies or substantial portions "
+        "of the software the software is provided as is without warranty of any kind express or implied including but not "
+        "limited to the warranties of merchantability fitness for a particular purpose and noninfringement in no event "
+        "shall {holder:1-15} be liable for any claim damages or other liability whether in an action of contract tort or "
+        "otherwise arising from out of or in connection with the software or the use or other dealings in the software",
+    ],
+    "mpl-2.0": [
+        "under the [terms of the] mozilla public license [v] [version] 2 0",
+        "subject to the terms of the mozilla public license v 2 0", whole_terms("mpl-2.0"),
+    ],
+}
+
+
 class TokenAutomaton:
     """A template compiled into states joined by words.
 

@@ -12,7 +12,7 @@ import pytest
 from cinetally.llm import set_join
 from cinetally.llm.fingerprints import edited, fingerprint_texts
 from cinetally.llm.language import identify_languages, keep_identified, learn_languages
-from cinetally.llm.licenses import TokenAutomaton, notice_words, scan_licenses
+from cinetally.llm.licenses import BASE_TEMPLATES, NOTICE_TEMPLATES, NoticeScanner, TokenAutomaton, notice_words, scan_licenses
 from cinetally.llm.mixing import mix_sources
 from cinetally.llm.packing import bucket_limits, pack
 from cinetally.llm.queries import MIX_LEVELS, MIX_WEIGHTS
@@ -132,6 +132,22 @@ def test_license_templates(spark):
     ]
 
 
+def test_whole_licences_are_told_apart_and_changed_conditions_refused():
+    """Whole licence texts with made-up holders, and the same with one changed word."""
+    labels = lambda text: NoticeScanner(BASE_TEMPLATES, NOTICE_TEMPLATES).scan(text)[5].split(",")
+    fill = lambda template: re.sub(r"\[[^]]*\] ?", "", re.sub(r"\{[^}]*:0-\d+\} ?", "", re.sub(r"\{[^}]*:[1-9]-\d+\}", "Somebody", template)))
+    for label in ("apache-2.0", "bsd-2-clause", "bsd-3-clause", "cc0-1.0", "gpl-2.0", "gpl-3.0", "isc", "mit", "mpl-2.0"):
+        words = fill(NOTICE_TEMPLATES[label][-1]).split()
+        assert label in labels("Copyright 2020 X. " + " ".join(words))
+        if len(words) < 500:  # the long licences name themselves in their terms
+            assert labels(" ".join(words)) == [label]
+            for place in (len(words) // 3, len(words) - 2):
+                assert labels(" ".join([*words[:place], "never", *words[place + 1 :]])) == [""]
+    assert labels("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files") == [""]
+    assert labels("under the BSD license") == ["bsd"] and labels("under the BSD 3-Clause License") == ["bsd-3-clause"]
+    assert labels("under CC BY-SA 4.0") == ["cc-by", "cc-by-sa-4.0"]
+
+
 def test_languages(spark):
     rng = random.Random(1)
     known = {"xx": "ba be bi bo bu", "yy": "kra kre kri kro kru", None: "zzz"}
