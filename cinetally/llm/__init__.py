@@ -1,6 +1,6 @@
 """Corpus preparation for language-model training, as Spark jobs.
 
-Ten operators, one module each:
+One module for each operator:
 
 * :mod:`~cinetally.llm.vector_search`   exact top-k search with KD-trees per shard;
 * :mod:`~cinetally.llm.licenses`        licence templates matched by token automata;
@@ -11,7 +11,10 @@ Ten operators, one module each:
 * :mod:`~cinetally.llm.language`        nearest-centroid language identification;
 * :mod:`~cinetally.llm.packing`         length buckets of least padding, and batches;
 * :mod:`~cinetally.llm.resampling`      importance resampling with n-gram models;
-* :mod:`~cinetally.llm.repeats`         repeated word windows found by doubling lengths.
+* :mod:`~cinetally.llm.repeats`         repeated word windows found by doubling lengths;
+* :mod:`~cinetally.llm.hard_negatives`  hard negatives in blocks along a Hilbert curve;
+* :mod:`~cinetally.llm.token_alignment` tokens of two tokenizers that cover the same bytes;
+* :mod:`~cinetally.llm.url_filter`      address rules behind a blocked Bloom filter.
 
 :mod:`~cinetally.llm.queries` applies each to the tables of a folder.
 """

@@ -7,6 +7,8 @@ also return texts, spans and files.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from cinetally.llm.packing import pack, word_count
 from cinetally.llm.repeats import summarize_repeats
 from cinetally.llm.resampling import resample
 from cinetally.llm.set_join import near_duplicates
+from cinetally.llm.token_alignment import TokenizerPair, align_texts, count_pairs, score_alignments
+from cinetally.llm.url_filter import copied_addresses, judge_urls
 from cinetally.llm.vector_search import top_by_inner_product
 from cinetally.llm.warc import read_archives, write_archives
 from cinetally.sources.files import fresh_scratch_path
@@ -98,3 +102,28 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates that every document belongs to."""
     return near_duplicates(read_table(spark, folder, "documents", "doc_id", "text"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How two tokenizers cut every document; their files are in ``tokenizers`` (``TOKENIZER_DIR`` if not given)."""
+    tokenizers = tokenizers or os.environ["TOKENIZER_DIR"]
+    pair = TokenizerPair.load(f"{tokenizers}/byte_bpe_50k.json", f"{tokenizers}/piece_bpe_32k.model")
+    aligned = align_texts(read_table(spark, folder, "documents", "doc_id", "text"), pair)
+    return score_alignments(aligned, count_pairs(aligned, pair), pair).drop("groups")
+
+
+#: Which sites and languages a crawl keeps.
+SITE_RULES = [
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
+
+
+def judged_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Which pages a crawl keeps by their address: by rules, and otherwise unless the address only holds copies."""
+    pages = read_table(spark, folder, "pages", "page_id", "url", "html")
+    rules = spark.createDataFrame(SITE_RULES, "host string, path string, verdict string")
+    return judge_urls(pages.select("page_id", "url"), rules, copied_addresses(pages)).select("page_id", "host", "path", "rule", "verdict")
