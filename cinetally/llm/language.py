@@ -34,7 +34,15 @@ LENGTH_BANDS = 16  # each up to four times as long as the one before
 PIECES = (32, 128)  # characters that held-out texts are also judged by, as few texts are so short
 LOST_SHARE = 0.01  # of held-out texts that may fall below the limit
 LEAST_JUDGED = 100  # texts and pieces that a limit of its own needs
-_NOT_LETTERS = re.compile(r"[\W\d_]+")
+_NOT_LETTERS = re.compile(r"[\W\d_]+")  # numeric signs such as ½ remain
+
+
+def letters_of(text: str | None) -> str:
+    """``text`` in lower case, with one space for anything between letters and at both ends."""
+    found = _NOT_LETTERS.sub(" ", f" {(text or '').lower()} ")
+    if not found.replace(" ", "a").isalpha():
+        found = re.sub(" +", " ", "".join(c if c.isalpha() else " " for c in found))
+    return found
 
 
 def gram_counts(text: str | None) -> np.ndarray | None:
@@ -43,7 +51,7 @@ def gram_counts(text: str | None) -> np.ndarray | None:
     Anything between letters counts as one space, so digits and signs carry
     nothing.
     """
-    letters = _NOT_LETTERS.sub(" ", f" {(text or '').lower()} ")
+    letters = letters_of(text)
     if letters == " ":
         return None
     codes = np.frombuffer(letters.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
@@ -147,7 +155,8 @@ def learn_languages(
     """Learn a model from labelled texts.
 
     At most about ``per_language`` texts of each language are used, chosen by a
-    hash of the whole row; each is read in full. Up to twice as many others set
+    hash of text and language, so ids and other columns have no influence; each
+    is read in full, and equal ones once. Up to twice as many others set
     the limits of rejection; where there are none, texts are rejected below
     ``reject_below`` of the expected cosine. Rows with a NULL language or
     no letters teach nothing, and without any usable row the model knows no
@@ -164,10 +173,10 @@ def learn_languages(
     share = F.lit(None).cast("double")
     for lang, total in totals:
         share = F.when(F.col(lang_column) == lang, per_language / total).otherwise(share)
-    row_hash = F.xxhash64(F.lit(7), *[c for c, kind in labelled.dtypes if "map" not in kind])
-    place = F.pmod(row_hash, F.lit(1_000_003)) / 1_000_003
-    sample = labelled.where(place < share)
-    held_out = labelled.where((place >= share) & (place < 3 * share))
+    place = F.pmod(F.xxhash64(F.lit(7), text_column, lang_column), F.lit(1_000_003)) / 1_000_003
+    labelled = labelled.select(F.col(lang_column).alias("lang"), F.col(text_column).alias("text"), place.alias("place"), share.alias("share"))
+    sample = labelled.where("place < share").select("lang", "text").distinct()
+    held_out = labelled.where("place >= share AND place < 3 * share").select("lang", "text").distinct()
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -177,7 +186,7 @@ def learn_languages(
             yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(known, pa.int64())), packed], ["lang", "counts"])
 
     stored = stored_copy(
-        sample.select(F.col(lang_column).alias("lang"), text_column).mapInArrow(vectors, "lang string, counts binary"),
+        sample.mapInArrow(vectors, "lang string, counts binary"),
         "language-sample",
     )
 
@@ -210,7 +219,7 @@ def learn_languages(
         np.array([languages.index(row.lang) for row in rows]), np.array([row.spread for row in rows]),
         np.full((len(rows), LENGTH_BANDS), reject_below),
     )
-    model.limits = rejection_limits(held_out.select(F.col(lang_column).alias("lang"), F.col(text_column).alias("text")), model)
+    model.limits = rejection_limits(held_out, model)
     return model
 
 
@@ -239,7 +248,13 @@ def identify_languages(
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose text the model does not reject, with all their columns."""
+    """The rows of ``docs`` whose text the model does not reject, with all their columns.
+
+    Texts that are NULL or have no letters go. Of repeated rows all stay or all
+    go. A model that knows no language, as no text was labelled, rejects nothing.
+    """
+    if not model.languages:
+        return docs
     position = docs.columns.index(text_column)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -12,15 +12,17 @@ Signatures that cover few elements are shared by chance. Some more groups than
 necessary are made, so that each set can leave out the signatures that cover
 the fewest elements and still keep one in common with every similar set.
 
-Sets in which few elements occur anywhere else have no partner and are ruled
-out first, by a fixed slice of each set. Sets that share signatures are then
-compared exactly, in blocks of bounded size. Sets that are already known to be
-connected are not compared again.
+A set whose first elements, in one order for all, hardly occur anywhere else has
+no partner and is ruled out first. Sets that share signatures are then compared
+exactly: small groups in one task each, large ones by what sets them apart from
+what is usual in their group (see :func:`link_large_groups`), so that the work
+grows with the group and not with its pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -33,12 +35,9 @@ from cinetally.llm.components import connected_components
 from cinetally.llm.words import BASE, mixed, shingle_set, span_hashes
 from cinetally.sources.tables import stored_copy
 
-SLICE = 64  # least expected elements in a set's slice
-SHARED_SHARE = 0.25  # of the slice; a set with a partner falls below with a chance under 1e-12
-# Most elements and most sets that a block has on average.
-BLOCK_ELEMENTS = 1 << 18
-BLOCK_SETS = 1024
-ANCHORS = 8  # one in so many sets of a block is in all blocks of its group
+# Most elements and most sets of a group that one task compares.
+TASK_ELEMENTS = 1 << 18
+TASK_SETS = 1024
 
 
 def most_differences(size: int, other: int, percent: int) -> int:
@@ -50,9 +49,19 @@ def largest_partner(size: int, percent: int) -> int:
     return 100 * size // percent
 
 
-def slice_bits(size: int) -> int:
-    """How many leading zero bits an element needs to be in the slice of a set of this size."""
-    return max(0, (size // SLICE).bit_length() - 1)
+def first_elements(size: int, percent: int) -> tuple[int, int]:
+    """How many of a set's first elements to look up, and how many of them any similar set has among its own.
+
+    A similar set has at least ``c = percent * size / 100`` of the elements, so
+    of the first ``size - c + n`` at least ``n`` are shared. The same holds for
+    the other set with its own ``n``; the first shared elements are the same for
+    both, so as many as the smaller ``n`` are among the first of both. ``n`` is a
+    tenth of a set's size.
+    """
+    if most_differences(size, largest_partner(size, percent), percent) == 0:  # only equal sets are similar
+        return 0, 1
+    common = -(-percent * size // 100)
+    return size - common + max(1, size // 10), max(1, common // 10)
 
 
 def band_tops(limit: int) -> list[int]:
@@ -99,31 +108,33 @@ def set_signatures(elements: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate([band_signatures(elements, band, tops[band], percent) for band in bands])
 
 
-def linked_groups(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+def linked_groups(ids: np.ndarray, sizes: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that connect every set to all it is linked with, directly or through others here.
 
-    Each is a pair of an id and the least id that it reaches. Shared elements
-    are counted as a matrix product over those that occur more than once.
+    ``sets`` has the elements that set each apart from some common set (or all
+    of its elements), ``sizes`` their full sizes. Each link is a pair of an id and
+    the least id that it reaches. Shared elements are counted as a matrix product
+    over those that occur more than once.
     """
-    sizes = np.array([len(s) for s in sets])
+    apart = np.array([len(s) for s in sets])
     elements = np.concatenate(sets)
-    rows = np.repeat(np.arange(len(sets)), sizes)
+    rows = np.repeat(np.arange(len(sets)), apart)
     order = np.argsort(elements, kind="stable")
     elements, rows = elements[order], rows[order]
-    number = np.cumsum(np.append(0, elements[1:] != elements[:-1]))
-    common = np.bincount(number)[number] > 1
+    number = np.cumsum(np.append(False, elements[1:] != elements[:-1])) if len(elements) else rows
+    common = np.bincount(number)[number] > 1 if len(elements) else rows == 0
     rows, number = rows[common], number[common]
-    if not len(rows):
-        return []
-    number = np.cumsum(np.append(0, number[1:] != number[:-1]))
     shared = np.zeros((len(sets), len(sets)), np.float32)
-    width = max(1, (1 << 22) // len(sets))
-    for start in range(0, number[-1] + 1, width):
-        begin, end = np.searchsorted(number, [start, start + width])
-        matrix = np.zeros((len(sets), width), np.float32)
-        matrix[rows[begin:end], number[begin:end] - start] = 1
-        shared += matrix @ matrix.T
-    linked = (100 + percent) * shared.astype(np.int64) >= percent * (sizes[:, None] + sizes)
+    if len(rows):
+        number = np.cumsum(np.append(0, number[1:] != number[:-1]))
+        width = max(1, (1 << 22) // len(sets))
+        for start in range(0, number[-1] + 1, width):
+            begin, end = np.searchsorted(number, [start, start + width])
+            matrix = np.zeros((len(sets), width), np.float32)
+            matrix[rows[begin:end], number[begin:end] - start] = 1
+            shared += matrix @ matrix.T
+    differences = apart[:, None] + apart - 2 * shared.astype(np.int64)
+    linked = (100 + percent) * differences <= (100 - percent) * (sizes[:, None] + sizes)
     place = np.argsort(np.argsort(ids))
     reached = np.arange(len(ids))[place]
     while True:
@@ -155,27 +166,21 @@ def near_duplicates(
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Size and hash of every set, and its slice: the elements with the least hashes."""
+        """Size and hash of every set, its first elements, and how many of them a partner has."""
         for batch in batches:
             rows = []
             for text in batch.column(1):
                 elements = shingle_set(text.as_py(), size)
                 n = len(elements)
                 key = int(span_hashes(elements, np.array([0]), np.array([n])).view(np.int64)[0]) if n else 0
-                largest = largest_partner(n, percent)
-                within = [
-                    elements[: np.searchsorted(elements, np.uint64((1 << 64 - slice_bits(x)) - 1), "right")]
-                    for x in (n, largest)
-                ]
-                if most_differences(n, largest, percent) == 0:  # only equal sets are similar
-                    within = [elements[:0]] * 2
-                rows.append((n, key, within[0].view(np.int64).copy(), len(within[1])))
+                looked_up, shared = first_elements(n, percent)
+                rows.append((n, key, elements[:looked_up].view(np.int64).copy(), shared))
             kinds = [pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.int32()]
             columns = [pa.array(c, kind) for c, kind in zip(zip(*rows), kinds)] if rows else [pa.array([], k) for k in kinds]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["id", "n", "set_hash", "slice", "judged"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["id", "n", "set_hash", "first", "shared"])
 
     sets = stored_copy(
-        docs.mapInArrow(summarize, "id long, n int, set_hash long, slice array<bigint>, judged int"), "sets"
+        docs.mapInArrow(summarize, "id long, n int, set_hash long, first array<bigint>, shared int"), "sets"
     )
     # Equal sets form a class, for which its smallest id stands.
     classes = stored_copy(
@@ -194,12 +199,12 @@ def near_duplicates(
 
 def _similar_classes(docs: DataFrame, sets: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
     """Links between classes of equal sets that connect all similar ones."""
-    slices = sets.select("id", "set_hash", "judged", F.posexplode("slice").alias("place", "element"))
-    elsewhere = slices.groupBy("element").agg(F.min("set_hash").alias("low"), F.max("set_hash").alias("high"))
+    first = sets.select("id", "set_hash", "shared", F.explode("first").alias("element"))
+    elsewhere = first.groupBy("element").agg(F.min("set_hash").alias("low"), F.max("set_hash").alias("high"))
     elsewhere = stored_copy(elsewhere.where("low < high").select("element"), "shared-elements")
     partnered = (
-        slices.where("place < judged").join(elsewhere, "element").groupBy("id")
-        .agg(F.count("*").alias("shared"), F.first("judged").alias("judged")).where(F.col("shared") >= SHARED_SHARE * F.col("judged"))
+        first.join(elsewhere, "element").groupBy("id")
+        .agg(F.count("*").alias("found"), F.first("shared").alias("shared")).where("found >= shared")
     )
     wanted = stored_copy(classes.join(partnered.select("id"), "id", "left_semi").select("id"), "partnered-classes")
 
@@ -223,46 +228,102 @@ def _similar_classes(docs: DataFrame, sets: DataFrame, classes: DataFrame, size:
     meeting = stored_copy(meeting.select("signature", "hub"), "meeting-points")
     members = stored_copy(signed.join(meeting, "signature").select("hub", "id").distinct(), "members")
 
-    # A group with many elements is dealt over blocks. Some of its sets are in all of them and connect what is alike
-    # across blocks, so after one pass most of a group of near copies is known to be connected.
-    sized = members.join(full.select("id", (F.octet_length("elements") / 8).alias("size")), "id")
-    groups = stored_copy(sized.groupBy("hub").agg(_blocks(F.lit(True)).alias("blocks")), "groups")
-    in_all = F.pmod(F.xxhash64(F.lit(1), "id"), F.col("blocks") * ANCHORS) == 0
-    own_block = F.array(F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    placed = members.join(groups, "hub").select(
-        "hub", "id", F.explode(F.when(in_all, F.expr("sequence(0, blocks - 1)")).otherwise(own_block)).alias("block")
+    sized = members.join(full.select("id", (F.octet_length("elements") / 8).cast("int").alias("size")), "id")
+    small, large = _by_size(sized.withColumnRenamed("hub", "group"), F.col("size"))
+    large = large.join(full, "id").mapInArrow(_as_arrays, "group long, id long, size int, elements array<bigint>")
+    found = link_large_groups(stored_copy(large, "large-groups"), percent)
+    return _compare_each(small.join(full, "id"), percent).unionAll(found).distinct()
+
+
+def _as_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        elements = pa.array([np.frombuffer(e.as_py(), np.int64) for e in batch["elements"]], pa.list_(pa.int64()))
+        yield pa.RecordBatch.from_arrays([batch["group"], batch["id"], batch["size"], elements], ["group", "id", "size", "elements"])
+
+
+def _by_size(sets: DataFrame, elements: Column) -> tuple[DataFrame, DataFrame]:
+    """``sets`` of groups that one task can compare, and those of larger groups."""
+    groups = stored_copy(
+        sets.groupBy("group").agg(((F.sum(elements) > TASK_ELEMENTS) | (F.count("*") > TASK_SETS)).alias("large")), "groups"
     )
+    return sets.join(groups.where("NOT large").select("group"), "group"), sets.join(groups.where("large").select("group"), "group")
+
+
+def _compare_each(sets: DataFrame, percent: int) -> DataFrame:
+    """Links from comparing all sets of every group; ``elements`` as bytes or whole numbers."""
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        found = linked_groups(group["id"].to_numpy(), [np.frombuffer(e, np.uint64) for e in group["elements"]], percent)
+        elements = [np.frombuffer(e, np.int64) if isinstance(e, bytes) else np.asarray(e, np.int64) for e in group["elements"]]
+        found = linked_groups(group["id"].to_numpy(), group["size"].to_numpy().astype(np.int64), elements, percent)
         return pd.DataFrame(found, columns=["id", "least"]).astype("int64")
 
-    links = placed.join(full, "id").groupBy("hub", "block").applyInPandas(compare, "id long, least long")
-    known = stored_copy(connected_components(links.distinct()), "known-links")
+    return sets.select("group", "id", "size", "elements").groupBy("group").applyInPandas(compare, "id long, least long")
 
-    # Sets that are connected need not meet. In a group of several blocks, only those outside its largest connected part
-    # still have to be compared with all others.
-    large = groups.where("blocks > 1").select("hub")
-    dealt = sized.join(large, "hub").join(known, F.col("id") == F.col("node"), "left").select(
-        "hub", "id", "size", F.coalesce("component", "id").alias("component")
-    )
-    dealt = stored_copy(dealt, "large-groups")
-    largest = dealt.groupBy("hub", "component").count().groupBy("hub").agg(F.max_by("component", "count").alias("largest"))
-    dealt = dealt.join(largest, "hub").withColumn("apart", F.col("component") != F.col("largest"))
-    parts = dealt.groupBy("hub").agg(_blocks(F.col("apart")).alias("outside"), _blocks(~F.col("apart")).alias("inside"))
-    part = F.when(F.col("apart"), F.pmod(F.xxhash64("id"), F.col("outside"))).otherwise(
-        F.col("outside") + F.pmod(F.xxhash64("id"), F.col("inside"))
-    )
-    partners = F.when(F.col("apart"), F.expr("sequence(0, outside + inside - 1)")).otherwise(F.expr("sequence(0, outside - 1)"))
-    meetings = (
-        dealt.join(parts.where("outside > 0"), "hub").select("hub", "id", part.alias("part"), F.explode(partners).alias("other"))
-        .select("hub", "id", F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two"))
-    )
-    more = meetings.join(full, "id").groupBy("hub", "one", "two").applyInPandas(compare, "id long, least long")
-    return known.unionAll(more.distinct())
 
+def link_large_groups(sets: DataFrame, percent: int) -> DataFrame:
+    """Links that connect all similar sets within groups of any size; never compares all pairs of a large one.
+
+    ``sets`` has ``group``, ``id``, ``size`` and ``elements``. Each set is reduced
+    to its differences: the elements that only it or only the usual set of its
+    group has, which holds what more than half of the group's sets have. Two sets
+    without a common difference differ in all differences of both. If they are
+    similar all the same, each is also similar to the set for which
+    ``(100 + percent) * differences - (100 - percent) * size`` is least. So every
+    set is compared with that one.
 
-def _blocks(counted: Column) -> Column:
-    """How many blocks the counted sets of a group need, by their elements and by their number."""
-    elements = F.sum(F.when(counted, F.col("size")).otherwise(0)) / BLOCK_ELEMENTS
-    return F.ceil(F.greatest(elements, F.count_if(counted) / BLOCK_SETS)).cast("int")
+    All other similar sets have a difference in common. The sets with the same
+    difference form a new group, of at most half the size. As similar sets differ
+    in few elements, those that no other set of the group has use up most of what
+    is allowed; the first common one, rare ones first, is then among the next few
+    of both, and only these form groups. Groups of equal members are kept once,
+    and those whose sets are all connected already are left out.
+    """
+    found = []
+    while not sets.isEmpty():
+        members = sets.groupBy("group").agg(F.count("*").alias("sets"))
+        usual = (
+            sets.select("group", F.explode("elements").alias("element")).groupBy("group", "element").count()
+            .join(members, "group").where("2 * count > sets").groupBy("group").agg(F.collect_list("element").alias("usual"))
+        )
+        apart = sets.join(usual, "group", "left").withColumn("usual", F.coalesce("usual", F.array().cast("array<bigint>")))
+        apart = stored_copy(apart.withColumn("elements", _differences("elements", "usual")).drop("usual"), "differences")
+        weight = (100 + percent) * F.size("elements") - (100 - percent) * F.col("size")
+        nearest = apart.groupBy("group").agg(F.min_by(F.struct("id", "size", "elements"), F.struct(weight, "id")).alias("nearest"))
+        fits = (100 + percent) * F.size(_differences("elements", "nearest.elements")) <= (100 - percent) * (F.col("size") + F.col("nearest.size"))
+        compared = stored_copy(
+            apart.join(nearest, "group").select("group", "id", "size", "elements", F.col("nearest.id").alias("nearest"), fits.alias("linked")),
+            "compared",
+        )
+        found.append(compared.where("linked AND id <> nearest").select("id", F.col("nearest").alias("least")))
+
+        most = F.floor((100 - percent) * (F.col("size") + F.floor(100 * F.col("size") / percent)) / (100 + percent)).cast("int")
+        each = compared.select("group", "id", "linked", F.size("elements").alias("apart"), most.alias("most"), F.explode("elements").alias("element"))
+        shared = each.groupBy("group", "element").agg(F.count("*").alias("sets")).where("sets > 1")
+        rare_first = F.sort_array(F.collect_list(F.struct("sets", "element"))).alias("shared")
+        few = (
+            each.join(shared, ["group", "element"]).groupBy("group", "id", "linked", "apart", "most").agg(rare_first)
+            .withColumn("alone", F.col("apart") - F.size("shared")).where("alone <= most")
+        )
+        sharing = stored_copy(
+            few.select("group", "id", "linked", "alone", "most", F.explode(F.expr("slice(shared.element, 1, most - alone + 1)")).alias("element")),
+            "common-differences",
+        )
+        # What two sets have alone adds up, so a set leaves a group in which all have too much for it.
+        least = sharing.groupBy("group", "element").agg(F.min("alone").alias("least"))
+        sharing = sharing.join(least, ["group", "element"]).where("alone + least <= most").drop("alone", "most", "least")
+        marks = [F.bit_xor(F.xxhash64(F.lit(i), "id")).alias(f"mark{i}") for i in range(2)]
+        groups = (
+            sharing.groupBy("group", "element").agg(F.count("*").alias("sets"), F.count_if(~F.col("linked")).alias("open"), *marks)
+            .where("sets > 1 AND open > 0").groupBy("group", "sets", "mark0", "mark1").agg(F.min("element").alias("element"))
+        )
+        groups = stored_copy(groups.select("group", "element", F.monotonically_increasing_id().alias("next")), "next-groups")
+        chosen = sharing.join(groups, ["group", "element"]).select("group", "id", "next")
+        regrouped = chosen.join(compared, ["group", "id"]).select(F.col("next").alias("group"), "id", "size", "elements")
+        small, large = _by_size(stored_copy(regrouped, "regrouped"), F.size("elements"))
+        found.append(stored_copy(_compare_each(small, percent), "compared-groups"))
+        sets = stored_copy(large, "large-groups")
+    return reduce(DataFrame.unionAll, found, sets.selectExpr("id", "id AS least").limit(0))
+
+
+def _differences(one: str, other: str) -> Column:
+    return F.concat(F.array_except(one, other), F.array_except(other, one))

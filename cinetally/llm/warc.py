@@ -30,6 +30,7 @@ from cinetally.sources.tables import stored_copy
 
 MAGIC = b"\x1f\x8b\x08"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+HEADER = b"WARC/1."
 READ_BYTES = 1 << 20
 
 RECORD_SCHEMA = (
@@ -125,50 +126,73 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
     pages.select("page_id", "url", "payload", "refers_to").mapInArrow(write, "records long").agg(F.sum("records")).collect()
 
 
+def begun_member(source: pa.NativeFile, buffer: bytes) -> tuple[zlib.decompressobj, bytes, bytes, bytes]:
+    """Decompress what may be a gzip member at the start of ``buffer``, until it shows whether it is a record.
+
+    Returns the decompressor, its output so far (empty if this is no gzip
+    member), the input it has not used yet, and ``buffer`` with all that had to
+    be read.
+    """
+    unpacker, data, packed = zlib.decompressobj(31), b"", buffer
+    while len(data) < len(HEADER) and not unpacker.eof:
+        if not packed:
+            packed = source.read(READ_BYTES)
+            buffer += packed
+            if not packed:
+                break
+        try:
+            data += unpacker.decompress(packed, 4096)
+        except zlib.error:
+            return unpacker, b"", b"", buffer
+        packed = unpacker.unconsumed_tail
+    return unpacker, data, packed, buffer
+
+
 def records_in_range(source: pa.NativeFile, start: int, end: int) -> Iterator[tuple]:
-    """The records of an archive that begin in ``[start, end)``."""
+    """The records of an archive that begin in ``[start, end)``.
+
+    Where one record ends the next must begin. This is also checked for the
+    first record after ``end``, so that damage on the border of two ranges shows.
+    """
     source.seek(start)
     buffer, offset = b"", start  # the bytes from offset on
-    while offset < end:
+    certain = start == 0  # whether a record must begin here
+    while certain or offset < end:
         if len(buffer) < len(MAGIC):
             buffer += source.read(READ_BYTES)
-        found = buffer.find(MAGIC)
-        if found < 0:
-            more = source.read(READ_BYTES)
-            if not more:
+        if certain and not buffer:
+            return
+        if not certain:
+            found = buffer.find(MAGIC)
+            if found < 0:
+                more = source.read(READ_BYTES)
+                if not more:
+                    return
+                kept = buffer[-(len(MAGIC) - 1):]
+                offset += len(buffer) - len(kept)
+                buffer = kept + more
+                continue
+            buffer, offset = buffer[found:], offset + found
+            if offset >= end:
                 return
-            kept = buffer[-(len(MAGIC) - 1):]
-            offset += len(buffer) - len(kept)
-            buffer = kept + more
+        unpacker, data, packed, buffer = begun_member(source, buffer)
+        if not data.startswith(HEADER):
+            if certain or data and not unpacker.eof and HEADER.startswith(data):
+                raise ValueError(f"the archive is damaged at byte {offset}: no whole record begins there")
+            buffer, offset = buffer[1:], offset + 1  # these three bytes stood inside compressed data
             continue
-        buffer, offset = buffer[found:], offset + found
         if offset >= end:
             return
-        unpacker, data, packed = zlib.decompressobj(31), b"", buffer
-        try:
-            pieces = [unpacker.decompress(packed, 4096)]
-            while not pieces[0] and not unpacker.eof:
-                packed = source.read(READ_BYTES)
-                if not packed:
-                    break
-                buffer += packed
-                pieces = [unpacker.decompress(packed, 4096)]
-            if not pieces[0].startswith(b"WARC/1."):
-                raise zlib.error("no WARC header")
-            pieces.append(unpacker.decompress(unpacker.unconsumed_tail))
-            while not unpacker.eof:
-                packed = source.read(READ_BYTES)
-                if not packed:
-                    raise EOFError(f"the archive ends inside the record at byte {offset}")
-                buffer += packed
-                pieces.append(unpacker.decompress(packed))
-            data = b"".join(pieces)
-        except zlib.error:  # these three bytes stood inside compressed data
-            buffer, offset = buffer[1:], offset + 1
-            continue
-        yield parse_record(data)
+        pieces = [data, unpacker.decompress(packed)]
+        while not unpacker.eof:
+            packed = source.read(READ_BYTES)
+            if not packed:
+                raise EOFError(f"the archive ends inside the record at byte {offset}")
+            buffer += packed
+            pieces.append(unpacker.decompress(packed))
+        yield parse_record(b"".join(pieces))
         offset += len(buffer) - len(unpacker.unused_data)
-        buffer = unpacker.unused_data
+        buffer, certain = unpacker.unused_data, True
 
 
 def read_archives(spark: SparkSession, folder: str, range_bytes: int = 8 << 20) -> DataFrame:

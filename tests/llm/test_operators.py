@@ -6,10 +6,14 @@ import hashlib
 import itertools
 import random
 import re
+import zlib
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from cinetally.llm import set_join
+from cinetally.llm import set_join, warc
 from cinetally.llm.fingerprints import edited, fingerprint_texts
 from cinetally.llm.language import identify_languages, keep_identified, learn_languages
 from cinetally.llm.licenses import BASE_TEMPLATES, NOTICE_TEMPLATES, NoticeScanner, TokenAutomaton, notice_words, scan_licenses
@@ -69,11 +73,10 @@ def test_near_duplicates_match_all_pairs(docs, texts):
     assert found == groups_by_all_pairs({3 * i + 1: t for i, t in enumerate(texts)})
 
 
-@pytest.mark.parametrize("anchors", [1, 1000])
-def test_large_groups_are_compared_in_blocks(spark, monkeypatch, anchors):
+@pytest.mark.parametrize("most", [4, 20])
+def test_large_groups_are_split_by_common_differences(spark, monkeypatch, most):
     """Made-up near copies, of which many are only linked through others, and short texts that begin alike."""
-    monkeypatch.setattr(set_join, "BLOCK_SETS", 4)
-    monkeypatch.setattr(set_join, "ANCHORS", anchors)
+    monkeypatch.setattr(set_join, "TASK_SETS", most)
     rng = random.Random(8)
     texts, copy = {}, words(rng, 120)
     for i in range(60):
@@ -86,6 +89,45 @@ def test_large_groups_are_compared_in_blocks(spark, monkeypatch, anchors):
     assert found == groups_by_all_pairs(texts)
 
 
+def test_a_group_of_unlinked_near_copies_takes_rows_in_proportion(spark, monkeypatch):
+    """Made-up copies of one text with some words changed in each: most are unlike each other, all like the original."""
+    monkeypatch.setattr(set_join, "TASK_SETS", 50)
+    rows, store = {}, set_join.stored_copy
+
+    def counted(df, label):
+        stored = store(df, label)
+        rows[label] = rows.get(label, 0) + stored.count()
+        return stored
+
+    monkeypatch.setattr(set_join, "stored_copy", counted)
+    rng, texts, n = random.Random(6), {}, 600
+    base = words(rng, 150)
+    for i in range(n):
+        copy = list(base)
+        for place in rng.sample(range(150), rng.randrange(1, 9)):
+            copy[place] = f"edit{rng.randrange(10**6)}"
+        texts[i] = " ".join(copy)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates(docs).collect()}
+    sets = [set_join.shingle_set(t, 5).astype("int64") for t in texts.values()]
+    links = set_join.linked_groups(np.arange(n), np.array([len(s) for s in sets]), sets, 80)
+    assert found == {i: i for i in range(n)} | dict(links)
+    # A set joins a new group for at most every allowed difference and one more.
+    assert 0 < rows["regrouped"] <= (set_join.most_differences(146, 146, 80) + 1) * rows["large-groups"]
+
+
+def test_linked_sets_pass_the_look_up_of_first_elements():
+    rng = random.Random(1)
+    for size in [*range(1, 40), 100, 333]:
+        for _ in range(40):
+            one = set(rng.sample(range(10**6), size))
+            other = set(rng.sample(sorted(one), len(one) - rng.randrange(0, size // 5 + 1))) | set(rng.sample(range(10**6), rng.randrange(0, size // 4 + 1)))
+            if one == other or 100 * len(one & other) < 80 * len(one | other):
+                continue
+            (looked_up, shared), (others, _) = (set_join.first_elements(len(s), 80) for s in (one, other))
+            assert len({*sorted(one)[:looked_up]} & {*sorted(other)[:others]}) >= shared
+
+
 @pytest.mark.parametrize("window", [4, 35])
 def test_repeats_match_counting_every_window(docs, texts, window):
     found = {r.doc_id: r for r in summarize_repeats(docs, window).collect()}
@@ -164,6 +206,18 @@ def test_languages(spark):
     assert not learn_languages(docs.where("lang IS NULL")).languages
 
 
+def test_only_letters_and_labels_count(spark):
+    rng = random.Random(4)
+    rows = [(i, " ".join(words(rng, 20)) if i % 2 else "wort für wort " * (1 + i % 9), ("en", "de")[i % 2 == 0]) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model, renumbered = learn_languages(docs), learn_languages(docs.selectExpr("doc_id * 31 + 7 AS doc_id", "text", "lang", "'x' AS extra"))
+    assert (model.centroids == renumbered.centroids).all() and (model.limits == renumbered.limits).all()
+    odd = spark.createDataFrame([(i, t) for i, t in enumerate(["½ ²", "Ⅷ ½x", "一二", "٣", "_"])], "doc_id long, text string")
+    assert [r.lang_pred == "und" for r in sorted(identify_languages(odd, model).collect())] == [True, False, False, True, True]
+    unlabelled = learn_languages(docs.withColumn("lang", F.lit(None).cast("string")))
+    assert keep_identified(docs, unlabelled).count() == 200
+
+
 def test_texts_in_an_unlearned_language_of_the_same_script_are_rejected(spark):
     """Made-up languages: the third shares half of its syllables with the first and is not learned."""
     rng = random.Random(4)
@@ -227,6 +281,38 @@ def test_archives_round_trip_in_small_ranges(spark, workdir):
     assert found[5].payload == rows[4][2].encode() and found[3].payload_bytes == len("<p>é</p>".encode())
 
 
+def archive(*sizes):
+    """One archive of made-up records, and where each begins."""
+    rng, packed = random.Random(3), []
+    for i, size in enumerate(sizes):
+        packed.append(warc.record(i, f"http://x/{i}", rng.randbytes(size), None, "2024-01-01T00:00:00Z"))
+    return b"".join(packed), [sum(map(len, packed[:i])) for i in range(len(packed) + 1)]
+
+
+def read_all(data, range_bytes):
+    ranges = [(s, min(len(data), s + range_bytes)) for s in range(0, len(data), range_bytes)]
+    return [r[0] for start, end in ranges for r in warc.records_in_range(pa.BufferReader(data), start, end)]
+
+
+def test_records_are_found_wherever_a_read_ends(monkeypatch):
+    data, _ = archive(0, 5, 3000, 40, 0, 700)
+    for read_bytes in [*range(1, 60), 333, 1000]:
+        monkeypatch.setattr(warc, "READ_BYTES", read_bytes)
+        for range_bytes in (97, 1000, len(data)):
+            assert read_all(data, range_bytes) == [0, 1, 2, 3, 4, 5]
+
+
+@pytest.mark.parametrize("range_bytes", [150, 1 << 20])
+def test_damaged_and_cut_off_records_fail(range_bytes):
+    data, starts = archive(200, 3000, 100)
+    for cut in (starts[1] + 1, starts[1] + 12, starts[1] + 30, starts[2] - 1, len(data) - 1):
+        with pytest.raises((ValueError, EOFError)):
+            read_all(data[:cut], range_bytes)
+    for place in (starts[1], starts[1] + 15, starts[2] + 1, starts[2] - 2):
+        with pytest.raises((ValueError, EOFError, zlib.error)):
+            read_all(data[:place] + bytes([data[place] ^ 255]) + data[place + 1 :], range_bytes)
+
+
 def test_archives_keep_every_row_without_or_with_a_repeated_id(spark, workdir):
     rows = [(None, "a"), (1, "a"), (2, "a"), (2, "a"), (2, "b"), (None, None)]
     pages = spark.createDataFrame(rows, "page_id long, html string").selectExpr("*", "'u' AS url", "'x' AS payload", "'y' AS digest")

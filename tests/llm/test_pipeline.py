@@ -14,7 +14,7 @@ def test_one_row_stays_of_every_group_of_near_duplicates(spark):
     rows += [(None, text("b")), (None, text("b")), (None, text("c"))]
     rows += [(3, text("d")), (4, text("d") + " more"), (4, text("e"))]
     rows += [(5, ""), (5, ""), (None, None)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'en' AS lang", "'s' AS source")
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'en' AS lang", "'s' AS source", "7 AS key0", "8 AS id", "9 AS component_id", "doc_id AS doc")
     kept = corpus_pipeline.without_near_duplicates(spark, docs, "")
     assert kept.columns == docs.columns
     expected = [(1, text("a")), (None, text("b")), (None, text("c")), (3, text("d")), (4, text("e")), (5, ""), (5, ""), (None, None)]
