@@ -29,19 +29,22 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -
 
     Ids may be missing, repeated, or shared by different texts, so id and text
     together tell documents apart. Of rows equal in both, one stays. Texts
-    without words are in no group and all stay.
+    without words are in no group and all stay. Columns may have any names.
     """
-    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
-    groups = near_duplicates(keyed, id_column="row_key").where("n_shingles > 0").select("row_key", "component_id").distinct()
-    rows = keyed.groupBy("row_key", "doc_id").agg(F.count("*").alias("copies"))
-    members = stored_copy(groups.join(rows, "row_key"), "near-duplicates")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
-    chosen = stored_copy(members.groupBy("component_id").agg(F.min_by("row_key", order).alias("row_key")), "chosen-rows")
-    extra = stored_copy(members.join(chosen, "row_key", "left_anti").select("row_key"), "extra-rows")
-    copied = stored_copy(members.where("copies > 1").select("row_key"), "copied-rows")
-    kept = keyed.join(extra, "row_key", "left_anti")
-    one_each = kept.join(copied, "row_key", "left_semi").dropDuplicates(["row_key"])
-    return kept.join(copied, "row_key", "left_anti").unionByName(one_each).select(docs.columns)
+    keys = [F.xxhash64(F.lit(i), "doc_id", "text").alias(f"key{i}") for i in range(2)]
+    keyed = docs.select(F.struct("*").alias("doc"), *keys)
+    texts = keyed.select(F.col("key0").alias("id"), F.col("doc.text").alias("text"))
+    groups = near_duplicates(texts, id_column="id").where("n_shingles > 0").select(F.col("id").alias("key0"), "component_id").distinct()
+    rows = keyed.groupBy("key0", "key1", F.col("doc.doc_id").alias("doc_id")).agg(F.count("*").alias("copies"))
+    members = stored_copy(groups.join(rows, "key0"), "near-duplicates")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "key0", "key1")
+    chosen = stored_copy(members.groupBy("component_id").agg(F.min_by(F.struct("key0", "key1"), order).alias("key")).select("key.*"), "chosen-rows")
+    both = ["key0", "key1"]
+    extra = stored_copy(members.join(chosen, both, "left_anti").select(both), "extra-rows")
+    copied = stored_copy(members.where("copies > 1").select(both), "copied-rows")
+    kept = keyed.join(extra, both, "left_anti")
+    one_each = kept.join(copied, both, "left_semi").dropDuplicates(both)
+    return kept.join(copied, both, "left_anti").unionByName(one_each).select("doc.*")
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
