@@ -22,7 +22,7 @@ from cinetally.functions import (
     split_fields,
     strip_quotes,
 )
-from cinetally.plans import insights, reports, tastes
+from cinetally.plans import history, insights, reports, tastes, title_matches
 from cinetally.plans.validation import data_lines, invalid_catalog_lines, invalid_review_lines
 from cinetally.sources.files import fresh_scratch_path
 from cinetally.sources.report_text import write_popularity_text as write_popularity_lines
@@ -34,6 +34,7 @@ from cinetally.sources.tables import (
     read_table,
     review_totals_table,
     reviews_table,
+    stored_copy,
 )
 
 logger = logging.getLogger(__name__)
@@ -237,12 +238,46 @@ def leniency_adjusted_ratings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recommend_movies(spark: SparkSession, folder: str) -> DataFrame:
-    """Ten unseen movies for every reviewer; logs how well such predictions hold on ratings held out of learning."""
+    """Ten unseen movies for every reviewer; reports how well such predictions hold on ratings held out of learning."""
     reviews = read_table(spark, folder, "reviews", "user_id", "movie_id", "rating")
-    logger.info("prediction error on held-out ratings: %s", tastes.prediction_error(reviews).first().asDict())
+    logger.warning("prediction error on held-out ratings: %s", tastes.prediction_error(reviews).first().asDict())
     return tastes.recommend_movies(reviews)
 
 
 def prediction_error(spark: SparkSession, folder: str) -> DataFrame:
     """How far predicted ratings are from ratings held out of learning."""
     return tastes.prediction_error(read_table(spark, folder, "reviews", "user_id", "movie_id", "rating"))
+
+
+# --- the review log over time ----------------------------------------------------
+
+
+def rating_before_review(spark: SparkSession, folder: str) -> DataFrame:
+    """Every review beside the average that its movie had just before."""
+    return history.rating_before_review(_review_log(spark, folder))
+
+
+def reviewer_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every reviewer's ratings in spells between pauses of more than seven days."""
+    return history.reviewer_sessions(_review_log(spark, folder))
+
+
+def reviewers_per_period(spark: SparkSession, folder: str) -> DataFrame:
+    """About how many people reviewed each movie in each month, quarter and year, from a stored table of daily sketches."""
+    daily = stored_copy(history.daily_reviewers(_review_log(spark, folder)), "daily-reviewers")
+    return history.reviewers_per_period(daily)
+
+
+def reviewer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each month's new reviewers still review in the months that follow."""
+    return history.reviewer_retention(_review_log(spark, folder))
+
+
+def genre_year_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews and reviewers per genre and year, with subtotals."""
+    return history.genre_year_totals(read_table(spark, folder, "movies", "movie_id", "genres"), _review_log(spark, folder))
+
+
+def near_equal_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """Movies whose titles are equal or differ by one typing error, in groups."""
+    return title_matches.near_equal_titles(movies_table(spark, folder))
