@@ -26,13 +26,12 @@ from functools import reduce
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinetally.llm.components import connected_components
 from cinetally.llm.words import BASE, mixed, shingle_set, span_hashes
+from cinetally.operators.components import connected_components
 from cinetally.sources.tables import stored_copy
 
 # Most elements and most sets of a group that one task compares.
@@ -168,16 +167,23 @@ def near_duplicates(
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Size and hash of every set, its first elements, and how many of them a partner has."""
         for batch in batches:
-            rows = []
+            sizes, keys, needed, first = [], [], [], [np.zeros(0, np.uint64)]
             for text in batch.column(1):
                 elements = shingle_set(text.as_py(), size)
                 n = len(elements)
-                key = int(span_hashes(elements, np.array([0]), np.array([n])).view(np.int64)[0]) if n else 0
                 looked_up, shared = first_elements(n, percent)
-                rows.append((n, key, elements[:looked_up].view(np.int64).copy(), shared))
-            kinds = [pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.int32()]
-            columns = [pa.array(c, kind) for c, kind in zip(zip(*rows), kinds)] if rows else [pa.array([], k) for k in kinds]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["id", "n", "set_hash", "first", "shared"])
+                sizes.append(n)
+                keys.append(span_hashes(elements, np.array([0]), np.array([n])).view(np.int64)[0] if n else 0)
+                needed.append(shared)
+                first.append(elements[:looked_up])
+            ends = np.cumsum([len(f) for f in first]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column(0), pa.array(sizes, pa.int32()), pa.array(keys, pa.int64()),
+                    pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(first).view(np.int64))), pa.array(needed, pa.int32()),
+                ],
+                ["id", "n", "set_hash", "first", "shared"],
+            )
 
     sets = stored_copy(
         docs.mapInArrow(summarize, "id long, n int, set_hash long, first array<bigint>, shared int"), "sets"
@@ -227,6 +233,11 @@ def _similar_classes(docs: DataFrame, sets: DataFrame, classes: DataFrame, size:
     meeting = signed.groupBy("signature").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last")
     meeting = stored_copy(meeting.select("signature", "hub"), "meeting-points")
     members = stored_copy(signed.join(meeting, "signature").select("hub", "id").distinct(), "members")
+    # A hub has often met a smaller one. If all of its group are there too, the group is not needed.
+    above = members.groupBy("id").agg(F.min("hub").alias("above")).where("above < id").withColumnRenamed("id", "hub")
+    there = members.select(F.col("hub").alias("above"), "id", F.lit(1).alias("met"))
+    needed = members.join(above, "hub").join(there, ["above", "id"], "left").groupBy("hub").agg((F.count("met") == F.count("*")).alias("covered"))
+    members = stored_copy(members.join(needed.where("covered").select("hub"), "hub", "left_anti"), "needed-members")
 
     sized = members.join(full.select("id", (F.octet_length("elements") / 8).cast("int").alias("size")), "id")
     small, large = _by_size(sized.withColumnRenamed("hub", "group"), F.col("size"))
@@ -252,12 +263,12 @@ def _by_size(sets: DataFrame, elements: Column) -> tuple[DataFrame, DataFrame]:
 def _compare_each(sets: DataFrame, percent: int) -> DataFrame:
     """Links from comparing all sets of every group; ``elements`` as bytes or whole numbers."""
 
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        elements = [np.frombuffer(e, np.int64) if isinstance(e, bytes) else np.asarray(e, np.int64) for e in group["elements"]]
-        found = linked_groups(group["id"].to_numpy(), group["size"].to_numpy().astype(np.int64), elements, percent)
-        return pd.DataFrame(found, columns=["id", "least"]).astype("int64")
+    def compare(group: pa.Table) -> pa.Table:
+        elements = [np.frombuffer(e.as_buffer(), np.int64) if e.type == pa.binary() else e.values.to_numpy() for e in group["elements"]]
+        found = np.array(linked_groups(group["id"].to_numpy(), group["size"].to_numpy().astype(np.int64), elements, percent), np.int64)
+        return pa.table(dict(zip(("id", "least"), found.reshape(-1, 2).T)))
 
-    return sets.select("group", "id", "size", "elements").groupBy("group").applyInPandas(compare, "id long, least long")
+    return sets.select("group", "id", "size", "elements").groupBy("group").applyInArrow(compare, "id long, least long")
 
 
 def link_large_groups(sets: DataFrame, percent: int) -> DataFrame:
