@@ -6,42 +6,31 @@ query with any vector in a box is at most the sum, over the dimensions, of the
 larger product with the box's two sides. Nodes are visited best bound first
 until no open bound reaches the query's k-th best score.
 
-Every query first searches one shard; the k-th score found there goes along to
-all other shards, where it rules out most boxes from the start.
+Shards are blocks of near neighbours (see :mod:`~cinetally.llm.vector_blocks`).
+Every query first searches the shard that promises most. The k-th score found
+there goes along to the other shards, and only to those whose root box can reach
+it. A shard's tree is built once, whatever the number of queries.
 """
 
 from __future__ import annotations
 
 import heapq
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinetally.llm.vector_blocks import HIGHEST, LOWEST, as_matrix, block_boxes, curve_blocks, requests, search_blocks, whole_numbers
 from cinetally.sources.tables import stored_copy
 
 SHARD_ROWS = 8192
-QUERY_ROWS = 2048
 LEAF_ROWS = 128
 
 RESULT_SCHEMA = "query_id long, vec_id long, score long"
 
 
-def whole_numbers(vector: Column, scale: int) -> Column:
-    """``floor(scale * x)`` of every component as long; NULL unless all are finite."""
-    usable = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return F.when(usable, F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
-
-
-def as_matrix(vectors: pd.Series, width: int) -> np.ndarray:
-    """Rows padded with zeros to ``width``: float64, or int64 where sums could pass 2^53."""
-    matrix = np.zeros((len(vectors), width), np.int64)
-    for row, vector in zip(matrix, vectors):
-        row[: len(vector)] = vector
-    return matrix.astype(np.float64) if np.abs(matrix.astype(np.float64)).max(initial=0) < 2**22 else matrix
-
-
 class BoxTree:
     """A KD-tree over rows of a matrix; every node has the bounding box of its rows."""
 
@@ -72,20 +61,22 @@ class BoxTree:
         return np.maximum(queries, 0) @ self.high.T + np.minimum(queries, 0) @ self.low.T
 
 
-def search_shard(vectors: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataFrame:
-    """The best ``k`` vectors of one shard for each query, but none below its ``least`` score.
+def search_shard(vectors: pd.DataFrame, k: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """A function that finds the best ``k`` vectors of one shard for each of its queries, but none below ``low``.
 
     Equal scores go to smaller ids. A query never finds its own id.
     """
-    found: list[tuple[int, int, int]] = []
-    if len(vectors) and len(queries):
-        width = max(vectors["vector"].map(len).max(), queries["vector"].map(len).max())
-        vectors = vectors.sort_values("vec_id")
-        ids, matrix = vectors["vec_id"].to_numpy(), as_matrix(vectors["vector"], width)
-        points = as_matrix(queries["vector"], width)
-        tree = BoxTree(matrix)
-        bounds = tree.bounds(points)
-        for query_id, point, bound, least in zip(queries["query_id"], points, bounds, queries["least"]):
+    vectors = vectors.sort_values("id")
+    width = int(vectors["vector"].map(len).max()) if len(vectors) else 0
+    ids, matrix = vectors["id"].to_numpy(), as_matrix(vectors["vector"], width)
+    tree = BoxTree(matrix) if len(vectors) else None
+
+    def find(queries: pd.DataFrame) -> pd.DataFrame:
+        found: list[tuple[int, int, int]] = []
+        # What a query has beyond the shard's longest vector meets zeros only.
+        points = as_matrix(queries["vector"], max(width, int(queries["vector"].map(len).max())))[:, :width]
+        bounds = tree.bounds(points) if tree else []
+        for query_id, point, bound, (least,) in zip(queries["id"], points, bounds, queries["low"]):
             best: list[tuple[int, int]] = []  # (score, -id), the worst first
             open_nodes = [(-bound[0], 0)]
             while open_nodes and -open_nodes[0][0] >= max(least, best[0][0] if len(best) == k else least):
@@ -106,7 +97,9 @@ def search_shard(vectors: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.Dat
                     elif item > best[0]:
                         heapq.heapreplace(best, item)
             found += [(query_id, -negative, score) for score, negative in best]
-    return pd.DataFrame(found, columns=["query_id", "vec_id", "score"]).astype("int64")
+        return pd.DataFrame(found, columns=["query_id", "vec_id", "score"]).astype("int64")
+
+    return find
 
 
 def top_by_inner_product(
@@ -116,6 +109,7 @@ def top_by_inner_product(
     scale: int = 256,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
+    shard_rows: int = SHARD_ROWS,
 ) -> DataFrame:
     """For each row of ``queries``, the ``k`` rows of ``vectors`` with the highest inner product.
 
@@ -126,39 +120,29 @@ def top_by_inner_product(
     component or have no id take no part on either side; shorter vectors count as
     padded with zeros. A repeated row is a candidate each time, and a query once.
     Other columns are ignored.
-
-    Vectors are dealt over shards of about ``SHARD_ROWS`` and queries over
-    blocks of about ``QUERY_ROWS``; a task searches one shard for one block.
     """
 
-    def usable(df: DataFrame, name: str) -> DataFrame:
-        whole = df.select(F.col(id_column).cast("long").alias(name), whole_numbers(F.col(vector_column), scale).alias("vector"))
-        return whole.where(F.col("vector").isNotNull() & F.col(name).isNotNull())
-
-    vectors = stored_copy(usable(vectors, "vec_id"), "search-vectors")
-    queries = stored_copy(usable(queries, "query_id").distinct(), "search-queries")
-    shards = max(1, -(-vectors.count() // SHARD_ROWS))
-    blocks = max(1, -(-queries.count() // QUERY_ROWS))
-    vectors = vectors.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)))
-    queries = queries.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)))
-    every_block = vectors.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<bigint>")))
-
-    def search(found_by: DataFrame) -> DataFrame:
-        return (
-            every_block.groupBy("shard", "block").cogroup(found_by.groupBy("shard", "block"))
-            .applyInPandas(lambda v, q: search_shard(v, q, k), RESULT_SCHEMA)
+    def usable(df: DataFrame) -> DataFrame:
+        named = df.select(
+            F.col(id_column).cast("long").alias("id"), F.lit(0).cast("long").alias("label"), whole_numbers(F.col(vector_column), scale).alias("vector")
         )
+        return named.dropna()
+
+    shards = curve_blocks(usable(vectors), shard_rows)
+    boxes = block_boxes(shards)
+    queries = stored_copy(usable(queries).distinct(), "search-queries")
+    any_score = queries.select("*", F.array(F.lit(LOWEST)).alias("low"), F.array(F.lit(HIGHEST)).alias("high"))
+
+    def search(requested: DataFrame) -> DataFrame:
+        return search_blocks(shards, requested, lambda shard: search_shard(shard, k), RESULT_SCHEMA)
+
+    def best(found: DataFrame) -> DataFrame:
+        ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        return found.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k)
 
-    lowest = F.lit(float("-inf"))
-    home = F.pmod(F.col("block"), F.lit(shards))
-    first = stored_copy(search(queries.withColumn("shard", home).withColumn("least", lowest)), "first-shard")
+    first = stored_copy(search(requests(any_score, boxes, first=True)), "first-shard")
     # A query that found k candidates needs no others below the worst of them.
-    least = first.groupBy("query_id").agg(F.when(F.count("*") >= k, F.min("score")).alias("least"))
-    others = (
-        queries.join(least, "query_id", "left").withColumn("least", F.coalesce(F.col("least").cast("double"), lowest))
-        .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)).cast("array<bigint>")))
-        .where(F.col("shard") != home)
-    )
-    ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    found = first.unionAll(search(others)).withColumn("rank", F.row_number().over(ranked))
-    return found.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    least = best(first).where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.array("score").alias("least"))
+    narrowed = any_score.join(least, "id", "left").withColumn("low", F.coalesce("least", "low")).drop("least")
+    others = search(requests(stored_copy(narrowed, "narrowed-queries"), boxes, first=False))
+    return best(first.unionAll(others)).select("query_id", "rank", "vec_id", "score")

@@ -343,7 +343,8 @@ def test_documents_without_or_with_repeated_ids(spark):
     assert pack(docs).count() == 5  # a row without words has no pieces
 
 
-def test_search_matches_brute_force(spark):
+@pytest.mark.parametrize("shard_rows", [60, 8192])
+def test_search_matches_brute_force(spark, shard_rows):
     rng = random.Random(3)
     rows = [(i, [rng.uniform(-1, 1) for _ in range(6)]) for i in range(700)] + [(700 + i, [0.5] * 6) for i in range(9)]
     rows += [(800, None), (801, [1.0, None]), (802, [float("nan")] * 6), (803, [float("inf")] * 6)]
@@ -353,7 +354,7 @@ def test_search_matches_brute_force(spark):
     for q in range(0, 709, 50):
         scores = sorted((-sum(a * b for a, b in zip(whole[q], v)), i) for i, v in whole.items() if i != q)
         expected += [(q, r + 1, i, -s) for r, (s, i) in enumerate(scores[:5])]
-    found = top_by_inner_product(vectors, vectors.where("vec_id % 50 = 0")).collect()
+    found = top_by_inner_product(vectors, vectors.where("vec_id % 50 = 0"), shard_rows=shard_rows).collect()
     assert sorted(map(tuple, found)) == expected
 
 
