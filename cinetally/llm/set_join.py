@@ -239,9 +239,14 @@ def _similar_classes(docs: DataFrame, sets: DataFrame, classes: DataFrame, size:
     needed = members.join(above, "hub").join(there, ["above", "id"], "left").groupBy("hub").agg((F.count("met") == F.count("*")).alias("covered"))
     members = stored_copy(members.join(needed.where("covered").select("hub"), "hub", "left_anti"), "needed-members")
 
-    sized = members.join(full.select("id", (F.octet_length("elements") / 8).cast("int").alias("size")), "id")
-    small, large = _by_size(sized.withColumnRenamed("hub", "group"), F.col("size"))
-    large = large.join(full, "id").mapInArrow(_as_arrays, "group long, id long, size int, elements array<bigint>")
+    # Sets that share a signature are of similar size, so the hub's tells how many elements its group has.
+    sizes = full.select(F.col("id").alias("hub"), (F.octet_length("elements") / 8).alias("size"))
+    groups = members.groupBy("hub").agg(F.count("*").alias("sets")).join(sizes, "hub")
+    small, large = _by_size(
+        members.withColumnRenamed("hub", "group"), groups.select(F.col("hub").alias("group"), "sets", (F.col("sets") * F.col("size")).alias("elements"))
+    )
+    full = full.withColumn("size", (F.octet_length("elements") / 8).cast("int"))
+    large = large.join(full, "id").select("group", "id", "size", "elements").mapInArrow(_as_arrays, "group long, id long, size int, elements array<bigint>")
     found = link_large_groups(stored_copy(large, "large-groups"), percent)
     return _compare_each(small.join(full, "id"), percent).unionAll(found).distinct()
 
@@ -252,11 +257,10 @@ def _as_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["group"], batch["id"], batch["size"], elements], ["group", "id", "size", "elements"])
 
 
-def _by_size(sets: DataFrame, elements: Column) -> tuple[DataFrame, DataFrame]:
-    """``sets`` of groups that one task can compare, and those of larger groups."""
-    groups = stored_copy(
-        sets.groupBy("group").agg(((F.sum(elements) > TASK_ELEMENTS) | (F.count("*") > TASK_SETS)).alias("large")), "groups"
-    )
+def _by_size(sets: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``sets`` of groups that one task can compare, and those of larger groups; ``groups`` counts their sets and elements."""
+    large = (F.col("elements") > TASK_ELEMENTS) | (F.col("sets") > TASK_SETS)
+    groups = stored_copy(groups.select("group", large.alias("large")), "groups")
     return sets.join(groups.where("NOT large").select("group"), "group"), sets.join(groups.where("large").select("group"), "group")
 
 
@@ -330,7 +334,9 @@ def link_large_groups(sets: DataFrame, percent: int) -> DataFrame:
         groups = stored_copy(groups.select("group", "element", F.monotonically_increasing_id().alias("next")), "next-groups")
         chosen = sharing.join(groups, ["group", "element"]).select("group", "id", "next")
         regrouped = chosen.join(compared, ["group", "id"]).select(F.col("next").alias("group"), "id", "size", "elements")
-        small, large = _by_size(stored_copy(regrouped, "regrouped"), F.size("elements"))
+        regrouped = stored_copy(regrouped, "regrouped")
+        totals = regrouped.groupBy("group").agg(F.count("*").alias("sets"), F.sum(F.size("elements")).alias("elements"))
+        small, large = _by_size(regrouped, totals)
         found.append(stored_copy(_compare_each(small, percent), "compared-groups"))
         sets = stored_copy(large, "large-groups")
     return reduce(DataFrame.unionAll, found, sets.selectExpr("id", "id AS least").limit(0))
