@@ -40,11 +40,12 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "key0", "key1")
     chosen = stored_copy(members.groupBy("component_id").agg(F.min_by(F.struct("key0", "key1"), order).alias("key")).select("key.*"), "chosen-rows")
     both = ["key0", "key1"]
-    extra = stored_copy(members.join(chosen, both, "left_anti").select(both), "extra-rows")
-    copied = stored_copy(members.where("copies > 1").select(both), "copied-rows")
-    kept = keyed.join(extra, both, "left_anti")
-    one_each = kept.join(copied, both, "left_semi").dropDuplicates(both)
-    return kept.join(copied, both, "left_anti").unionByName(one_each).select("doc.*")
+    # Only rows that go or have copies are listed. Of a listed text one row stays, so the documents move once.
+    listed = members.join(chosen.withColumn("stays", F.lit(True)), both, "left").where("stays IS NULL OR copies > 1")
+    listed = stored_copy(listed.select(*both, F.coalesce("stays", F.lit(False)).alias("stays")), "listed-rows")
+    kept = keyed.join(listed, both, "left").where("stays IS NULL OR stays")
+    turn = F.when(F.col("stays").isNull(), F.monotonically_increasing_id()).otherwise(-1)
+    return kept.withColumn("turn", turn).dropDuplicates([*both, "turn"]).select("doc.*")
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
