@@ -22,7 +22,9 @@ from cinetally.functions import (
     split_fields,
     strip_quotes,
 )
-from cinetally.plans import history, insights, reports, tastes, title_matches
+from cinetally.plans import audiences, history, insights, reports, tastes, title_matches
+from cinetally.plans.publishing import publish_reviews as published_reviews
+from cinetally.plans.rating_periods import rating_change_points as periods_of_steady_rating
 from cinetally.plans.validation import data_lines, invalid_catalog_lines, invalid_review_lines
 from cinetally.sources.files import fresh_scratch_path
 from cinetally.sources.report_text import write_popularity_text as write_popularity_lines
@@ -281,3 +283,30 @@ def genre_year_totals(spark: SparkSession, folder: str) -> DataFrame:
 def near_equal_titles(spark: SparkSession, folder: str) -> DataFrame:
     """Movies whose titles are equal or differ by one typing error, in groups."""
     return title_matches.near_equal_titles(movies_table(spark, folder))
+
+
+def rating_change_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Every movie's history in periods of steady rating."""
+    return periods_of_steady_rating(read_table(spark, folder, "reviews", "movie_id", "rating", "loaded_at"))
+
+
+# --- audiences and publication ---------------------------------------------------
+
+
+def liked_together(spark: SparkSession, folder: str) -> DataFrame:
+    """All sets of three or more movies that over a twentieth of all fans like together."""
+    return audiences.liked_together(read_table(spark, folder, "reviews", "user_id", "movie_id", "rating"))
+
+
+def taste_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight groups of reviewers by the genres they watch; writes each group's size and average profile as a table."""
+    movies = read_table(spark, folder, "movies", "movie_id", "genres")
+    grouped, averages = audiences.taste_groups(read_table(spark, folder, "reviews", "user_id", "movie_id"), movies)
+    written = stored_copy(averages, "taste-group-profiles")
+    logger.warning("sizes and average profiles of the groups: %s", written.inputFiles()[0].rpartition("/")[0])
+    return grouped
+
+
+def publish_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """The review log of well-reviewed movies, with random numbers for the reviewers."""
+    return published_reviews(_review_log(spark, folder))
