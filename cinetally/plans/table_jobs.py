@@ -302,8 +302,9 @@ def taste_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Eight groups of reviewers by the genres they watch; writes each group's size and average profile as a table."""
     movies = read_table(spark, folder, "movies", "movie_id", "genres")
     grouped, averages = audiences.taste_groups(read_table(spark, folder, "reviews", "user_id", "movie_id"), movies)
-    written = stored_copy(averages, "taste-group-profiles")
-    logger.warning("sizes and average profiles of the groups: %s", written.inputFiles()[0].rpartition("/")[0])
+    path = fresh_scratch_path(spark, "taste-group-profiles")
+    averages.write.parquet(path)
+    logger.warning("sizes and average profiles of the groups: %s", path)
     return grouped
 
 
