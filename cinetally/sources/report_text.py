@@ -77,9 +77,9 @@ def read_popularity_text(spark: SparkSession, path: str) -> DataFrame:
     count = count_text.try_cast("bigint")
     ok = (tab > 0) & count_text.rlike(r"^[+-]?[0-9]+\z") & count.isNotNull()
     message = F.concat(F.lit("malformed popularity line: "), line)
-    return spark.read.text(path).select(
-        fail_unless(ok, count, message).alias("review_count"),
-        fail_unless(ok, F.expr("substring(value, instr(value, '\t') + 1)"), message).alias("title"),
+    # A filter is evaluated whichever columns a job goes on to use.
+    return spark.read.text(path).where(fail_unless(ok, F.lit(True), message)).select(
+        count.alias("review_count"), F.expr("substring(value, instr(value, '\t') + 1)").alias("title")
     )
 
 
@@ -99,8 +99,6 @@ def read_top_rated_text(spark: SparkSession, path: str) -> DataFrame:
     count = count_text.try_cast("bigint")
     ok = ok_shape & avg.isNotNull() & count_text.rlike(r"^[+-]?[0-9]+\z") & count.isNotNull()
     message = F.concat(F.lit("malformed top-rated line: "), line)
-    return spark.read.text(path).select(
-        fail_unless(ok, title, message).alias("title"),
-        fail_unless(ok, avg, message).alias("avg_rating"),
-        fail_unless(ok, count, message).alias("review_count"),
+    return spark.read.text(path).where(fail_unless(ok, F.lit(True), message)).select(
+        title.alias("title"), avg.alias("avg_rating"), count.alias("review_count")
     )

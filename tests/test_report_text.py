@@ -66,10 +66,11 @@ def test_malformed_saved_lines_fail(spark, workdir):
     os.makedirs(f"{workdir}/bad")
     with open(f"{workdir}/bad/part-0", "w") as f:
         f.write("12 no tab here\n")
-    with pytest.raises(ERRORS):
-        read_popularity_text(spark, f"{workdir}/bad").collect()
-    with pytest.raises(ERRORS):
-        read_top_rated_text(spark, f"{workdir}/bad").collect()
+    for read in (read_popularity_text, read_top_rated_text):
+        with pytest.raises(ERRORS):
+            read(spark, f"{workdir}/bad").collect()
+        with pytest.raises(ERRORS):
+            read(spark, f"{workdir}/bad").count()
 
 
 def test_format_average(spark):
