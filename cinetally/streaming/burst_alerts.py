@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from cinetally.functions.dates import DAY_MICROS
+from cinetally.streaming.state import start_with_partitions
 
 ALERT_SCHEMA = "movie_id BIGINT, week DATE, alerted_at TIMESTAMP, weekly_average DOUBLE"
 WEEKS = 8
@@ -59,7 +60,14 @@ def _watcher(count_above: int, times_above: float):
 
 
 def start_burst_alerts(
-    reviews: DataFrame, result: str, checkpoint: str, *, count_above: int = 5, times_above: float = 3, trigger: dict | None = None
+    reviews: DataFrame,
+    result: str,
+    checkpoint: str,
+    *,
+    count_above: int = 5,
+    times_above: float = 3,
+    trigger: dict | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Write one alert (:data:`ALERT_SCHEMA`) to ``result`` for each week in which a movie is flooded, while the week runs.
 
@@ -74,7 +82,9 @@ def start_burst_alerts(
     count towards the average. Nine numbers per movie are remembered. Started
     again with the same ``checkpoint``, the stream goes on where it stopped and
     repeats no alert. ``trigger`` takes ``DataStreamWriter.trigger`` keywords; by
-    default all that is there is processed.
+    default all that is there is processed. ``state_partitions`` sets how many
+    partitions hold the counts from the first start on (default: the session's
+    shuffle partitions); every micro-batch visits all of them.
     """
     moments = reviews.select("movie_id", F.unix_micros("loaded_at").alias("at")).mapInPandas(_combiner(), "movie_id long, at long, reviews long")
     alerts = moments.groupBy("movie_id").applyInPandasWithState(
@@ -87,5 +97,5 @@ def start_burst_alerts(
     alerts = alerts.select(
         "movie_id", F.date_from_unix_date("monday").alias("week"), F.timestamp_micros("at").alias("alerted_at"), "weekly_average"
     )
-    writer = alerts.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-    return writer.trigger(**(trigger or {"availableNow": True})).start(result)
+    writer = alerts.writeStream.format("parquet").outputMode("append").option("path", result).option("checkpointLocation", checkpoint)
+    return start_with_partitions(reviews.sparkSession, writer.trigger(**(trigger or {"availableNow": True})), state_partitions)

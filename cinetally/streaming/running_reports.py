@@ -37,6 +37,7 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType, Tim
 from cinetally.operators import AVERAGE_ABOVE, COUNT_ABOVE, attach_titles, one_title_per_movie
 from cinetally.sources.files import list_children, path_exists
 from cinetally.sources.tables import stored_copy
+from cinetally.streaming.state import start_with_partitions
 
 # Schema of the typed review log as it lands in the stream source folder.
 REVIEW_SCHEMA = StructType(
@@ -148,19 +149,7 @@ def _start(
         .queryName(f"{name} {uuid.uuid4().hex[:8]}")  # several reports can run in one session
     )
     writer = writer.trigger(**(trigger or {"availableNow": True}))
-    if state_partitions is None:
-        return writer.start()
-    # The running totals keep as many state partitions as shuffle partitions
-    # were set when the query first started (the checkpoint remembers them for
-    # restarts), so the setting only needs to hold while the query starts.
-    conf = totals.sparkSession.conf
-    key = "spark.sql.shuffle.partitions"
-    before = conf.get(key)
-    conf.set(key, str(state_partitions))
-    try:
-        return writer.start()
-    finally:
-        conf.set(key, before)
+    return start_with_partitions(spark, writer, state_partitions)
 
 
 def start_running_popularity(
