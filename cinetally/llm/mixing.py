@@ -17,7 +17,10 @@ from pyspark.sql import functions as F
 from cinetally.llm.packing import word_count
 from cinetally.sources.tables import stored_copy
 
-SLICES = 4096
+# A place in a leaf's random order is a number of 48 bits. The end of a budget is looked for in 4096 slices of it,
+# then in 4096 slices of one of those.
+PLACE_BITS = 48
+SLICE_BITS = 12
 
 
 def share_budget(children: DataFrame, parent: list[str], node: list[str]) -> DataFrame:
@@ -61,6 +64,37 @@ def leaf_budgets(
     return nodes.select(*levels, "budget")
 
 
+def first_beyond(sized: DataFrame, leaf: list[str]) -> DataFrame:
+    """Per leaf, the first ``slice`` whose texts do not all fit, and the ``rest`` of the budget that is left for it.
+
+    ``sized`` has one row per leaf and slice, with the ``tokens`` in it and the leaf's ``rest``.
+    """
+    total = F.sum("tokens").over(Window.partitionBy(*leaf).orderBy("slice"))
+    beyond = sized.withColumn("total", total).where("total > rest")
+    return beyond.groupBy(*leaf).agg(
+        F.min("slice").alias("slice"), F.min_by(F.col("rest") - F.col("total") + F.col("tokens"), "slice").alias("rest")
+    )
+
+
+def budget_ends(texts: DataFrame, plan: DataFrame, leaf: list[str]) -> DataFrame:
+    """Per leaf, the place in its order (``end``) of the first text that the ``rest`` of its budget has no room for.
+
+    ``texts`` has the leaf's columns, ``place`` and ``tokens``. Only sums per slice are put in order, and at last the
+    places in one slice of a slice: one in 16 million of a leaf.
+    """
+
+    def sums(places: DataFrame, rests: DataFrame, slice_: Column) -> DataFrame:
+        return places.groupBy(*leaf, slice_.alias("slice")).agg(F.sum("tokens").alias("tokens")).join(rests, leaf)
+
+    wide, narrow = (F.shiftright("place", PLACE_BITS - SLICE_BITS * n) for n in (1, 2))
+    cut = stored_copy(first_beyond(sums(texts, plan.select(*leaf, "rest"), wide), leaf), "mixing-wide-slices")
+    near = texts.join(cut.drop("rest"), leaf).where(wide == F.col("slice")).groupBy(*leaf, "place").agg(F.sum("tokens").alias("tokens"))
+    near = stored_copy(near, "mixing-near-ends")
+    cut = stored_copy(first_beyond(sums(near, cut.drop("slice"), narrow), leaf), "mixing-narrow-slices")
+    last = near.join(cut.drop("rest"), leaf).where(narrow == F.col("slice")).drop("slice")
+    return first_beyond(sums(last, cut.drop("slice"), F.col("place")), leaf).select(*leaf, F.col("slice").alias("end"))
+
+
 def mix_sources(
     docs: DataFrame,
     levels: dict[str, str],
@@ -84,48 +118,30 @@ def mix_sources(
     All columns of ``docs`` are returned as they are, whatever their names,
     with the epoch (from 0) in ``epoch_column`` if that is given. A leaf's last
     epoch is a prefix of its order that ends before its budget is passed. Texts
-    without words cost nothing and are taken with the texts around them.
-    Repeated rows are separate texts. An empty table gives an empty one.
+    without words cost nothing and are taken with the texts around them. Rows
+    equal in id and text have one place in the order, so a last epoch has all of
+    them or none. An empty table gives an empty one.
     """
     names = list(levels)
     tree = [F.coalesce(F.expr(levels[n]).cast("string"), F.lit("\0")).alias(n) for n in names]
-    rows = docs.select(
-        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), *tree,
-        F.col(f"`{id_column}`").alias("id"), word_count(F.col(f"`{text_column}`")).alias("tokens"),
-    )
+    text = F.col(f"`{text_column}`")
+    key = F.xxhash64(F.lit(seed), F.col(f"`{id_column}`"), text).alias("key")
+    place = F.pmod(F.xxhash64("whole", "key"), F.lit(1 << PLACE_BITS)).alias("place")
 
-    def order(epoch: Column) -> Column:
-        return F.pmod(F.xxhash64(F.lit(seed), epoch, "id"), F.lit(1 << 48))
-
-    leaves = stored_copy(rows.groupBy(*names).agg(F.sum("tokens").alias("tokens")), "mixing-leaves")
+    sizes = stored_copy(docs.select(*tree, key, word_count(text).alias("tokens")), "mixing-sizes")
+    leaves = stored_copy(sizes.groupBy(*names).agg(F.sum("tokens").alias("tokens")), "mixing-leaves")
     budgets = leaves.where("tokens > 0").join(leaf_budgets(leaves, names, weights, share, max_epochs), names)
     plan = stored_copy(
         budgets.withColumn("whole", F.floor((F.col("budget") + 1e-6) / F.col("tokens")))
         .withColumn("rest", F.col("budget") - F.col("whole") * F.col("tokens")).select(*names, "whole", "rest"),
         "mixing-plan",
     )
+    ends = budget_ends(sizes.join(plan, names).select(*names, place, "tokens"), plan, names)
+    plan = stored_copy(plan.join(ends, names, "left").select(*names, "whole", "end"), "mixing-ends")
 
-    # The random order is cut into slices. Sums per slice show in which one a
-    # leaf's budget ends; only that slice needs its texts one after another.
-    planned = rows.join(plan, names).withColumn("position", order(F.col("whole")))
-    planned = planned.withColumn("slice", F.floor(F.col("position") / ((1 << 48) // SLICES)))
-    up_to = Window.partitionBy(*names).orderBy("slice")
-    slices = planned.groupBy(*names, "slice").agg(F.sum("tokens").alias("held"), F.first("rest").alias("rest"))
-    cuts = (
-        slices.withColumn("total", F.sum("held").over(up_to)).where("total > rest")
-        .groupBy(*names).agg(F.min("slice").alias("cut"), F.min(F.col("total")).alias("total"), F.min_by("held", "slice").alias("held"))
-        .select(*names, "cut", (F.col("total") - F.col("held")).alias("before"))
-    )
-    cuts = stored_copy(plan.join(cuts, names, "left"), "mixing-cuts")
-    placed = rows.join(cuts, names).withColumn("position", order(F.col("whole")))
-    placed = placed.withColumn("slice", F.floor(F.col("position") / ((1 << 48) // SLICES)))
-    running = F.sum("tokens").over(Window.partitionBy(*names).orderBy("position", "id").rowsBetween(Window.unboundedPreceding, 0))
-    in_cut = F.col("slice") == F.col("cut")
-    last_slice = placed.where(in_cut).withColumn("more", (F.col("before") + running <= F.col("rest")).cast("int"))
-    others = placed.where(F.col("cut").isNull() | ~in_cut).withColumn(
-        "more", F.coalesce((F.col("slice") < F.col("cut")).cast("int"), F.lit(0))
-    )
-    taken = others.select("row", "whole", "more").unionAll(last_slice.select("row", "whole", "more"))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), *tree, key)
+    more = F.coalesce((place < F.col("end")).cast("int"), F.lit(0)).alias("more")
+    taken = rows.join(plan, names).select("row", "whole", more)
     epochs = F.explode(F.sequence(F.lit(0), (F.col("whole") + F.col("more") - 1).cast("int")))
     taken = taken.where(F.col("whole") + F.col("more") > 0).select("row", epochs.alias("epoch"))
     return taken.select("row.*", *([F.col("epoch").alias(epoch_column)] if epoch_column else []))

@@ -20,6 +20,9 @@ from cinetally.llm.words import mixed, word_hashes
 from cinetally.sources.tables import stored_copy
 
 SLOT_BITS = 14
+# The end of the sample is looked for in that many slices of the keys at a time, until few keys are left.
+SLICES = 4096
+ORDERED_ROWS = 100_000
 
 
 def gram_slots(text: str | None) -> np.ndarray:
@@ -56,6 +59,25 @@ def log_ratios(docs: DataFrame, target_ids: DataFrame, id_column: str, text_colu
     return np.log(chances[1] / chances[0])
 
 
+def sample_end(keys: DataFrame, wanted: int, ordered_rows: int = ORDERED_ROWS) -> tuple[float, float, int]:
+    """A range of ``key`` in which the ``wanted`` highest keys end, and how many of them are above it.
+
+    The range holds at most ``ordered_rows`` keys, or equal ones only.
+    """
+    low, high, held = keys.agg(F.min("key"), F.max("key"), F.count("key")).first()
+    above = 0
+    while held > ordered_rows and low < high:
+        slice_ = F.floor((F.col("key") - F.lit(low)) / F.lit(high - low) * SLICES).alias("slice")
+        inside = keys.where(F.col("key").between(low, high)).groupBy(slice_)
+        slices = inside.agg(F.min("key").alias("low"), F.max("key").alias("high"), F.count("key").alias("held")).collect()
+        for found in sorted(slices, key=lambda r: r.slice, reverse=True):
+            low, high, held = found.low, found.high, found.held
+            if above + held >= wanted:
+                break
+            above += held
+    return low, high, above
+
+
 def resample(
     docs: DataFrame,
     target_ids: DataFrame,
@@ -89,22 +111,15 @@ def resample(
     uniform = (F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(1 << 52)) + 0.5) / (1 << 52)
     weighed = stored_copy(
         selected.mapInArrow(weigh, f"id {selected.dtypes[0][1]}, importance double")
-        .withColumn("key", F.col("importance") - F.log(-F.log(uniform)))
-        .withColumn("slice", F.floor(F.asinh("key") * 512)),
+        .withColumn("key", F.col("importance") - F.log(-F.log(uniform))),
         "resampling-keys",
     )
-    # The keys' histogram shows in which slice the sample ends; only the rows
-    # of that slice are put in order.
     wanted = round(share * weighed.count())
-    slices = sorted(weighed.groupBy("slice").count().collect(), reverse=True)
-    cut, above = None, 0
-    for number, held in slices:
-        if above + held >= wanted:
-            cut = number
-            break
-        above += held
-    in_cut = F.col("slice") == F.lit(cut)
-    place = F.row_number().over(Window.partitionBy("slice").orderBy(F.desc("key"), "id"))
-    ended = weighed.where(in_cut).withColumn("selected", place <= wanted - above)
-    rest = weighed.where(~F.coalesce(in_cut, F.lit(False))).withColumn("selected", F.col("slice") > F.lit(cut))
-    return rest.unionAll(ended).select(F.col("id").alias(id_column), "importance", F.coalesce("selected", F.lit(False)).alias("selected"))
+    if wanted == 0:
+        return weighed.select(F.col("id").alias(id_column), "importance", F.lit(False).alias("selected"))
+    low, high, above = sample_end(weighed, wanted)
+    inside = F.col("key").between(low, high)
+    place = F.row_number().over(Window.orderBy(F.desc("key"), "id"))
+    last = weighed.where(inside).withColumn("selected", place <= wanted - above)
+    rest = weighed.where(~inside).withColumn("selected", F.col("key") > high)
+    return rest.unionAll(last).select(F.col("id").alias(id_column), "importance", "selected")

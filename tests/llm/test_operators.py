@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cinetally.llm import set_join, warc
+from cinetally.llm import mixing, set_join, warc
 from cinetally.llm.fingerprints import edited, fingerprint_texts
 from cinetally.llm.language import identify_languages, keep_identified, learn_languages
 from cinetally.llm.licenses import BASE_TEMPLATES, NOTICE_TEMPLATES, NoticeScanner, TokenAutomaton, notice_words, scan_licenses
@@ -21,7 +21,7 @@ from cinetally.llm.mixing import mix_sources
 from cinetally.llm.packing import bucket_limits, pack
 from cinetally.llm.queries import MIX_LEVELS, MIX_WEIGHTS
 from cinetally.llm.repeats import remove_repeats, summarize_repeats
-from cinetally.llm.resampling import resample
+from cinetally.llm.resampling import resample, sample_end
 from cinetally.llm.set_join import near_duplicates
 from cinetally.llm.vector_search import top_by_inner_product
 from cinetally.llm.warc import read_archives, write_archives
@@ -251,6 +251,29 @@ def test_unlabelled_texts_do_not_displace_the_weighted_languages(spark):
     assert all(abs(shares[lang] - weight / 1.05) < 0.005 for lang, weight in expected.items())
 
 
+def test_budgets_end_where_a_running_total_passes_them(spark, monkeypatch):
+    """Made-up leaves: one with most texts, ties, texts without words, and a budget below the first text."""
+    monkeypatch.setattr(mixing, "PLACE_BITS", 12)
+    monkeypatch.setattr(mixing, "SLICE_BITS", 4)
+    rng = random.Random(8)
+    rows = [(leaf, rng.randrange(4096), rng.randrange(6)) for leaf in ["a"] * 3000 + ["b"] * 40 + ["c"] * 3]
+    rows += [("d", 77, 5)] * 9
+    rests = {"a": 2500.0, "b": 31.5, "c": -1e-9, "d": 20.0}
+    texts = spark.createDataFrame(rows, "leaf string, place long, tokens long")
+    found = dict(mixing.budget_ends(texts, spark.createDataFrame(list(rests.items()), "leaf string, rest double"), ["leaf"]).collect())
+    for leaf, rest in rests.items():
+        total = lambda end: sum(t for l, p, t in rows if l == leaf and p <= end)
+        assert found[leaf] == min(p for l, p, _ in rows if l == leaf and total(p) > rest)
+
+
+def test_mixing_fills_the_budget_of_one_large_leaf(spark):
+    docs = spark.range(20000).selectExpr("id AS doc_id", "repeat('w ', int(1 + id % 7)) AS text", "'hot' AS source")
+    taken = mix_sources(docs, {"source": "source"}, {}, share=1.3, epoch_column="epoch")
+    by_epoch = {r.epoch: (r.n, r.tokens) for r in taken.groupBy("epoch").agg(F.count("*").alias("n"), F.sum(F.length("text") / 2).alias("tokens")).collect()}
+    whole = sum(1 + i % 7 for i in range(20000))
+    assert by_epoch[0] == (20000, whole) and 0 <= 0.3 * whole - by_epoch[1][1] < 7
+
+
 def test_packing_keeps_every_word_and_pads_least(docs, texts):
     rng = random.Random(2)
     for _ in range(50):
@@ -272,6 +295,19 @@ def test_resampling_prefers_texts_like_the_targets(spark):
     assert found.selected.sum() == round(0.5 * 201) and found[found.selected].doc_id.mod(2).mean() > 0.9
 
 
+@pytest.mark.parametrize("ordered_rows", [0, 1, 40, 5000])
+def test_the_end_of_a_sample_is_narrowed_to_few_keys(spark, ordered_rows):
+    """Made-up keys, far apart and close together, a third of them equal."""
+    rng = random.Random(4)
+    keys = [rng.gauss(0, 1) for _ in range(500)] + [3000 + rng.random() * 1e-6 for _ in range(500)] + [2999.5] * 500
+    table = spark.createDataFrame([(k,) for k in keys], "key double").coalesce(2)
+    for wanted in (1, 499, 700, 1000, 1001, 1500):
+        low, high, above = sample_end(table, wanted, ordered_rows)
+        inside = [k for k in keys if low <= k <= high]
+        assert above == sum(k > high for k in keys) < wanted <= above + len(inside)
+        assert len(inside) <= ordered_rows or low == high
+
+
 def test_archives_round_trip_in_small_ranges(spark, workdir):
     rows = [(1, "http://a/ b\r\nX: y", "<p>é</p>"), (2, None, None), (3, "u", "<p>é</p>"), (4, "v", ""), (5, "w", "long " * 90000)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
