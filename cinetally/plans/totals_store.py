@@ -1,84 +1,60 @@
-"""A per-movie rating totals table that review batches are folded into.
-
-The store is a folder of immutable snapshots::
-
-    <store>/v=<sequence>.<id>/totals/     movie_id, rating_sum, review_count
-    <store>/v=<sequence>.<id>/batches/    batch_id of every batch applied so far
-    <store>/commits/<sequence>            names the snapshot folder; written last
-
-Applying a batch aggregates its reviews per movie, unions the partial
-totals with the current snapshot and merges them again per movie (an upsert:
-known movies are updated, new ones added), then writes the result as the
-next snapshot. A snapshot counts only once its commit file exists, so a run
-that fails midway leaves the current totals as they were, and a batch whose id
-is already recorded is skipped, so a rerun adds nothing twice. Of two runs that
-start from the same snapshot only one can commit; the other fails and can be
-run again. Snapshots are never rewritten or deleted.
+"""Per-movie rating totals that batches of reviews are added to.
+
+Every batch has its own folder of partial totals, written by plain Parquet
+writes; the current totals are their sum::
+
+    <store>/batch=<id>/<attempt>/     movie_id, rating_sum, review_count
+
+An attempt counts once Spark has marked it as finished (``_SUCCESS``), so a run
+that fails midway leaves the totals as they were. Of several finished attempts
+at one batch only one counts, so applying a batch again adds nothing, whether
+later or at the same moment, and different batches can be applied side by side.
+To merge the folders of a long-lived store, create a new one from its totals.
 """
 
 from __future__ import annotations
 
 import uuid
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cinetally.operators import merge_totals, rating_totals
-from cinetally.sources.files import claim_file, list_children, read_text
+from cinetally.sources.files import finished_outputs, list_children
+
+SAVED = "saved"
+TOTALS_SCHEMA = "movie_id BIGINT, rating_sum DOUBLE, review_count BIGINT"
 
 
 class TotalsStore:
-    """Versioned per-movie rating totals at ``path``."""
+    """Per-movie rating totals at ``path``."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _sequence(self) -> int:
-        """The number of the newest committed snapshot, 0 before the first."""
-        commits = list_children(self.spark, f"{self.path}/commits")
-        return max((int(name) for name, _ in commits if name.isdigit()), default=0)
-
-    def _snapshot(self, sequence: int) -> str:
-        if sequence == 0:
-            raise FileNotFoundError(f"no committed totals in {self.path}")
-        return f"{self.path}/{read_text(self.spark, self._commit_file(sequence))}"
-
-    def _commit_file(self, sequence: int) -> str:
-        return f"{self.path}/commits/{sequence:010d}"
+    def _add(self, folder: str, totals: DataFrame) -> DataFrame:
+        if not finished_outputs(self.spark, f"{self.path}/{folder}"):
+            totals.write.mode("errorifexists").parquet(f"{self.path}/{folder}/{uuid.uuid4().hex}")
+        return self.totals()
 
     def totals(self) -> DataFrame:
         """The current totals: ``DataFrame[movie_id, rating_sum, review_count]``."""
-        return self.spark.read.parquet(f"{self._snapshot(self._sequence())}/totals")
-
-    def _commit(self, sequence: int, totals: DataFrame, batches: DataFrame) -> DataFrame:
-        """Write snapshot ``sequence``; fails if another run has committed one of that number."""
-        name = f"v={sequence:010d}.{uuid.uuid4().hex}"
-        totals.write.mode("errorifexists").parquet(f"{self.path}/{name}/totals")
-        batches.write.mode("errorifexists").parquet(f"{self.path}/{name}/batches")
-        claim_file(self.spark, self._commit_file(sequence), name)
-        return self.spark.read.parquet(f"{self.path}/{name}/totals")
+        attempts = [finished_outputs(self.spark, f"{self.path}/{name}") for name, _ in list_children(self.spark, self.path)]
+        counted = [found[0] for found in attempts if found]
+        if not counted:
+            raise FileNotFoundError(f"no totals in {self.path}")
+        return merge_totals(self.spark.read.schema(TOTALS_SCHEMA).parquet(*counted))
 
     def create(self, totals: DataFrame) -> DataFrame:
         """Start the store from saved partial totals (merged per movie)."""
-        if self._sequence() > 0:
+        if finished_outputs(self.spark, f"{self.path}/{SAVED}"):
             raise FileExistsError(f"totals store already exists: {self.path}")
-        merged = merge_totals(totals.select("movie_id", "rating_sum", "review_count"))
-        return self._commit(1, merged, self.spark.createDataFrame([], "batch_id string"))
+        return self._add(SAVED, merge_totals(totals.select("movie_id", "rating_sum", "review_count")))
 
     def apply_batch(self, batch_id: str, reviews: DataFrame) -> DataFrame:
-        """Fold a batch of reviews (``movie_id``, ``rating``) into the totals; returns them.
+        """Add a batch of reviews (``movie_id``, ``rating``) to the totals; returns them.
 
-        Applying a batch id that is already recorded changes nothing. Raises
-        ``FileExistsError`` when another batch was committed meanwhile; nothing
-        of this one is then counted, and it can be applied again.
+        A batch id that has been applied before changes nothing.
         """
-        sequence = self._sequence()
-        snapshot = self._snapshot(sequence)
-        current = self.spark.read.parquet(f"{snapshot}/totals").select("movie_id", "rating_sum", "review_count")
-        batches = self.spark.read.parquet(f"{snapshot}/batches")
-        if not batches.where(F.col("batch_id") == F.lit(batch_id)).isEmpty():
-            return current
-        updated = merge_totals(current.unionByName(rating_totals(reviews.select("movie_id", "rating"))))
-        recorded = batches.unionByName(self.spark.createDataFrame([(batch_id,)], "batch_id string"))
-        return self._commit(sequence + 1, updated, recorded)
+        return self._add(f"batch={quote(batch_id, safe='')}", rating_totals(reviews.select("movie_id", "rating")))

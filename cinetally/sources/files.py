@@ -1,4 +1,4 @@
-"""File-system metadata calls (existence checks, listings, commit files).
+"""File-system metadata calls (existence checks and listings).
 
 They go through the Hadoop FileSystem of the running Spark session, so the
 same code works on local disks, HDFS and object stores. Only paths travel
@@ -39,32 +39,10 @@ def list_children(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
     return [(st.getPath().getName(), bool(st.isDirectory())) for st in fs.listStatus(hpath)]
 
 
-def claim_file(spark: SparkSession, path: str, text: str) -> None:
-    """Put a file holding ``text`` at ``path`` in one step; ``FileExistsError`` if there is one.
-
-    The file is written under another name and renamed. Where storage refuses
-    to rename onto an existing file, as HDFS does, only one of several writers
-    at the same moment succeeds.
-    """
-    draft = f"{path.rpartition('/')[0]}/_draft.{uuid.uuid4().hex}"
-    fs, source = _fs_and_path(spark, draft)
-    _, target = _fs_and_path(spark, path)
-    stream = fs.create(source, False)
-    stream.write(bytearray(text.encode()))
-    stream.close()
-    if fs.exists(target) or not fs.rename(source, target):
-        fs.delete(source, False)
-        raise FileExistsError(path)
-
-
-def read_text(spark: SparkSession, path: str) -> str:
-    """The whole text of one small file."""
-    fs, hpath = _fs_and_path(spark, path)
-    stream = fs.open(hpath)
-    try:
-        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    finally:
-        stream.close()
+def finished_outputs(spark: SparkSession, folder: str) -> list[str]:
+    """The folders in ``folder`` that Spark has finished writing (``_SUCCESS``), in order of their names."""
+    found = (f"{folder}/{name}" for name, is_dir in sorted(list_children(spark, folder)) if is_dir)
+    return [path for path in found if path_exists(spark, f"{path}/_SUCCESS")]
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -1,28 +1,16 @@
 """The reports kept current while the review log arrives as a stream.
 
 Per-movie running totals live in Structured Streaming's state store
-(``groupBy(movie_id)`` with count and sum, update mode). Spark combines each
+(``groupBy(movie_id)`` with count and sum). Spark combines each
 micro-batch per task before the shuffle, so a popular movie costs one
 partial row per task, and the checkpoint holds both the source offsets and
 the totals: a restarted query resumes after the last committed micro-batch
 and neither loses nor double-counts rows. Lateness plays no part; every row
 counts whenever it arrives.
 
-Each micro-batch publishes the movies whose totals changed, with titles
-attached, as a Parquet folder. A folder counts only once Spark has committed
-it (``_SUCCESS``), and of a batch that was repeated after a failure readers
-take one attempt. The current report is the latest published row of each movie
-(:func:`current_rows`).
-
-``compact_every`` batches form a period with a folder of its own::
-
-    <result>/every=<compact_every>/period=<number>/batch=<id>.<attempt>/
-    <result>/every=<compact_every>/period=<number>/compacted.<attempt>/
-
-The last batch of a period also writes the current report whole. A reader
-combines the newest of these with the batches of the period after it, so it
-lists two folders of bounded size however long the stream has run. Periods are
-found by their numbers and must not be deleted.
+Each micro-batch writes the whole report, one row per movie, as a Parquet
+folder of its own; readers take the newest that Spark has finished. A report is
+small beside the log: it has as many rows as there are movies.
 """
 
 from __future__ import annotations
@@ -34,8 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType, TimestampType
 
-from cinetally.operators import AVERAGE_ABOVE, COUNT_ABOVE, attach_titles, one_title_per_movie
-from cinetally.sources.files import list_children, path_exists
+from cinetally.operators import AVERAGE_ABOVE, COUNT_ABOVE, attach_titles, filter_by_average, filter_by_count, one_title_per_movie
+from cinetally.sources.files import finished_outputs, list_children
 from cinetally.sources.tables import stored_copy
 from cinetally.streaming.state import start_with_partitions
 
@@ -61,95 +49,23 @@ def review_stream(
     return reader.parquet(source)
 
 
-# Micro-batches between two compactions of the published rows.
-COMPACT_EVERY = 50
-
-
-def _period_folder(result: str, every: int, period: int) -> str:
-    return f"{result}/every={every}/period={period:012d}"
-
-
-def _newest_period(spark: SparkSession, result: str, every: int) -> int:
-    """The newest period begun, or -1; they are begun in order, so halving finds it without a listing."""
-    low, high = -1, 1
-    while path_exists(spark, _period_folder(result, every, high - 1)):
-        low, high = high - 1, 2 * high
-    high -= 1
-    while high - low > 1:
-        middle = (low + high) // 2
-        if path_exists(spark, _period_folder(result, every, middle)):
-            low = middle
-        else:
-            high = middle
-    return low
-
-
-def _committed(spark: SparkSession, folder: str) -> dict[str, str]:
-    """One committed attempt (``_SUCCESS`` present) of everything published in a period's folder, by name."""
-    found: dict[str, str] = {}
-    for child, is_dir in sorted(list_children(spark, folder)):
-        name = child.split(".")[0]
-        if is_dir and name not in found and path_exists(spark, f"{folder}/{child}/_SUCCESS"):
-            found[name] = f"{folder}/{child}"
-    return found
-
-
-def _period_length(spark: SparkSession, result: str) -> int | None:
-    """How many batches form a period in ``result``, or None before the first publish."""
-    lengths = [int(name[len("every="):]) for name, _ in list_children(spark, result) if name.startswith("every=")]
-    return lengths[0] if lengths else None
-
-
-def _publisher(result: str, movies: DataFrame, shape, compact_every: int):
+def _start(
+    totals: DataFrame, movies: DataFrame, shape, result: str, checkpoint: str, trigger: dict | None, state_partitions: int | None
+) -> StreamingQuery:
+    spark, result = totals.sparkSession, result.rstrip("/")
+    if list_children(spark, result) and not list_children(spark, f"{checkpoint.rstrip('/')}/offsets"):
+        raise ValueError(f"{result} holds the reports of another checkpoint; start with a new result folder")
     # The catalog is static: reduce it to one title per id once, store it
     # under the checkpoint folder, and join every micro-batch against that.
     titles = stored_copy(one_title_per_movie(movies), "stream-titles")
 
-    def publish(updates: DataFrame, batch_id: int) -> None:
-        spark = updates.sparkSession
-        # A repeated batch is written again, beside its first attempt: Spark only
-        # stores the running totals of a batch that is computed. Readers take one attempt.
-        rows = shape(attach_titles(updates, titles, titles_unique=True))
-        rows = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        period = batch_id // compact_every
-        folder = _period_folder(result, compact_every, period)
-        rows.write.mode("errorifexists").parquet(f"{folder}/batch={batch_id:020d}.{uuid.uuid4().hex}")
-        if batch_id % compact_every == compact_every - 1 and "compacted" not in _committed(spark, folder):
-            latest = _latest_rows(spark, result, compact_every, period)
-            latest.write.mode("errorifexists").parquet(f"{folder}/compacted.{uuid.uuid4().hex}")
-
-    return publish
+    def publish(current: DataFrame, batch_id: int) -> None:
+        # A batch repeated after a failure is written again, beside its first attempt.
+        report = shape(attach_titles(current, titles, titles_unique=True))
+        report.write.mode("errorifexists").parquet(f"{result}/batch={batch_id:020d}/{uuid.uuid4().hex}")
 
-
-def _start(
-    totals: DataFrame,
-    movies: DataFrame,
-    shape,
-    result: str,
-    checkpoint: str,
-    *,
-    trigger: dict | None,
-    compact_every: int,
-    name: str,
-    state_partitions: int | None,
-) -> StreamingQuery:
-    spark, result = totals.sparkSession, result.rstrip("/")
-    if compact_every < 1:
-        raise ValueError("compact_every must be at least 1")
-    length = _period_length(spark, result)
-    if length is not None and not list_children(spark, f"{checkpoint.rstrip('/')}/offsets"):
-        raise ValueError(f"{result} holds the batches of another checkpoint; start with a new result folder")
-    if length not in (None, compact_every):
-        raise ValueError(f"{result} was started with compact_every={length}; keep it")
-    publish = _publisher(result, movies, shape, compact_every)
-    writer = (
-        totals.writeStream.outputMode("update")
-        .foreachBatch(publish)
-        .option("checkpointLocation", checkpoint)
-        .queryName(f"{name} {uuid.uuid4().hex[:8]}")  # several reports can run in one session
-    )
-    writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return start_with_partitions(spark, writer, state_partitions)
+    writer = totals.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
+    return start_with_partitions(spark, writer.trigger(**(trigger or {"availableNow": True})), state_partitions)
 
 
 def start_running_popularity(
@@ -159,7 +75,6 @@ def start_running_popularity(
     checkpoint: str,
     *,
     trigger: dict | None = None,
-    compact_every: int = COMPACT_EVERY,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start keeping per-movie review counts and titles current at ``result``.
@@ -167,7 +82,6 @@ def start_running_popularity(
     ``reviews`` is a streaming DataFrame with ``movie_id``; ``movies`` a
     static catalog. ``trigger`` takes ``DataStreamWriter.trigger`` keywords;
     the default processes everything available and stops.
-    ``compact_every`` micro-batches form a period (see above); a restart keeps it.
     ``state_partitions`` sets how many partitions hold the running totals on
     a first start (default: the session's shuffle partitions); size it to
     the number of movies, since every micro-batch visits all of them.
@@ -177,17 +91,7 @@ def start_running_popularity(
     def shape(df: DataFrame) -> DataFrame:
         return df.select("movie_id", "review_count", "title")
 
-    return _start(
-        totals,
-        movies,
-        shape,
-        result,
-        checkpoint,
-        trigger=trigger,
-        compact_every=compact_every,
-        name="running_popularity",
-        state_partitions=state_partitions,
-    )
+    return _start(totals, movies, shape, result, checkpoint, trigger, state_partitions)
 
 
 def start_running_top_rated(
@@ -199,81 +103,30 @@ def start_running_top_rated(
     count_above: int = COUNT_ABOVE,
     average_above: float = AVERAGE_ABOVE,
     trigger: dict | None = None,
-    compact_every: int = COMPACT_EVERY,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start keeping the top-rated list current at ``result``.
 
-    Every changed movie is published with a ``passes`` flag, so a movie that
-    stops passing the thresholds leaves the current list. Other arguments as
-    for :func:`start_running_popularity`.
+    A movie that stops passing the thresholds leaves the list. Other arguments
+    as for :func:`start_running_popularity`.
     """
     totals = reviews.groupBy("movie_id").agg(
         F.sum("rating").cast("double").alias("rating_sum"), F.count(F.lit(1)).alias("review_count")
     )
 
     def shape(df: DataFrame) -> DataFrame:
-        avg = F.try_divide(F.col("rating_sum"), F.col("review_count").cast("double"))
-        passes = (
-            (F.col("review_count") > F.lit(count_above))
-            & (avg > F.lit(float(average_above)))
-            & ~F.isnan(avg)
-        )
-        return df.select(
-            "movie_id",
-            "title",
-            avg.alias("avg_rating"),
-            "review_count",
-            F.coalesce(passes, F.lit(False)).alias("passes"),
-        )
-
-    return _start(
-        totals,
-        movies,
-        shape,
-        result,
-        checkpoint,
-        trigger=trigger,
-        compact_every=compact_every,
-        name="running_top_rated",
-        state_partitions=state_partitions,
-    )
-
+        average = F.try_divide(F.col("rating_sum"), F.col("review_count").cast("double"))
+        rated = df.select("movie_id", "title", average.alias("avg_rating"), "review_count")
+        return filter_by_average(filter_by_count(rated, count_above), average_above)
 
-def _latest_rows(spark: SparkSession, result: str, every: int, period: int) -> DataFrame | None:
-    """The latest row of each movie up to ``period``, with its ``batch_id``; None if nothing is published."""
-    published = _committed(spark, _period_folder(result, every, period))
-    if "compacted" in published:
-        paths = [published["compacted"]]
-    else:
-        paths = list(published.values())
-        if period > 0:
-            paths.append(_committed(spark, _period_folder(result, every, period - 1))["compacted"])
-    if not paths:
-        return None
-    rows = spark.read.parquet(*paths)
-    columns = [c for c in rows.columns if c != "movie_id"]
-    latest = rows.groupBy("movie_id").agg(F.max_by(F.struct(*columns), F.col("batch_id")).alias("row"))
-    return latest.select("movie_id", *[F.col(f"row.{c}").alias(c) for c in columns])
+    return _start(totals, movies, shape, result, checkpoint, trigger, state_partitions)
 
 
-def current_rows(spark: SparkSession, result: str) -> DataFrame | None:
-    """The latest published row of each movie, or None before the first publish."""
+def current_report(spark: SparkSession, result: str) -> DataFrame | None:
+    """The newest finished report at ``result``, or None before the first."""
     result = result.rstrip("/")
-    every = _period_length(spark, result)
-    latest = None if every is None else _latest_rows(spark, result, every, _newest_period(spark, result, every))
-    return None if latest is None else latest.drop("batch_id")
-
-
-def current_popularity(spark: SparkSession, result: str) -> DataFrame | None:
-    """``DataFrame[movie_id, review_count, title]``: the running popularity report."""
-    rows = current_rows(spark, result)
-    return None if rows is None else rows.select("movie_id", "review_count", "title")
-
-
-def current_top_rated(spark: SparkSession, result: str) -> DataFrame | None:
-    """``DataFrame[movie_id, title, avg_rating, review_count]``: movies passing now."""
-    rows = current_rows(spark, result)
-    if rows is None:
-        return None
-    return rows.where(F.col("passes")).select("movie_id", "title", "avg_rating", "review_count")
+    for batch, _ in sorted(list_children(spark, result), reverse=True):
+        finished = finished_outputs(spark, f"{result}/{batch}")
+        if finished:
+            return spark.read.parquet(finished[0])
+    return None

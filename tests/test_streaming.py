@@ -10,8 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from cinetally.streaming import running_reports
 from cinetally.streaming.running_reports import (
-    current_popularity,
-    current_top_rated,
+    current_report,
     review_stream,
     start_running_popularity,
     start_running_top_rated,
@@ -42,7 +41,7 @@ def movies_df(spark):
 SCHEMA = "user_id bigint, movie_id bigint, rating double, rated_at timestamp, loaded_at timestamp"
 
 
-def run(spark, root, rows, waves, start, current, max_files=None, compact_every=50):
+def run(spark, root, rows, waves, start, max_files=None):
     landing, result, checkpoint = f"{root}/landing", f"{root}/result", f"{root}/checkpoint"
     rows = sorted(rows, key=lambda r: r[4])
     size = -(-len(rows) // waves)
@@ -50,9 +49,9 @@ def run(spark, root, rows, waves, start, current, max_files=None, compact_every=
         chunk = rows[w * size:(w + 1) * size]
         spark.createDataFrame(chunk, SCHEMA).repartition(3).write.parquet(f"{landing}/wave={w:03d}")
         stream = review_stream(spark, landing, max_files_per_trigger=max_files)
-        query = start(stream, movies_df(spark), result, checkpoint, compact_every=compact_every)
+        query = start(stream, movies_df(spark), result, checkpoint)
         query.awaitTermination()
-    return current(spark, result)
+    return current_report(spark, result)
 
 
 def expected_counts(rows):
@@ -63,17 +62,17 @@ def expected_counts(rows):
     return sorted((m, c, titles.get(m, "")) for m, c in counts.items())
 
 
-@pytest.mark.parametrize("waves,max_files,compact_every", [(1, None, 50), (4, 1, 3), (7, 2, 2)])
-def test_running_popularity(spark, workdir, waves, max_files, compact_every):
+@pytest.mark.parametrize("waves,max_files", [(1, None), (4, 1), (7, 2)])
+def test_running_popularity(spark, workdir, waves, max_files):
     rows = make_reviews()
-    df = run(spark, workdir, rows, waves, start_running_popularity, current_popularity, max_files, compact_every)
+    df = run(spark, workdir, rows, waves, start_running_popularity, max_files)
     assert sorted(tuple(r) for r in df.collect()) == expected_counts(rows)
 
 
-@pytest.mark.parametrize("waves,max_files,compact_every", [(1, None, 50), (5, 1, 2)])
-def test_running_top_rated_drops_movies_that_stop_passing(spark, workdir, waves, max_files, compact_every):
+@pytest.mark.parametrize("waves,max_files", [(1, None), (5, 1)])
+def test_running_top_rated_drops_movies_that_stop_passing(spark, workdir, waves, max_files):
     rows = make_reviews()
-    df = run(spark, workdir, rows, waves, start_running_top_rated, current_top_rated, max_files, compact_every)
+    df = run(spark, workdir, rows, waves, start_running_top_rated, max_files)
     sums, counts = {}, {}
     for r in rows:
         sums[r[1]] = sums.get(r[1], 0.0) + r[2]
@@ -88,62 +87,54 @@ def test_running_top_rated_drops_movies_that_stop_passing(spark, workdir, waves,
 
 def test_restart_does_not_double_count(spark, workdir):
     rows = make_reviews()
-    df1 = run(spark, workdir, rows, 2, start_running_popularity, current_popularity)
+    df1 = run(spark, workdir, rows, 2, start_running_popularity)
     # Restart on the same checkpoint with no new input: nothing changes.
     query = start_running_popularity(
         review_stream(spark, f"{workdir}/landing"), movies_df(spark), f"{workdir}/result", f"{workdir}/checkpoint"
     )
     query.awaitTermination()
-    df2 = current_popularity(spark, f"{workdir}/result")
+    df2 = current_report(spark, f"{workdir}/result")
     assert sorted(tuple(r) for r in df2.collect()) == sorted(tuple(r) for r in df1.collect()) == expected_counts(rows)
 
 
-def test_listings_stay_small_however_long_the_stream_runs(spark, workdir, monkeypatch):
-    rows, listed = make_reviews(), []
-    whole_listing = running_reports.list_children
+def test_unfinished_reports_are_not_read(spark, workdir):
+    rows = make_reviews()
+    run(spark, workdir, rows, 1, start_running_popularity)
+    # Made-up leftovers of a run that stopped while it wrote the next report.
+    broken = f"{workdir}/result/batch={99:020d}/stopped"
+    movies_df(spark).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(broken)
+    assert sorted(tuple(r) for r in current_report(spark, f"{workdir}/result").collect()) == expected_counts(rows)
+    assert current_report(spark, f"{workdir}/nothing") is None
 
-    def counted(session, path):
-        found = whole_listing(session, path)
-        if path.startswith(f"{workdir}/result"):
-            listed.append(len(found))
-        return found
 
-    monkeypatch.setattr(running_reports, "list_children", counted)
-    df = run(spark, workdir, rows, 6, start_running_popularity, current_popularity, 1, 3)
-    assert sorted(tuple(r) for r in df.collect()) == expected_counts(rows)
-    assert max(listed) <= 4  # the three batches of a period and the whole report
-    with pytest.raises(ValueError, match="compact_every=3"):
-        start_running_popularity(
-            review_stream(spark, f"{workdir}/landing"), movies_df(spark), f"{workdir}/result", f"{workdir}/checkpoint", compact_every=4
-        )
+def test_restart_after_a_crash_between_publishing_and_the_checkpoint(spark, workdir, monkeypatch):
+    rows = make_reviews()
+    attach = running_reports.attach_titles
 
+    class Crashing:
+        """A report that is written, after which the stream stops."""
 
-@pytest.mark.parametrize("begun", range(12))
-def test_newest_period_is_found(monkeypatch, begun):
-    there = {running_reports._period_folder("result", 5, p) for p in range(begun)}
-    monkeypatch.setattr(running_reports, "path_exists", lambda _, path: path in there)
-    assert running_reports._newest_period(None, "result", 5) == begun - 1
+        def __init__(self, df):
+            self.df, self.write = df, self
 
+        def select(self, *columns):
+            return Crashing(self.df.select(*columns))
 
-def test_restart_after_a_crash_between_publishing_and_the_checkpoint(spark, workdir, monkeypatch):
-    rows = make_reviews()
-    publisher = running_reports._publisher
+        def mode(self, mode):
+            return self
 
-    def crashing(*args):
-        def publish(updates, batch_id):
-            publisher(*args)(updates, batch_id)
+        def parquet(self, path):
+            self.df.write.parquet(path)
             raise RuntimeError("crash made for the test")
 
-        return publish
-
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(running_reports, "_publisher", crashing)
-        run(spark, workdir, rows, 1, start_running_popularity, current_popularity)
+        patch.setattr(running_reports, "attach_titles", lambda *args, **options: Crashing(attach(*args, **options)))
+        run(spark, workdir, rows, 1, start_running_popularity)
     start = lambda checkpoint: start_running_popularity(
         review_stream(spark, f"{workdir}/landing"), movies_df(spark), f"{workdir}/result", f"{workdir}/{checkpoint}"
     )
     start("checkpoint").awaitTermination()
-    found = current_popularity(spark, f"{workdir}/result").collect()
+    found = current_report(spark, f"{workdir}/result").collect()
     assert sorted(tuple(r) for r in found) == expected_counts(rows)
     with pytest.raises(ValueError, match="another checkpoint"):
         start("new-checkpoint")

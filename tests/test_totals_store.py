@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 import cinetally.plans.totals_store as store_module
 from cinetally.plans.totals_store import TotalsStore
@@ -40,17 +41,14 @@ def test_rerun_adds_nothing(spark, workdir):
     assert str(once) == str(twice)
 
 
-def test_failed_run_leaves_totals_unchanged(spark, workdir, monkeypatch):
+def test_failed_run_leaves_totals_unchanged(spark, workdir):
     store = TotalsStore(spark, f"{workdir}/store")
     before = as_dict(store.create(partials(spark)))
-
-    def crash(*_args, **_kwargs):
-        raise RuntimeError("stopped before commit")
-
-    monkeypatch.setattr(store_module, "claim_file", crash)
-    with pytest.raises(RuntimeError):
-        store.apply_batch("b1", batch(spark))
-    monkeypatch.undo()
+    broken = batch(spark).withColumn("rating", F.when(F.col("movie_id") == 7, F.raise_error(F.lit("made for the test"))).otherwise(F.col("rating")))
+    with pytest.raises(Exception, match="made for the test"):
+        store.apply_batch("b1", broken)
+    # Made-up leftovers of a run that stopped before it had written everything.
+    partials(spark).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{workdir}/store/batch=b1/stopped")
     assert as_dict(store.totals()) == before
     # The batch was not recorded, so applying it now counts it exactly once.
     after = as_dict(store.apply_batch("b1", batch(spark)))
@@ -64,18 +62,18 @@ def test_create_twice_fails(spark, workdir):
         store.create(partials(spark))
 
 
-def test_of_two_batches_at_once_one_fails_and_can_be_repeated(spark, workdir, monkeypatch):
+@pytest.mark.parametrize("other,expected", [("b 2/{x}", (26.0, 6)), ("b1", (22.0, 5))])
+def test_batches_applied_at_the_same_moment_count_once_each(spark, workdir, monkeypatch, other, expected):
     store = TotalsStore(spark, f"{workdir}/store")
     store.create(partials(spark))
-    merge = store_module.merge_totals
+    finished = store_module.finished_outputs
 
-    def overtaken(totals):
-        monkeypatch.setattr(store_module, "merge_totals", merge)
-        store.apply_batch("b2", batch(spark))  # commits while the first batch is at work
-        return merge(totals)
+    def overtaken(session, folder):
+        found = finished(session, folder)
+        monkeypatch.setattr(store_module, "finished_outputs", finished)
+        store.apply_batch(other, batch(spark))  # starts and ends after the first has looked whether it is new
+        return found
 
-    monkeypatch.setattr(store_module, "merge_totals", overtaken)
-    with pytest.raises(FileExistsError):
-        store.apply_batch("b1", batch(spark))
-    assert as_dict(store.totals())[1] == (22.0, 5)
-    assert as_dict(store.apply_batch("b1", batch(spark)))[1] == (26.0, 6)
+    monkeypatch.setattr(store_module, "finished_outputs", overtaken)
+    assert as_dict(store.apply_batch("b1", batch(spark)))[1] == expected
+    assert as_dict(store.apply_batch(other, batch(spark)))[1] == expected
