@@ -13,13 +13,72 @@ large share of the log is combined before each shuffle.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinetally.sources.tables import stored_copy
 
-# Liked movies of one user that are paired with each other at a time.
-BASKET_BLOCK = 256
+# Movies in a group of those whose shared fans are counted together; two groups take four bytes per pair.
+BASKET_BLOCK = 4096
+
+
+def _overlap_counter(top: int):
+    """The function that counts the shared fans of two groups of movies and returns the best partners of each movie."""
+
+    # Defined in here, so that it travels to the executors by value.
+    def count_overlaps(baskets, members):
+        import numpy as np
+        import pyarrow as pa
+
+        def flat(column):
+            lists = baskets[column].combine_chunks()
+            sizes = lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+            return lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64), sizes
+
+        def best(shared, movies, fans, partners, partner_fans):
+            for start in range(0, len(movies), 256):
+                part = shared[start : start + 256]
+                similarity = part / (fans[start : start + 256, None] + partner_fans - part)
+                chosen = part > 0
+                if len(partners) > top:
+                    chosen &= similarity >= np.partition(similarity, -top, axis=1)[:, -top, None]
+                row, column = np.nonzero(chosen)
+                order = np.lexsort((column, -similarity[row, column], row))  # partners are in order of id
+                row, column = row[order], column[order]
+                kept = np.arange(len(row)) - np.searchsorted(row, row) < top
+                row, column = row[kept], column[kept]
+                yield movies[start + row], partners[column], part[row, column].astype(np.int64), similarity[row, column]
+
+        found = []
+        if baskets.num_rows:
+            groups = {m["group"]: (np.array(m["movies"]), np.array(m["fans"])) for m in members.to_pylist()}
+            low, high = baskets["low"][0].as_py(), baskets["high"][0].as_py()
+            (first, n_first), (second, n_second) = flat("first"), flat("second")
+            width = len(groups[high][0])
+            shared = np.zeros(len(groups[low][0]) * width, np.int32)
+            # Each movie of a user's first list meets that user's whole second list, some millions of pairs at a time.
+            pairs = np.repeat(n_second, n_first)
+            begins = np.repeat(np.cumsum(n_second) - n_second, n_first)
+            ends = np.cumsum(pairs)
+            at = 0
+            while at < len(first):
+                to = max(at + 1, int(np.searchsorted(ends, ends[at] + 2_000_000)))
+                n, before = pairs[at:to], ends[at:to] - pairs[at:to] - (ends[at] - pairs[at])
+                partner = second[np.arange(n.sum()) + np.repeat(begins[at:to] - before, n)]
+                np.add.at(shared, np.repeat(first[at:to] * width, n) + partner, np.int32(1))
+                at = to
+            shared = shared.reshape(-1, width)
+            if low == high:
+                np.fill_diagonal(shared, 0)
+            else:
+                found += best(shared.T, *groups[high], *groups[low])
+            found += best(shared, *groups[low], *groups[high])
+        columns = [np.concatenate(c) for c in zip(*found)] or [np.array([], t) for t in ("i8", "i8", "i8", "f8")]
+        return pa.table(columns, names=["movie_id", "similar_id", "shared_fans", "similarity"])
+
+    return count_overlaps
 
 
 def similar_movies(
@@ -31,42 +90,45 @@ def similar_movies(
     more than ``fans_above`` fans take part. Similarity is the fans of both
     movies over the fans of either. Equal similarity goes by lower id.
 
-    The liked movies of a user are paired in blocks that are spread over all
-    tasks, so a user who likes very many movies does not hold up one task, and
-    pairs are counted before they are shuffled.
+    Movies are dealt into groups of at most about ``BASKET_BLOCK``. For every two
+    groups, one call gets what each user likes in both and counts all pairs of
+    movies in place. So lists of movies are shuffled rather than pairs, of which
+    a user who likes very many movies has very many, and only the ``top``
+    partners of a movie in each group leave the call.
     """
     liked = (F.col("rating") > liked_above) & ~F.isnan("rating")
-    fans = reviews.where(liked).select("user_id", "movie_id").distinct()
+    fans = stored_copy(reviews.where(liked).select("user_id", "movie_id").distinct(), "fans")
     sizes = fans.groupBy("movie_id").agg(F.count(F.lit(1)).alias("fans")).where(F.col("fans") > fans_above)
-    baskets = (
-        fans.join(sizes, "movie_id", "left_semi")
-        .groupBy("user_id")
-        .agg(F.sort_array(F.collect_list("movie_id")).alias("basket"))
-    )
-    blocks = F.expr(f"transform(sequence(0, size(basket) - 1, {BASKET_BLOCK}), i -> slice(basket, i + 1, {BASKET_BLOCK}))")
-    # Every element turns into many pairs, so a fixed number keeps small partitions from being merged.
+    sizes = stored_copy(sizes, "fan-counts")
+    # Enough groups to give every task two pairs of them, however few movies there are.
     tasks = int(reviews.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    block_pairs = (
-        baskets.select("user_id", blocks.alias("blocks"))
-        .select("user_id", "blocks", F.posexplode("blocks").alias("at", "first"))
-        .select("user_id", "first", F.explode(F.expr("slice(blocks, at + 1, size(blocks))")).alias("second"))
-        .repartition(tasks, "user_id", F.col("first")[0], F.col("second")[0])
+    n_groups = max(math.ceil(sizes.count() / BASKET_BLOCK), math.ceil(2 * tasks**0.5))
+    group = F.pmod(F.xxhash64("movie_id"), F.lit(n_groups)).cast("int").alias("group")
+    groups = sizes.groupBy(group).agg(F.sort_array(F.collect_list(F.struct("movie_id", "fans"))).alias("members"))
+    numbered = groups.select("group", F.posexplode("members").alias("number", "member")).select(
+        "group", F.col("number").cast("short").alias("number"), "member.movie_id"
     )
-    shared = (
-        block_pairs.select(F.explode("first").alias("low"), "second")
-        .select("low", F.explode("second").alias("high"))
-        .where("low < high")
-        .groupBy("low", "high")
-        .agg(F.count(F.lit(1)).alias("shared_fans"))
+    baskets = (
+        fans.join(numbered, "movie_id")
+        .repartition("user_id")
+        .groupBy("user_id", "group").agg(F.collect_list("number").alias("numbers"))
+        .groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct("group", "numbers"))).alias("basket"))
+        .select("basket", F.posexplode("basket").alias("at", "first"))
+        .select("first", F.explode(F.expr("slice(basket, at + 1, size(basket))")).alias("second"))
+        .select(
+            F.col("first.group").alias("low"), F.col("second.group").alias("high"),
+            F.col("first.numbers").alias("first"), F.col("second.numbers").alias("second"),
+        )
     )
-    both_ways = shared.selectExpr(
-        "shared_fans", "stack(2, low, high, high, low) AS (movie_id, similar_id)"
+    other = F.explode(F.sequence(F.lit(0), F.lit(n_groups - 1))).alias("other")
+    members = groups.select("group", F.col("members.movie_id").alias("movies"), F.col("members.fans").alias("fans"), other).select(
+        F.least("group", "other").alias("low"), F.greatest("group", "other").alias("high"), "group", "movies", "fans"
     )
-    either = F.col("fans") + F.col("similar_fans") - F.col("shared_fans")
+    # A fixed number of tasks, as small partitions with much to count would otherwise be merged.
     similar = (
-        both_ways.join(sizes, "movie_id")
-        .join(sizes.select(F.col("movie_id").alias("similar_id"), F.col("fans").alias("similar_fans")), "similar_id")
-        .withColumn("similarity", F.col("shared_fans") / either)
+        baskets.repartition(tasks, "low", "high").groupBy("low", "high")
+        .cogroup(members.repartition(tasks, "low", "high").groupBy("low", "high"))
+        .applyInArrow(_overlap_counter(top), "movie_id long, similar_id long, shared_fans long, similarity double")
     )
     by_similarity = Window.partitionBy("movie_id").orderBy(F.desc("similarity"), "similar_id")
     return (

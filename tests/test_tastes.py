@@ -36,6 +36,15 @@ def test_blocks_of_a_long_basket_pair_every_movie_once(spark, monkeypatch):
     assert found() == whole and len(whole) == 23 * 22 and {r[3] for r in whole} == {2}
 
 
+def test_shared_fans_are_counted_before_they_are_shuffled(spark):
+    # Two users like the same 600 movies: 360,000 ordered pairs, of which two per movie are asked for.
+    fans = spark.range(1200).selectExpr("id % 2 AS user_id", "id DIV 2 AS movie_id", "5.0D AS rating")
+    similar = tastes.similar_movies(fans, fans_above=1, top=2)
+    assert "FlatMapCoGroupsInArrow" in similar._jdf.queryExecution().toString()
+    found = {(r.movie_id, r.place): (r.similar_id, r.shared_fans, r.similarity) for r in similar.collect()}
+    assert len(found) == 1200 and found[0, 1] == (1, 2, 1.0) and found[0, 2] == (2, 2, 1.0) and found[599, 2] == (1, 2, 1.0)
+
+
 def best_scores(rows, penalty=10.0):
     """Movie scores of the least-squares problem, solved as one dense system."""
     rows = [r for r in rows if math.isfinite(r[2])]
