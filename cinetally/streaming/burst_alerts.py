@@ -12,6 +12,8 @@ from cinetally.streaming.state import start_with_partitions
 
 ALERT_SCHEMA = "movie_id BIGINT, week DATE, alerted_at TIMESTAMP, weekly_average DOUBLE"
 WEEKS = 8
+# Movies are watched in so many groups, as each call costs far more than a movie. Checkpoints depend on it.
+MOVIE_GROUPS = 1024
 
 
 def _combiner():
@@ -26,35 +28,51 @@ def _combiner():
 
 
 def _watcher(count_above: int, times_above: float):
-    """The function that takes in a movie's new reviews and returns its alerts."""
+    """The function that takes in new reviews of a group of movies and returns their alerts."""
     weeks_before, day_micros = WEEKS, DAY_MICROS
 
     def watch(key, chunks, state):
-        import math
-
+        import numpy as np
         import pandas as pd
 
-        # counts: reviews in the eight weeks before the newest week, and in that week.
-        newest, counts, alerted = state.get if state.exists else (None, [0] * (weeks_before + 1), False)
-        counts, alerts = list(counts), []
-        moments = pd.concat(chunks).groupby("at")["reviews"].sum()  # in order of time
-        for week, own in moments.groupby((moments.index // day_micros - 4) // 7):  # day 4 of 1970 + 1 was a Monday
-            week, before = int(week), counts[-1]
-            if newest is not None and week < newest:
-                if newest - week <= weeks_before:
-                    counts[week - newest - 1] += int(own.sum())
-                continue
-            if newest is None or week > newest:
-                passed = weeks_before + 1 if newest is None else min(week - newest, weeks_before + 1)
-                counts, newest, alerted, before = (counts + [0] * passed)[passed:], week, False, 0
-            counts[-1] += int(own.sum())
-            average = sum(counts[:-1]) / weeks_before
-            needed = math.floor(max(count_above, times_above * average)) + 1
-            if not alerted and counts[-1] >= needed:
-                alerted = True
-                alerts.append((key[0], week * 7 + 4, int((own.cumsum() + before >= needed).idxmax()), average))
-        state.update((newest, counts, alerted))
-        yield pd.DataFrame(alerts, columns=["movie_id", "monday", "at", "weekly_average"])
+        # Remembered: each movie's weeks with reviews, from eight weeks before its newest one.
+        old_movie, old_week, old_reviews, old_alerted = (np.array(x, np.int64) for x in (state.get if state.exists else [[]] * 4))
+        rows = pd.concat(chunks)
+        at, reviews = rows["at"].to_numpy(), rows["reviews"].to_numpy()
+        movies, movie = np.unique(np.concatenate([old_movie, rows["movie_id"]]), return_inverse=True)
+        week = np.concatenate([old_week, (at // day_micros - 4) // 7])  # day 4 of 1970 + 1 was a Monday
+        # One number per movie and week, with a gap of more than eight weeks between movies.
+        first = week.min()
+        span = week.max() - first + weeks_before + 1
+        cells, cell = np.unique(movie * span + week - first, return_inverse=True)
+        old_cell, cell = cell[: len(old_movie)], cell[len(old_movie) :]
+        own = np.bincount(np.concatenate([old_cell, cell]), np.concatenate([old_reviews, reviews])).astype(np.int64)
+        total = np.concatenate([[0], np.cumsum(own)])
+        average = (total[:-1] - total[np.searchsorted(cells, cells - weeks_before)]) / weeks_before
+        needed = np.floor(np.maximum(count_above, times_above * average)).astype(np.int64) + 1
+
+        newest = np.full(len(movies), -1)  # the last cell that each movie had before
+        np.maximum.at(newest, movie[: len(old_movie)], old_cell)
+        alerted = np.zeros(len(cells), bool)
+        alerted[old_cell] = old_alerted
+        is_new = np.bincount(cell, minlength=len(cells)) > 0
+        flooded = np.flatnonzero((own >= needed) & is_new & ~alerted & (np.arange(len(cells)) >= newest[cells // span]))
+        alerted[flooded] = True
+
+        order = np.lexsort((at, cell))
+        at, reviews, cell = at[order], reviews[order], cell[order]
+        alerts = []
+        for i, start, end in zip(flooded, np.searchsorted(cell, flooded), np.searchsorted(cell, flooded, "right")):
+            so_far = np.cumsum(reviews[start:end])
+            reached = start + np.searchsorted(so_far, needed[i] - own[i] + so_far[-1])
+            alerts.append((movies[cells[i] // span], (cells[i] % span + first) * 7 + 4, at[reached], average[i]))
+
+        last = cells[np.searchsorted(cells, (cells // span + 1) * span) - 1]  # of the same movie
+        kept = cells >= last - weeks_before
+        cells = cells[kept]
+        state.update(tuple(x.tolist() for x in (movies[cells // span], cells % span + first, own[kept], alerted[kept])))
+        if alerts:
+            yield pd.DataFrame(alerts, columns=["movie_id", "monday", "at", "weekly_average"])
 
     return watch
 
@@ -79,7 +97,7 @@ def start_burst_alerts(
 
     ``reviews`` is a stream in order of ``loaded_at``; order within a micro-batch
     does not matter. Reviews of an earlier week than the movie's newest only
-    count towards the average. Nine numbers per movie are remembered. Started
+    count towards the average. Nine weeks per movie are remembered. Started
     again with the same ``checkpoint``, the stream goes on where it stopped and
     repeats no alert. ``trigger`` takes ``DataStreamWriter.trigger`` keywords; by
     default all that is there is processed. ``state_partitions`` sets how many
@@ -87,10 +105,11 @@ def start_burst_alerts(
     shuffle partitions); every micro-batch visits all of them.
     """
     moments = reviews.select("movie_id", F.unix_micros("loaded_at").alias("at")).mapInPandas(_combiner(), "movie_id long, at long, reviews long")
-    alerts = moments.groupBy("movie_id").applyInPandasWithState(
+    group = F.pmod(F.xxhash64("movie_id"), F.lit(MOVIE_GROUPS))
+    alerts = moments.withColumn("group", group).groupBy("group").applyInPandasWithState(
         _watcher(count_above, times_above),
         "movie_id long, monday int, at long, weekly_average double",
-        "newest long, counts array<long>, alerted boolean",
+        "movies array<long>, weeks array<long>, reviews array<long>, alerted array<boolean>",
         "append",
         GroupStateTimeout.NoTimeout,
     )

@@ -8,7 +8,7 @@ from collections import Counter
 
 import pytest
 
-from cinetally.streaming.burst_alerts import ALERT_SCHEMA, start_burst_alerts
+from cinetally.streaming.burst_alerts import ALERT_SCHEMA, MOVIE_GROUPS, start_burst_alerts
 from cinetally.streaming.running_reports import REVIEW_SCHEMA, review_stream
 
 MONDAY = dt.datetime(2021, 1, 4)
@@ -49,3 +49,17 @@ def test_one_alert_per_flood_whatever_the_batches(spark, workdir, batches):
     found = spark.read.schema(ALERT_SCHEMA).parquet(f"{workdir}/alerts").collect()
     expected = alerts_by_loop(rows)
     assert sorted(map(tuple, found)) == expected and len(expected) > 10
+
+
+def test_many_movies_share_calls_and_keep_their_alerts_apart(spark, workdir):
+    rows = spark.range(1500 * 7).selectExpr(
+        "1L AS user_id", "id DIV 7 AS movie_id", "3.0D AS rating", "CAST(NULL AS TIMESTAMP) AS rated_at",
+        "TIMESTAMP '2021-01-04' + make_dt_interval(id DIV 7 % 3 * 7, id % 7) AS loaded_at",
+    )
+    rows.where("movie_id % 2 = 0 OR hour(loaded_at) < 5").write.parquet(f"{workdir}/landing/wave=0")
+    query = start_burst_alerts(review_stream(spark, f"{workdir}/landing"), f"{workdir}/alerts", f"{workdir}/checkpoint")
+    query.awaitTermination()
+    assert max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress) <= MOVIE_GROUPS < 1500
+    found = spark.read.schema(ALERT_SCHEMA).parquet(f"{workdir}/alerts").collect()
+    expected = [(m, (at := MONDAY + dt.timedelta(weeks=m % 3, hours=5)).date(), at, 0.0) for m in range(0, 1500, 2)]
+    assert sorted(map(tuple, found)) == expected
