@@ -107,3 +107,14 @@ def test_the_stream_passes_on_each_row_once_across_restarts(spark, log, workdir)
         start_distinct_reviews(stream, f"{workdir}/out", f"{workdir}/checkpoint").awaitTermination()
     expected = [tuple(r) for r in spark.createDataFrame(rows, LOG).distinct().collect()]
     assert_same_rows([tuple(r) for r in spark.read.schema(LOG).parquet(f"{workdir}/out").collect()], expected)
+
+
+def test_genre_totals_take_more_tasks_for_a_longer_log(spark, monkeypatch):
+    monkeypatch.setattr(history, "REVIEWS_PER_TASK", 10)
+    reviews = spark.range(300).selectExpr("id % 7 AS user_id", "id % 3 AS movie_id", "TIMESTAMP '2020-05-01' AS loaded_at")
+    movies = spark.createDataFrame([(0, "A|B"), (0, "B||C"), (1, "")], "movie_id long, genres string")
+    totals = history.genre_year_totals(movies, reviews)
+    assert "hashpartitioning(user_id#" in (plan := totals._jdf.queryExecution().toString()) and ", 30), REPARTITION_BY_NUM" in plan
+    counts = {"A": 100, "B": 100, "C": 100, "(unknown)": 200, None: 300}
+    expected = {(genre, year, n, 7) for genre, n in counts.items() for year in (2020, None)}
+    assert {(r.genre, r.load_year, r.review_count, r.reviewers) for r in totals.collect()} == expected
