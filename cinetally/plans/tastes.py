@@ -22,6 +22,8 @@ from cinetally.sources.tables import stored_copy
 
 # Movies in a group of those whose shared fans are counted together; two groups take four bytes per pair.
 BASKET_BLOCK = 4096
+# Reviews in a group of users whose leniencies are worked out together, in one task.
+REVIEWS_IN_GROUP = 2_000_000
 
 
 def _overlap_counter(top: int):
@@ -148,6 +150,75 @@ def _rated_pairs(reviews: DataFrame) -> DataFrame:
     return rated.agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))
 
 
+def _leniency_functions(penalty: float):
+    """The three functions that :func:`leniency_adjusted_ratings` runs on groups of users and groups of movies."""
+
+    # Defined in here, so that they travel to the executors by value.
+    def flat(table, column):
+        import numpy as np
+
+        lists = table[column].combine_chunks()
+        sizes = lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+        return lists.flatten().to_numpy(zero_copy_only=False), sizes
+
+    def lists(values, sizes):
+        import numpy as np
+        import pyarrow as pa
+
+        return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(values))
+
+    def pack(pairs):
+        """All pairs of one group of users, in a row per group of movies, with the sums that the first scores need."""
+        import numpy as np
+        import pyarrow as pa
+
+        part, movie, user, n, total = (pairs[c].to_numpy() for c in ("part", "movie_id", "user_id", "n", "total"))
+        order = np.lexsort((movie, part))
+        part, movie, n, total = part[order], movie[order], n[order], total[order]
+        user = np.unique(user[order], return_inverse=True)[1]
+        starts = np.flatnonzero(np.append(True, (movie[1:] != movie[:-1]) | (part[1:] != part[:-1])))
+        parts, pairs_in, movies_in = (*np.unique(part, return_counts=True), np.unique(part[starts], return_counts=True)[1])
+        place = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(part))))
+        place -= np.repeat(np.cumsum(movies_in) - movies_in, pairs_in)
+        weight = np.bincount(user, n) + penalty
+        sums = (n, total, n * (np.bincount(user, total) / weight)[user], n * (penalty / weight)[user])
+        return pa.table({
+            "group": pa.array(np.full(len(parts), pairs["group"][0].as_py()), pa.int32()),
+            "part": pa.array(parts, pa.int32()),
+            "user": lists(user.astype(np.int32), pairs_in),
+            "place": lists(place.astype(np.int32), pairs_in),
+            "n": lists(n, pairs_in),
+            "movies": lists(movie[starts], movies_in),
+            **{c: lists(np.add.reduceat(x, starts), movies_in) for c, x in zip(("reviews", "total", "explained", "own"), sums)},
+        })
+
+    def send(wanted, movies):
+        """The directions of one group of movies, for each group of users those of the movies that it rated."""
+        import numpy as np
+        import pyarrow as pa
+
+        ids, direction = movies["movie_id"].to_numpy(), movies["direction"].to_numpy()
+        order = np.argsort(ids)
+        rated, sizes = flat(wanted, "movies")
+        values = direction[order][np.searchsorted(ids[order], rated)]
+        return pa.table({"group": wanted["group"], "part": wanted["part"], "values": lists(values, sizes)})
+
+    def answer(packed, sent):
+        """What the leniencies of one group of users take from the directions, summed per movie."""
+        import numpy as np
+        import pyarrow as pa
+
+        packed, sent = packed.sort_by("part"), sent.sort_by("part")
+        (user, pairs_in), (place, _), (n, _) = (flat(packed, c) for c in ("user", "place", "n"))
+        values, movies_in = flat(sent, "values")
+        place = place + np.repeat(np.cumsum(movies_in) - movies_in, pairs_in)
+        leniency = np.bincount(user, n * values[place]) / (np.bincount(user, n) + penalty)
+        expected = np.bincount(place, n * leniency[user], len(values))
+        return pa.table({"part": packed["part"], "movies": packed["movies"], "expected": lists(expected, movies_in)})
+
+    return pack, send, answer
+
+
 def leniency_adjusted_ratings(
     reviews: DataFrame, *, penalty: float = 10.0, tolerance: float = 1e-5, max_steps: int = 200
 ) -> DataFrame:
@@ -157,60 +228,74 @@ def leniency_adjusted_ratings(
     squared errors of ``score + leniency`` over all finite ratings plus
     ``penalty`` times the squared leniencies.
 
-    With the scores written as averages, the leniencies solve one linear
-    system, which is done by conjugate gradients: a step sends one number per
-    user to the movies and one per movie back, as two joins and aggregations.
-    Only sums over all users reach the driver. The system is at least
-    ``penalty`` times the identity, so the length of the residual over
-    ``penalty`` bounds the error of every score; steps go on until that is
-    below ``tolerance``. More than ``max_steps`` steps raise an error.
-    """
-    pairs = stored_copy(_rated_pairs(reviews), "rated-pairs")
-
-    def movie_means(total: Column, rows: DataFrame) -> DataFrame:
-        return rows.groupBy("movie_id").agg((F.sum(total) / F.sum("n")).alias("mean"), F.sum("n").alias("review_count"))
+    With the leniencies written in terms of the scores, the scores solve one
+    linear system, which is done by conjugate gradients. The pairs of user and
+    movie are packed once, in groups of users with about ``REVIEWS_IN_GROUP``, and
+    stay where they are: a step sends each group one number per movie that its
+    users rated, and gets one back. Only sums over all movies reach the driver.
 
-    def user_sums(means: DataFrame) -> DataFrame:
-        sums = pairs.join(means.select("movie_id", "mean"), "movie_id").groupBy("user_id")
-        return sums.agg(F.sum("n").alias("n"), F.sum("total").alias("total"), F.sum(F.col("n") * F.col("mean")).alias("expected"))
-
-    weight, residual, direction, image = F.col("n") + penalty, F.col("residual"), F.col("direction"), F.col("image")
-    users = user_sums(movie_means(F.col("total"), pairs)).select(
-        "user_id", F.lit(0.0).alias("leniency"), (F.col("total") - F.col("expected")).alias("residual"), "n"
+    A change of all scores by one moves the system by ``own``, which is above
+    zero for every movie. So the largest residual over ``own`` bounds the error
+    of every score, however many there are; steps go on until that is at most
+    ``tolerance``. More than ``max_steps`` steps raise an error.
+    """
+    pairs = _rated_pairs(reviews.dropna(subset=["user_id", "movie_id"]))
+    # Eight more than needed, so that a short log is shared between tasks as well.
+    n_groups = 8 + reviews.count() // REVIEWS_IN_GROUP
+    pack, send, answer = _leniency_functions(penalty)
+
+    def dealt(key: str) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(n_groups)).cast("int")
+
+    def per_movie(rows: DataFrame, *columns: str) -> DataFrame:
+        """Sums per movie of lists beside ``movies``; the lists are shuffled whole and only then taken apart."""
+        rows = rows.select("part", F.arrays_zip("movies", *columns).alias("listed")).repartitionById(n_groups, "part")
+        rows = rows.select("part", F.explode("listed").alias("one")).groupBy("part", F.col("one.movies").alias("movie_id"))
+        return rows.agg(*(F.sum(f"one.{c}").alias(c) for c in columns))
+
+    lists = "user array<int>, place array<int>, n array<long>, movies array<long>"
+    sums = "reviews array<long>, total array<double>, explained array<double>, own array<double>"
+    packed = pairs.withColumns({"group": dealt("user_id"), "part": dealt("movie_id")}).repartitionById(n_groups, "group")
+    packed = packed.groupBy("group").applyInArrow(pack, f"group int, part int, {lists}, {sums}")
+    packed = stored_copy(packed, "packed-pairs")
+    movies = stored_copy(per_movie(packed, "reviews", "total", "explained", "own"), "movie-sums")
+    average = movies.agg(F.sum("total") / F.sum("reviews")).first()[0] or 0.0
+    residual, direction = F.col("residual"), F.col("direction")
+    movies = movies.select(
+        "part", "movie_id", "reviews", "own", F.lit(average).alias("score"),
+        (F.col("total") - F.col("explained") - average * F.col("own")).alias("residual"), F.lit(0.0).alias("direction"),
     )
-    users = users.withColumn("direction", residual / weight).drop("n")
-    for _ in range(max_steps):
-        means = movie_means(F.col("n") * direction, pairs.join(users.select("user_id", "direction"), "user_id"))
-        moved = users.join(user_sums(means).drop("total"), "user_id")
-        moved = stored_copy(moved.withColumn("image", weight * direction - F.col("expected")).drop("expected"), "leniency")
-        sums = moved.agg(
-            F.sum(residual * residual / weight).alias("rr"),
-            F.sum(residual * image / weight).alias("ri"),
-            F.sum(image * image / weight).alias("ii"),
-            F.sum(direction * image).alias("di"),
-            F.sum(residual * residual).alias("plain_rr"),
-            F.sum(residual * image).alias("plain_ri"),
-            F.sum(image * image).alias("plain_ii"),
-        ).first()
-        if not sums.di:  # no ratings, or nothing left to explain
-            users = moved
-            break
-        step = sums.rr / sums.di
-        turn = max(0.0, 1 - 2 * step * sums.ri / sums.rr + step * step * sums.ii / sums.rr)
-        left = sums.plain_rr - 2 * step * sums.plain_ri + step * step * sums.plain_ii
-        users = moved.select(
-            "user_id",
-            (F.col("leniency") + step * direction).alias("leniency"),
-            (residual - step * image).alias("residual"),
-            ((residual - step * image) / weight + turn * direction).alias("direction"),
-        )
-        if max(left, 0.0) ** 0.5 <= penalty * tolerance:
-            break
-    else:
-        raise RuntimeError(f"leniencies not settled after {max_steps} steps")
-    strict = F.col("total") - F.col("n") * F.col("leniency")
-    scores = movie_means(strict, pairs.join(users.select("user_id", "leniency"), "user_id"))
-    return scores.select("movie_id", F.col("mean").alias("adjusted_rating"), "review_count")
+    by_user = packed.select("group", "part", "user", "place", "n", "movies").repartitionById(n_groups, "group").persist()
+    by_movie = packed.select("group", "part", "movies").repartitionById(n_groups, "part").persist()
+    size_before = math.inf
+    try:
+        by_user.count(), by_movie.count()  # once they are loaded, Spark knows that they need no shuffle
+        for _ in range(max_steps + 1):
+            left = movies.agg(
+                F.max(F.abs(residual) / F.col("own")).alias("error"), F.sum(residual * residual / F.col("reviews")).alias("size")
+            ).first()
+            if not left.size or left.error <= tolerance:  # no ratings, nothing left to explain, or close enough
+                break
+            movies = movies.withColumn("direction", residual / F.col("reviews") + left.size / size_before * direction)
+            sent = by_movie.groupBy("part").cogroup(movies.repartitionById(n_groups, "part").groupBy("part"))
+            sent = sent.applyInArrow(send, "group int, part int, values array<double>").repartitionById(n_groups, "group")
+            answers = by_user.groupBy("group").cogroup(sent.groupBy("group"))
+            answers = answers.applyInArrow(answer, "part int, movies array<long>, expected array<double>")
+            moved = movies.join(per_movie(answers, "expected"), ["part", "movie_id"])
+            image = F.col("reviews") * direction - F.col("expected")
+            moved = stored_copy(moved.withColumn("image", image).drop("expected"), "scores")
+            step = left.size / moved.agg(F.sum(direction * F.col("image"))).first()[0]
+            movies = moved.select(
+                "part", "movie_id", "reviews", "own", (F.col("score") + step * direction).alias("score"),
+                (residual - step * F.col("image")).alias("residual"), "direction",
+            )
+            size_before = left.size
+        else:
+            raise RuntimeError(f"scores not settled after {max_steps} steps")
+    finally:
+        by_user.unpersist()
+        by_movie.unpersist()
+    return movies.select("movie_id", F.col("score").alias("adjusted_rating"), F.col("reviews").alias("review_count"))
 
 
 def _learn(pairs: DataFrame, damping: float) -> tuple[float, DataFrame, DataFrame]:

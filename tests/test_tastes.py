@@ -75,6 +75,27 @@ def test_leniency_of_separate_audiences_and_odd_ratings(spark):
                      [(m, round(expected[m], 4), n) for m, n in ((1, 40), (2, 1), (3, 2))])
 
 
+def test_leniency_steps_leave_the_rated_pairs_in_place(spark, monkeypatch):
+    # Users 0-59 and movies 0-39 in small groups; user 0 rated every movie, and movie 0 was rated by every user.
+    rows = [(u, m, float((u * u + m * 3) % 5 + u % 3)) for u in range(60) for m in range(40) if (u * m) % 4 == 0]
+    plans = []
+
+    def watched_copy(df, label, store=tastes.stored_copy):
+        plans.append((label, df._jdf.queryExecution().executedPlan().toString().splitlines()))
+        return store(df, label)
+
+    monkeypatch.setattr(tastes, "REVIEWS_IN_GROUP", 50)
+    monkeypatch.setattr(tastes, "stored_copy", watched_copy)
+    found = {r.movie_id: r.adjusted_rating for r in tastes.leniency_adjusted_ratings(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == pytest.approx(best_scores(rows), abs=1e-5)
+    steps = [lines for label, lines in plans if label == "scores"]
+    assert steps
+    for lines in steps:
+        # The stored pairs are read and sorted right where the users' leniencies are worked out, without an exchange between.
+        at = next(i for i, line in enumerate(lines) if "InMemoryTableScan" in line and "place#" in line)
+        assert "Sort" in lines[at - 1] and "FlatMapCoGroupsInArrow" in lines[at - 2]
+
+
 def test_recommendations_are_the_best_unseen_movies(reviews):
     rows = [tuple(r) for r in reviews.collect()]
     finite = [r for r in rows if math.isfinite(r[2])]
